@@ -1,0 +1,98 @@
+"""Test data with a known truth: samples, planted defects, planted targets and a synthetic twin."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import round_even
+from tablewright.operators import defects, targets
+from tablewright.operators.sampling import mark_sample
+from tablewright.plans.employees import LEFT, SALARY, STAYED, records
+from tablewright.plans.inspection import records_with_offsets
+from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.tables import EMPLOYEE_FIELDS
+
+# The share of rows that is sampled or gets each defect, and how far outliers are inflated.
+SAMPLE_SHARE = 0.05
+NULL_SHARE = 0.06
+LOWERCASE_SHARE = 0.055
+DUPLICATE_SHARE = Fraction(1, 60)
+OUTLIER_SHARE = Fraction(3, 266)
+OUTLIER_FACTOR = 4.5
+
+NULL_MARKERS = {
+    "age": "age_picked",
+    "monthly_salary": "salary_picked",
+    "years_experience": "experience_picked",
+    "department": "department_picked",
+}
+
+
+def sample_exact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mark exactly 5% of the export's rows, and write those in full to "sample"."""
+    output = OutputFolder.for_job(spark, "sample_exact", data_dir, output_dir)
+    marked = mark_sample(records(spark, data_dir), "row_id", SAMPLE_SHARE)
+    output.write_table("sample", marked.where("picked").drop("picked"))
+    return marked.select("row_id", "employee_id", "picked")
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank exactly 6% of each of four fields, to test imputation."""
+    blanked = defects.inject_nulls(records(spark, data_dir), "row_id", NULL_MARKERS, NULL_SHARE)
+    return blanked.select("row_id", "employee_id", *NULL_MARKERS, *NULL_MARKERS.values())
+
+
+def inject_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case exactly 5.5% of the cities, to test text tidying."""
+    cities = records(spark, data_dir).select("row_id", "employee_id", "city")
+    return defects.inject_lowercase(cities, "row_id", "city", LOWERCASE_SHARE)
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a copy of one row in sixty, to test deduplication."""
+    grown = defects.inject_duplicates(records(spark, data_dir), "row_id", DUPLICATE_SHARE)
+    return grown.select("row_id", "is_copy", "source_row_id", *EMPLOYEE_FIELDS)
+
+
+def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiply three salaries in 266 by 4.5, to test outlier treatment."""
+    salaries = records(spark, data_dir).select("row_id", "employee_id", SALARY)
+    return defects.inject_outliers(salaries, "row_id", SALARY, OUTLIER_SHARE, OUTLIER_FACTOR)
+
+
+def derive_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant a length of service: a random part of the years since age 21, at most 35."""
+    derived = targets.derive_bounded(
+        records(spark, data_dir),
+        "row_id",
+        "derived_experience",
+        signal=F.col("age") - 21,
+        factor_range=(0.25, 0.85),
+        bounds=(0, 35),
+    )
+    return derived.select("row_id", "employee_id", "factor", "derived_experience")
+
+
+def derive_salary_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant a salary that is linear in experience, rating and department, plus noise."""
+    pay = targets.linear_signal(32000, {"years_experience": 950, "performance_score": 2200})
+    expected = records_with_offsets(spark, data_dir).select(
+        "row_id", (pay + F.col("salary_offset")).alias("expected_salary")
+    )
+    return targets.derive_linear_target(
+        expected, "row_id", "derived_salary", F.col("expected_salary"), noise_deviation=4000, floor=20000
+    )
+
+
+def derive_attrition_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant an attrition label whose odds fall with rating and experience."""
+    logit = targets.linear_signal(
+        -1.3,
+        weights={"performance_score": -0.65, "years_experience": -0.09},
+        centres={"performance_score": 3, "years_experience": 8},
+    )
+    logits = records(spark, data_dir).select("row_id", round_even(logit, 9).alias("base_logit"))
+    return targets.derive_logistic_label(
+        logits, "row_id", "derived_attrition", F.col("base_logit"), noise_deviation=0.65, classes=(STAYED, LEFT)
+    )

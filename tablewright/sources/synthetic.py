@@ -1,0 +1,86 @@
+"""Synthetic tables of any size, generated in parallel and alike under any partitioning."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Any, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.draws import DEFAULT_SEED, normal, uniform
+from tablewright.functions.numeric import clip, round_even
+
+
+class ColumnKind(Protocol):
+    def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        """The column's value in the row with this 0-based number."""
+
+
+@dataclass(frozen=True)
+class Sequential:
+    """Consecutive integers, for identifiers."""
+
+    start: int = 1
+
+    def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        return row + self.start
+
+
+@dataclass(frozen=True)
+class UniformInteger:
+    """Integers in [low, high)."""
+
+    low: int
+    high: int
+
+    def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        return self.low + F.floor((self.high - self.low) * uniform(row, purpose, seed))
+
+
+@dataclass(frozen=True)
+class Uniform:
+    """Doubles in [low, high)."""
+
+    low: float
+    high: float
+
+    def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        return self.low + (self.high - self.low) * uniform(row, purpose, seed)
+
+
+@dataclass(frozen=True)
+class Normal:
+    """Normal doubles, optionally rounded and then raised to a floor."""
+
+    mean: float
+    deviation: float
+    digits: int | None = None
+    floor: float | None = None
+
+    def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        value = self.mean + self.deviation * normal(row, purpose, seed)
+        return clip(value if self.digits is None else round_even(value, self.digits), self.floor)
+
+
+@dataclass(frozen=True)
+class Choice:
+    """One of a few values: all equally likely, or in proportion to their weights."""
+
+    values: Sequence[Any]
+    weights: Sequence[float] | None = None
+
+    def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        limits = list(accumulate(self.weights or [1] * len(self.values)))
+        point = uniform(row, purpose, seed) * limits[-1]
+        options = zip(self.values, limits, strict=True)
+        return F.coalesce(*(F.when(point < limit, value) for value, limit in options))
+
+
+def generate_table(
+    spark: SparkSession, rows: int, columns: Mapping[str, ColumnKind], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A table of ``rows`` rows whose columns are drawn independently of each other."""
+    return spark.range(rows).select(
+        [kind.draw(F.col("id"), f"generate:{name}", seed).alias(name) for name, kind in columns.items()]
+    )
