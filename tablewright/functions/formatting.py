@@ -8,6 +8,7 @@ MISSING_TEXT = "Missing"
 AMOUNTS_ABOVE = 1000
 
 _LONG_LIMIT = 2.0**63
+_SIX_DIGITS = "0.#####E00"
 
 
 def format_cell(value: Column, data_type: DataType) -> Column:
@@ -24,17 +25,25 @@ def format_cell(value: Column, data_type: DataType) -> Column:
 
 def format_significant(number: Column) -> Column:
     """Six significant digits without trailing zeros, like ``%g`` in C: 37, 52.4843, -1.5e+06."""
-    is_whole = (number == F.rint(number)) & (F.abs(number) < _LONG_LIMIT)
+    is_short_whole = (number == F.rint(number)) & (F.abs(number) < 1e6)
+    # Inside a lambda the rare general case stays out of the generated code, which would otherwise
+    # grow too long for the JVM to compile once a table has a few number columns.
+    general = F.transform(F.transform(F.array(number), _scientific), _shortest_form)[0]
+    return F.when(is_short_whole, F.substring_index(number.cast("string"), ".", 1)).otherwise(general)
+
+
+def _scientific(number: Column) -> Column:
     # The JVM rounds ties in whole doubles upwards, but those in integers to even.
-    scientific = F.when(is_whole, _by_pattern(number.cast("long"), "0.#####E00")).otherwise(
-        _by_pattern(number, "0.#####E00")
-    )
+    is_whole = (number == F.rint(number)) & (F.abs(number) < _LONG_LIMIT)
+    as_integer = _by_pattern(number.cast("long"), _SIX_DIGITS)
+    return F.when(is_whole, as_integer).otherwise(_by_pattern(number, _SIX_DIGITS))
+
+
+def _shortest_form(scientific: Column) -> Column:
     exponent = F.substring_index(scientific, "E", -1).try_cast("int")
-    return (
-        F.when(is_whole & (F.abs(number) < 1e6), F.substring_index(number.cast("string"), ".", 1))
-        .when(exponent.between(-4, 5), _by_pattern(scientific.cast("double"), "0.#########"))
-        .otherwise(F.translate(F.regexp_replace(scientific, r"E(?=\d)", "E+"), "E", "e"))
-    )
+    plain = _by_pattern(scientific.cast("double"), "0.#########")
+    signed = F.translate(F.regexp_replace(scientific, r"E(?=\d)", "E+"), "E", "e")
+    return F.when(exponent.between(-4, 5), plain).otherwise(signed)
 
 
 def _format_amount(amount: Column) -> Column:

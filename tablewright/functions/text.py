@@ -3,7 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _LOWER = r"\p{IsLowercase}"
 _CAPITAL = r"\p{IsUppercase}\p{IsTitlecase}"
 _UNCASED = f"[^{_LOWER}{_CAPITAL}]"
@@ -12,8 +17,7 @@ _TIDY_ASCII = r"\A[A-Z][a-z]*+(?:[ .,'-]++[A-Z][a-z]*+)*+\z"
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space of every kind; ``trim`` removes only blanks."""
-    # The look-behind keeps long inner runs of white space from being scanned once per character.
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def title(text: Column) -> Column:

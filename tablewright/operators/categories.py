@@ -44,25 +44,32 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     return {name: found.get(name) for name in columns}
 
 
-def vocabularies(
+def frequencies(
     df: DataFrame, columns: Sequence[str], normalized: Collection[str] = ()
-) -> dict[str, list[str]]:
-    """The sorted distinct values of each column; of those in ``normalized``, after tidying.
+) -> dict[str, dict[str, int]]:
+    """Each column's values in sorted order with their counts; if ``normalized``, after tidying.
 
-    A vocabulary becomes part of a fitted model, so one that looks like a list of identifiers is
+    These become part of a fitted model, so a column that looks like a list of identifiers is
     refused rather than cut short.
     """
     if not columns:
         return {}
-    distinct = value_counts(df, columns).drop("row_count")
+    counts = value_counts(df, columns)
     if normalized:
         category = F.col("category")
         tidy = F.when(F.col("column_name").isin(*normalized), normalize_text(category))
-        distinct = distinct.withColumn("category", tidy.otherwise(category)).distinct()
-    found = distinct.limit(MAX_VOCABULARY + 1).collect()
+        counts = counts.groupBy("column_name", tidy.otherwise(category)).sum("row_count")
+    found = sorted(counts.limit(MAX_VOCABULARY + 1).collect())
     if len(found) > MAX_VOCABULARY:
         raise ValueError(f"{', '.join(columns)} hold more than {MAX_VOCABULARY} distinct values")
-    return {name: sorted(value for owner, value in found if owner == name) for name in columns}
+    return {name: {value: n for owner, value, n in found if owner == name} for name in columns}
+
+
+def vocabularies(
+    df: DataFrame, columns: Sequence[str], normalized: Collection[str] = ()
+) -> dict[str, list[str]]:
+    """The sorted distinct values of each column, within the same limit."""
+    return {name: list(counts) for name, counts in frequencies(df, columns, normalized).items()}
 
 
 def spellings(df: DataFrame, column: str) -> DataFrame:

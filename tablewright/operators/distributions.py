@@ -17,19 +17,14 @@ _KERNEL_REACH = 39
 _CELLS_PER_BANDWIDTH = 64
 
 
-def histogram(
-    df: DataFrame,
-    column: str,
-    bins: int = DEFAULT_BINS,
-    value_range: tuple[float | None, float | None] | None = None,
-) -> DataFrame:
-    """Counts in equal bins from the minimum to the maximum; pass these if they are known.
+def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS) -> DataFrame:
+    """Counts in bins of equal width from the minimum to the maximum.
 
     A value on an inner edge belongs to the upper bin and the maximum to the last. Empty bins count
     0. A constant column spans its value plus and minus 0.5; one without values gives no rows.
     """
     values = _values(df, column)
-    low, high = value_range or values.agg(F.min("value"), F.max("value")).first()
+    low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
         schema = "bin_no int, bin_start double, bin_end double, row_count long"
         return local_table(df.sparkSession, [], schema)

@@ -4,24 +4,25 @@ Spark's exact ``percentile`` gathers every distinct value in one task. Here, one
 values in coarse buckets, which tells which bucket holds a wanted rank. Each further pass splits
 only those buckets, thousands of ways, until the rank is known to be a bucket's smallest or
 largest value. Tasks exchange nothing but bucket counts, and a value that fills a third of the
-table is one bucket like any other. Whole-number columns settle in the first pass and money
-amounts in the second.
+table is one bucket like any other. Small whole numbers settle in the first pass and money amounts
+in the second, however many rows there are.
 """
 
-from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.rows import stack_columns
+from tablewright.operators.rows import nans_to_nulls, stack_columns
 from tablewright.storage import local_table
 
 BUCKETS_PER_DOUBLING = 256
-BUCKETS_PER_SPLIT = 16_384
+BUCKETS_PER_SPLIT = 32_768
 
 Number = int | float
 
@@ -45,6 +46,22 @@ class _Bucket(NamedTuple):
         return self.size <= BUCKETS_PER_SPLIT or float(self.low) == float(self.high)
 
 
+class _Histogram(NamedTuple):
+    """Adjoining buckets in ascending order."""
+
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def bucket_of(self, rank: int, first_rank: int = 0) -> _Bucket:
+        ends = first_rank + self.sizes.cumsum()
+        if not first_rank <= rank < ends[-1]:
+            raise IndexError(f"there is no value of rank {rank}")
+        place = ends.searchsorted(rank, side="right")
+        size, low, high = (column[place].item() for column in self)
+        return _Bucket(ends[place].item() - size, size, low, high)
+
+
 class RankedValues:
     """Several series of numbers, counted once and then searched by rank in shared passes.
 
@@ -52,34 +69,31 @@ class RankedValues:
     """
 
     def __init__(self, pairs: DataFrame, pairs_of: Callable[[Collection[Hashable]], DataFrame]):
-        """``pairs`` has ``series`` and ``value``; ``pairs_of`` rereads at least the given series."""
+        """``pairs`` has ``series`` and ``value``; ``pairs_of`` rereads at least some series."""
         self._pairs_of = pairs_of
-        self.counts: dict[Hashable, int] = defaultdict(int)
-        self.missing: dict[Hashable, int] = defaultdict(int)
         # Buckets of equal relative width need no earlier pass to find the range of the values.
-        magnitude = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * BUCKETS_PER_DOUBLING)
-        tallies = defaultdict(list)
-        for series, size, low, high in _tally(pairs, "series", F.signum("value"), magnitude):
-            if low is None:
-                self.missing[series] += size
-            else:
-                self.counts[series] += size
-                tallies[series].append((low, high, size))
-        self._buckets = {series: _in_rank_order(found, 0) for series, found in tallies.items()}
+        magnitude = f"floor(log2(abs(double(value))) * {BUCKETS_PER_DOUBLING})"
+        tallies = _tally(pairs, "series", "signum(value)", magnitude)
+        nulls = tallies.filter(tallies["least"].is_null()).to_pylist()
+        self._histograms = _histograms(tallies)
+        self.missing = Counter({tally["owner"]: tally["size"] for tally in nulls})
+        self.counts = Counter(
+            {series: histogram.sizes.sum().item() for series, histogram in self._histograms.items()}
+        )
 
     @classmethod
     def of_columns(cls, df: DataFrame, columns: Sequence[str], data_type: str = "double") -> Self:
         """One series per column. Later passes read only the columns that are still unsettled."""
 
         def pairs_of(names: Collection[str]) -> DataFrame:
-            return stack_columns(df, list(names), data_type).toDF("series", "value")
+            return nans_to_nulls(stack_columns(df, sorted(names), data_type).toDF("series", "value"))
 
         return cls(pairs_of(columns), pairs_of)
 
     @classmethod
     def of_groups(cls, df: DataFrame, group: Column, value: Column) -> Self:
         """One series per group, for a handful of groups such as the classes of a label."""
-        pairs = df.select(group.alias("series"), value.alias("value"))
+        pairs = nans_to_nulls(df.select(group.alias("series"), value.alias("value")))
         return cls(pairs, lambda _: pairs)
 
     def values_at(
@@ -87,7 +101,7 @@ class RankedValues:
     ) -> dict[tuple[Hashable, int], Number]:
         """The value at each wanted 0-based rank of each series, keyed by ``(series, rank)``."""
         holders = {
-            (series, rank): _holder(self._buckets[series], rank)
+            (series, rank): self._histograms[series].bucket_of(rank)
             for series, wanted in ranks.items()
             for rank in wanted
         }
@@ -98,12 +112,12 @@ class RankedValues:
         }:
             parts = self._split({(series, bucket) for (series, _), bucket in unsettled.items()})
             for (series, rank), bucket in unsettled.items():
-                holders[series, rank] = _holder(parts[series, bucket], rank)
+                holders[series, rank] = parts[series, bucket].bucket_of(rank, bucket.first_rank)
         return {(series, rank): bucket.value_at(rank) for (series, rank), bucket in holders.items()}
 
     def _split(
         self, buckets: Collection[tuple[Hashable, _Bucket]]
-    ) -> dict[tuple[Hashable, _Bucket], list[_Bucket]]:
+    ) -> dict[tuple[Hashable, _Bucket], _Histogram]:
         """Divide buckets into finer ones, all in one pass."""
         parents = list(buckets)
         pairs = self._pairs_of({series for series, _ in parents})
@@ -125,40 +139,31 @@ class RankedValues:
         inside = pairs.join(
             F.broadcast(ranges), F.expr("series <=> parent_series AND value BETWEEN low AND high")
         )
-        own_part = F.expr("IF(has_few_values, value, NULL)")
-        even_part = F.expr(
-            "IF(has_few_values, NULL, floor((double(value) - double(low))"
-            f" / (double(high) - double(low)) * {BUCKETS_PER_SPLIT}))"
+        share_of_range = "(double(value) - double(low)) / (double(high) - double(low))"
+        tallies = _tally(
+            inside,
+            "parent",
+            "IF(has_few_values, value, NULL)",
+            f"IF(has_few_values, NULL, floor({share_of_range} * {BUCKETS_PER_SPLIT}))",
         )
-        tallies = defaultdict(list)
-        for parent, size, low, high in _tally(inside, "parent", own_part, even_part):
-            tallies[parent].append((low, high, size))
-        parts = {}
-        for place, (series, bucket) in enumerate(parents):
-            if sum(size for _, _, size in tallies[place]) != bucket.size:
-                raise RuntimeError("the table changed between passes; materialize it first")
-            parts[series, bucket] = _in_rank_order(tallies[place], bucket.first_rank)
-        return parts
-
-
-def _tally(pairs: DataFrame, owner: str, *bucket: Column) -> Iterable[tuple]:
-    """``(owner, size, smallest value, largest value)`` of each bucket that has rows."""
-    tallies = pairs.groupBy(owner, *bucket).agg(
-        F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most")
-    )
-    return zip(*tallies.select(owner, "size", "least", "most").toArrow().to_pydict().values())
+        if tallies["size"].to_numpy().sum() != sum(bucket.size for _, bucket in parents):
+            raise RuntimeError("the table changed between passes; materialize it first")
+        return {parents[place]: parts for place, parts in _histograms(tallies).items()}
 
 
-def _in_rank_order(tallies: list[tuple[Number, Number, int]], first_rank: int) -> list[_Bucket]:
-    buckets = []
-    for low, high, size in sorted(tallies):
-        buckets.append(_Bucket(first_rank, size, low, high))
-        first_rank += size
-    return buckets
+def _tally(pairs: DataFrame, owner: str, *bucket: str) -> pa.Table:
+    """The ``owner``, ``size``, ``least`` and ``most`` value of each bucket that has rows."""
+    tallies = pairs.groupBy(F.col(owner).alias("owner"), *map(F.expr, bucket)).agg(
+        F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most")
+    )
+    return tallies.select("owner", "size", "least", "most").toArrow()
 
 
-def _holder(buckets: list[_Bucket], rank: int) -> _Bucket:
-    bucket = buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.first_rank) - 1]
-    if not 0 <= rank - bucket.first_rank < bucket.size:
-        raise IndexError(f"there is no value of rank {rank}")
-    return bucket
+def _histograms(tallies: pa.Table) -> dict[Hashable, _Histogram]:
+    ascending = tallies.filter(tallies["least"].is_valid()).sort_by("least")
+    parts = "size", "least", "most"
+    lists = ascending.group_by("owner", use_threads=False).aggregate([(p, "list") for p in parts])
+    return {
+        owner: _Histogram(*(lists[f"{part}_list"][place].values.to_numpy() for part in parts))
+        for place, owner in enumerate(lists["owner"].to_pylist())
+    }

@@ -7,7 +7,7 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.categories import modes, vocabularies
+from tablewright.operators.categories import frequencies, modes
 from tablewright.operators.quantiles import IQR_MULTIPLIER, Summary, summarize
 from tablewright.preparation.estimators import OneHotEncoder
 from tablewright.preparation.steps import (
@@ -117,16 +117,21 @@ class Recipe:
         """
         numeric = list(dict.fromkeys((*self.median_filled, *self.capped, *self.scaled)))
         text = TextNormalizer(self.normalized)
-        summaries, commonest, categories = in_parallel(
+        encoded = [*self.label_encoded, *self.one_hot]
+        only_filled = [name for name in self.mode_filled if name not in encoded]
+        summaries, counts, commonest = in_parallel(
             df.sparkSession,
             lambda: summarize(df, numeric, filled=self.median_filled),
-            lambda: modes(text.transform(df), self.mode_filled),
-            lambda: vocabularies(df, [*self.label_encoded, *self.one_hot], self.normalized),
+            lambda: frequencies(df, encoded, self.normalized),
+            lambda: modes(text.transform(df), only_filled),
         )
+        categories = {name: list(found) for name, found in counts.items()}
+        for name, found in counts.items():
+            commonest[name] = max(found, key=found.get, default=None)
         return Preparation(
             text=text,
             medians=Fill({name: summaries[name].median for name in self.median_filled}),
-            modes=Fill(commonest),
+            modes=Fill({name: commonest[name] for name in self.mode_filled}),
             fences=Cap({name: summaries[name].fences(self.iqr_multiplier) for name in self.capped}),
             labels=LabelCodes({name: categories[name] for name in self.label_encoded}),
             indicators=OneHotEncoder(self.one_hot, self.drop_first).with_categories(categories),

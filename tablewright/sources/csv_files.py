@@ -9,6 +9,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -17,7 +18,9 @@ _DIALECT = {
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with a header. Null and empty text are empty fields."""
     # Indicator columns are named after data values, which may differ in case only.
-    with session_settings(df.sparkSession, {"spark.sql.caseSensitive": "true"}):
+    case_matters = len({name.lower() for name in df.columns}) < len(df.columns)
+    settings = {"spark.sql.caseSensitive": "true"} if case_matters else {}
+    with session_settings(df.sparkSession, settings):
         df.write.csv(path, mode=mode, emptyValue="", lineSep="\n", **_DIALECT)
 
 

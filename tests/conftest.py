@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tablewright.session import build_session
+from tablewright.session import build_session, session_settings
 from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
@@ -43,3 +43,19 @@ def barren_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """Keep small tables in many partitions and out of automatic broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield

@@ -6,6 +6,8 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -50,6 +52,22 @@ def in_key_order(df: DataFrame, column) -> list:
     return [value for _, value in sorted(df.select("key", column).collect())]
 
 
+def by_employee(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().sort_by("employee_id").to_pandas()
+
+
+def examples_table(spark, features: np.ndarray, labels: np.ndarray | None = None) -> DataFrame:
+    labels = np.zeros(len(features)) if labels is None else labels.astype(float)
+    rows = zip(range(len(features)), features.tolist(), labels)
+    return local_table(spark, rows, "id long, features array<double>, label double")
+
+
+def area_by_pairs(actual, scores) -> float | None:
+    actual, scores = np.asarray(actual), np.asarray(scores)
+    margins = scores[actual == 1, None] - scores[actual != 1]
+    return (np.sign(margins).mean() + 1) / 2 if margins.size else None
+
+
 def read_report(folder: Path) -> dict:
     (document,) = folder.glob("part-*")
     return json.loads(document.read_text(encoding="utf-8"))

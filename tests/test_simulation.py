@@ -1,0 +1,104 @@
+import numpy as np
+import pandas as pd
+import pytest
+
+from tablewright.plans import simulation
+from tablewright.plans.employees_sql import RECORDS
+from tablewright.sources import synthetic
+from tablewright.sources.tables import EMPLOYEE_FIELDS
+from tests.support import run_sql
+
+
+@pytest.fixture
+def raw(data_dir):
+    with_offsets = f"FROM {RECORDS} LEFT JOIN department_offsets USING (department) ORDER BY row_id"
+    return run_sql(data_dir, with_offsets).to_pandas()
+
+
+def by_row(df):
+    return df.toArrow().sort_by("row_id").to_pandas()
+
+
+def test_the_sample_is_marked_and_written_in_full(spark, data_dir, raw, tmp_path):
+    found = by_row(simulation.sample_exact(spark, data_dir, str(tmp_path)))
+    written = by_row(spark.read.parquet(str(tmp_path / "sample")))
+    assert found.picked.sum() == 5 * len(raw) // 100
+    assert written.equals(raw[found.picked].drop(columns="salary_offset").reset_index(drop=True))
+
+
+def test_nulls_replace_exactly_the_picked_values(spark, data_dir, raw):
+    found = by_row(simulation.inject_nulls(spark, data_dir))
+    for column, marker in simulation.NULL_MARKERS.items():
+        picked = found[marker]
+        assert picked.sum() == 6 * len(raw) // 100
+        assert found[column][picked].isna().all()
+        assert found[column][~picked].equals(raw[column][~picked])
+    both = (found.age_picked & found.salary_picked).sum()
+    assert both == pytest.approx(0.06**2 * len(raw), rel=0.35, abs=1)
+
+
+def test_only_picked_cities_are_lower_cased(spark, data_dir, raw):
+    found = by_row(simulation.inject_lowercase(spark, data_dir))
+    assert found.picked.sum() == 55 * len(raw) // 1000
+    assert found.city.equals(raw.city.mask(found.picked, raw.city.str.lower()))
+
+
+def test_only_picked_salaries_are_inflated(spark, data_dir, raw):
+    found = by_row(simulation.inject_outliers(spark, data_dir))
+    assert found.picked.sum() == 3 * len(raw) // 266
+    assert found.monthly_salary.equals(raw.monthly_salary * np.where(found.picked, 4.5, 1))
+
+
+def test_copies_repeat_different_rows_under_the_next_keys(spark, data_dir, raw):
+    found, fields = by_row(simulation.inject_duplicates(spark, data_dir)), list(EMPLOYEE_FIELDS)
+    copies, originals = found[found.is_copy], found[~found.is_copy]
+    assert list(originals.row_id) == list(originals.source_row_id) == list(raw.row_id)
+    assert list(copies.row_id - raw.row_id.max()) == list(range(1, len(raw) // 60 + 1))
+    assert copies.source_row_id.is_unique
+    sources = raw.set_index("row_id").loc[found.source_row_id, fields]
+    assert found[fields].equals(sources.reset_index(drop=True))
+
+
+def test_experience_follows_from_age_and_the_shown_factor(spark, data_dir, raw):
+    found = by_row(simulation.derive_experience(spark, data_dir))
+    assert found.factor.between(0.25, 0.85, inclusive="left").all()
+    assert found.derived_experience.equals((found.factor * (raw.age - 21)).clip(0, 35).round())
+
+
+def test_salary_follows_from_its_weights_and_the_shown_noise(spark, data_dir, raw):
+    found = by_row(simulation.derive_salary_target(spark, data_dir))
+    expected = raw[["years_experience", "performance_score", "salary_offset"]] @ [950, 2200, 1] + 32000
+    assert found.expected_salary.equals(expected)
+    assert found.derived_salary.equals((expected + found.noise).round(2).clip(lower=20000))
+    assert found.noise.std() == pytest.approx(4000, rel=3 / len(raw) ** 0.5)
+
+
+def test_attrition_follows_from_its_logit_and_the_shown_draws(spark, data_dir, raw):
+    found = by_row(simulation.derive_attrition_label(spark, data_dir))
+    logit = (raw[["performance_score", "years_experience"]] - [3, 8]) @ [-0.65, -0.09] - 1.3
+    assert np.allclose(found.base_logit, logit, equal_nan=True)
+    odds = found.probability / (1 - found.probability)
+    assert np.allclose(np.log(odds), logit + found.noise, equal_nan=True)
+    assert found.derived_attrition.isna().equals(raw.years_experience.isna())
+    assert (found.derived_attrition == "Yes").equals(found.draw < found.probability)
+    assert found.noise.std() == pytest.approx(0.65, rel=3 / len(raw) ** 0.5)
+
+
+def test_generated_columns_have_their_distributions(spark):
+    columns = {
+        "id": synthetic.Sequential(start=1001),
+        "whole": synthetic.UniformInteger(-2, 3),
+        "real": synthetic.Uniform(2, 4),
+        "pay": synthetic.Normal(100, 10, digits=1, floor=80),
+        "even": synthetic.Choice(["a", "b"]),
+        "weighted": synthetic.Choice(["rare", "never", "common"], weights=[1, 0, 4]),
+    }
+    table: pd.DataFrame = synthetic.generate_table(spark, 50_000, columns).toArrow().to_pandas()
+    assert list(table.id) == list(range(1001, 51_001))
+    assert set(table.whole) == {-2, -1, 0, 1, 2}
+    assert table.real.quantile([0, 0.5, 1]).tolist() == pytest.approx([2, 3, 4], abs=0.02)
+    assert (table.pay.min(), table.pay.median()) == pytest.approx((80, 100), abs=0.2)
+    assert table.pay.equals(table.pay.round(1))
+    assert (table.even == "a").mean() == pytest.approx(0.5, abs=0.01)
+    shares = table.weighted.value_counts(normalize=True, dropna=False).to_dict()
+    assert shares == pytest.approx({"common": 0.8, "rare": 0.2}, abs=0.01)
