@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import all_quoted, named, quoted
 from tablewright.operators.joins import join_large, join_small
@@ -12,27 +13,33 @@ from tablewright.storage import fetch_if_small, local_table, materialize
 
 
 def with_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows 1, 2, 3 in the given order.
+    """Number the rows 1, 2, 3 in the given order, with one distributed sort.
 
-    The rows are sorted into ranges and counted within each; a range then starts where the ranges
-    before it end. Rows that tie share a range, so end the order with a column that splits ties.
+    Rows that tie go to the same task, so end the order with a column that splits large ties.
     """
-    # Range bounds come from a sample and may differ between evaluations, so sort only once.
-    ranges = materialize(
-        df.orderBy(*order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    sizes = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
+    ranges = df.orderBy(*order_by).withColumn("_range", F.spark_partition_id())
+    return number_runs(ranges, ["_range"], name).drop("_range")
+
+
+def number_runs(df: DataFrame, run: Sequence[str], name: str) -> DataFrame:
+    """Number rows that already stand in order, without moving them.
+
+    The ``run`` columns identify and order unbroken runs of rows, such as sorted partitions or
+    the splits of files. Rows are counted within each run, which starts where the one before ends.
+    """
+    # Serial numbers hold for one evaluation only, and a sort's ranges come from a random sample.
+    stored = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
+    sizes = stored.groupBy(all_quoted(run)).agg(F.count("*"), F.min("_serial")).collect()
     shifts, next_number = [], 1
-    for range_id, size, first_serial in sorted(sizes):
-        shifts.append((range_id, next_number - first_serial))
+    for *run_id, size, first_serial in sorted(sizes):
+        shifts.append((*run_id, next_number - first_serial))
         next_number += size
-    one_per_partition = local_table(df.sparkSession, shifts, "_range int, _shift long")
+    schema = StructType([df.schema[column] for column in run]).add("_shift", "long")
+    one_row_per_run = local_table(df.sparkSession, shifts, schema)
     return (
-        ranges.join(F.broadcast(one_per_partition), "_range")
+        stored.join(F.broadcast(one_row_per_run), list(run))
         .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_range", "_serial", "_shift")
+        .drop("_serial", "_shift")
     )
 
 

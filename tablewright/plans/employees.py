@@ -1,15 +1,15 @@
-"""What the jobs share: the roles of the employee fields, the recipes, and the tables they start from."""
+"""What the jobs share: the roles of the employee fields, the recipes, and their starting tables."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.models.features import FeatureLayout
 from tablewright.operators.duplicates import drop_duplicates, first_per_key
+from tablewright.operators.joins import join_small
 from tablewright.preparation.recipe import Preparation, Recipe
+from tablewright.sources.csv_lines import parse_lines
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import EMPLOYEE, read_table
 from tablewright.storage import materialize
 
 GAPPY_NUMBERS = ("age", "years_experience", "monthly_salary")
@@ -52,6 +52,17 @@ def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(records(spark, data_dir), ["employee_id"], ["row_id"]).drop("row_id")
 
 
+def records_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with the ``salary_offset`` of each row's department, if it has one."""
+    offsets = read_table(spark, data_dir, "department_offsets")
+    return join_small(records(spark, data_dir), offsets, "department", spread_by="row_id")
+
+
+def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV exports, with their typed fields or their fault."""
+    return parse_lines(read_table(spark, data_dir, "employee_csv_lines"), EMPLOYEE)
+
+
 def labelled_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per employee whose outcome is known, stored for several passes."""
     return materialize(read_table(spark, data_dir, "employee_outcomes").distinct())
@@ -72,29 +83,3 @@ def scorable_employees(
     encodable = for_scoring.labels.all_known()
     output.write_table("quarantine", current.where(~encodable).distinct())
     return for_scoring.transform(current.where(encodable).distinct())
-
-
-@dataclass(frozen=True)
-class Task:
-    """What a model is to learn from a prepared table: the ``label``, from these features."""
-
-    layout: FeatureLayout
-    label: Column
-
-    def labelled(self, prepared: DataFrame) -> DataFrame:
-        return self.layout.examples(prepared, "employee_id", self.label)
-
-    def unlabelled(self, prepared: DataFrame) -> DataFrame:
-        return self.layout.examples(prepared, "employee_id")
-
-
-def attrition_task(prepared: DataFrame, preparation: Preparation) -> Task:
-    """Predict whether an employee left."""
-    layout = FeatureLayout.of(prepared, preparation.indicators, ("employee_id", "attrition"))
-    return Task(layout, preparation.labels.decode("attrition", F.col("attrition")) == LEFT)
-
-
-def salary_task(prepared: DataFrame, preparation: Preparation) -> Task:
-    """Predict the filled and capped salary."""
-    layout = FeatureLayout.of(prepared, preparation.indicators, ("employee_id", SALARY))
-    return Task(layout, F.col(SALARY))

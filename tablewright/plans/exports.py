@@ -1,16 +1,38 @@
 """Loading, checking and writing CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.plans.employees import records
+from tablewright.plans.employees import first_records, parsed_exports, records
 from tablewright.session import in_parallel
 from tablewright.sources.csv_files import read_csv
-from tablewright.sources.csv_lines import good_rows, parse_lines, rejected_lines
+from tablewright.sources.csv_lines import (
+    good_rows,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+    tally_by_file,
+)
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS, read_table
+from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS
 from tablewright.storage import cached
 
 
+def import_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Turn CSV files of the nine employee fields into a data folder that the other jobs can read.
+
+    The good lines become the export, and each employee's first one a labelled employee. Returns
+    the tally of loaded and rejected lines per file.
+    """
+    output = OutputFolder.for_job(spark, "import_csv_files", csv_path, output_dir)
+    lines = output.write_table("employee_csv_lines.parquet", read_lines(spark, csv_path))
+    parsed = parse_lines(lines, EMPLOYEE)
+    loaded = good_rows(parsed, EMPLOYEE).select(F.col("line_id").alias("row_id"), *EMPLOYEE_FIELDS)
+    output.write_table("employee_records.parquet", loaded)
+    output.write_table("employee_outcomes.parquet", first_records(spark, output.root))
+    return tally_by_file(parsed)
+
+
 def load_employee_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,7 +59,3 @@ def export_employee_csv(
     output = OutputFolder.for_job(spark, "export_employee_csv", data_dir, output_dir)
     output.write_csv("employees", records(spark, data_dir).select(*EMPLOYEE_FIELDS))
     return read_csv(spark, output.path("employees"), EMPLOYEE)
-
-
-def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(read_table(spark, data_dir, "employee_csv_lines"), EMPLOYEE)

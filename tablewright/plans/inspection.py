@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import is_lower
-from tablewright.operators.joins import join_small
 from tablewright.operators.ordering import append_rows, rows_by_key
 from tablewright.operators.rows import format_cells, illustrative_rows
-from tablewright.plans.employees import records
+from tablewright.plans.employees import records, records_with_offsets
 from tablewright.sources.tables import EMPLOYEE_FIELDS, read_table
 
 SAMPLE_COLUMNS = ("employee_id", "age", "department", "city", "monthly_salary", "attrition")
@@ -66,8 +65,3 @@ def lookup_department_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_with_offsets(spark, data_dir).select(
         "row_id", "department", "salary_offset", status.alias("lookup_status")
     )
-
-
-def records_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    offsets = read_table(spark, data_dir, "department_offsets")
-    return join_small(records(spark, data_dir), offsets, "department", spread_by="row_id")

@@ -17,11 +17,11 @@ from tablewright.plans.employees import (
     distinct_records,
     labelled_employees,
     outcomes,
+    parsed_exports,
     records,
-    salary_task,
     scorable_employees,
 )
-from tablewright.plans.exports import parsed_exports
+from tablewright.plans.tasks import salary_task
 from tablewright.preparation.estimators import OneHotEncoder
 from tablewright.preparation.recipe import Preparation, Recipe
 from tablewright.session import in_parallel

@@ -6,17 +6,33 @@ alike on a batch and on a stream. A table of lines has the columns ``line_id``,
 ``line_no`` and ``line_text``; line 1 of each file is its header.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from tablewright.functions.columns import all_quoted
+from tablewright.operators.joins import join_small
+from tablewright.operators.ordering import number_runs
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The table of lines of a CSV file, or of a folder of them. Large files are read in parallel."""
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        "_metadata.file_block_start",
+        F.col("value").alias("line_text"),
+    )
+    lines = number_runs(text, ["file_name", "file_block_start"], "line_id")
+    starts = lines.groupBy("file_name").agg((F.min("line_id") - 1).alias("lines_before"))
+    line_no = (F.col("line_id") - F.col("lines_before")).alias("line_no")
+    placed = join_small(lines, starts, "file_name", spread_by="line_id")
+    return placed.select("line_id", "file_name", line_no, "line_text")
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed fields of ``schema`` and a ``fault`` that is null on good lines.
 

@@ -65,12 +65,14 @@ class Normal:
 
 @dataclass(frozen=True)
 class Choice:
-    """One of a few values: all equally likely, or in proportion to their weights."""
+    """One of a few values: all equally likely, or in proportion to their weights; null if none."""
 
     values: Sequence[Any]
     weights: Sequence[float] | None = None
 
     def draw(self, row: Column, purpose: str, seed: int) -> Column:
+        if not self.values:
+            return F.lit(None)
         limits = list(accumulate(self.weights or [1] * len(self.values)))
         point = uniform(row, purpose, seed) * limits[-1]
         options = zip(self.values, limits, strict=True)

@@ -16,14 +16,8 @@ from tablewright.evaluation.classification import confusion_counts, with_rates
 from tablewright.functions.text import is_lower
 from tablewright.models.linear import LogisticClassifier, LogisticModel
 from tablewright.operators.profiling import aggregate_columns, moments
-from tablewright.plans.employees import (
-    CLEANING,
-    NUMBERS,
-    attrition_task,
-    distinct_records,
-    first_records,
-)
-from tablewright.plans.training import attrition_training_set
+from tablewright.plans.employees import CLEANING, NUMBERS, distinct_records, first_records
+from tablewright.plans.tasks import attrition_task, attrition_training_set
 from tablewright.preparation.recipe import Preparation
 from tablewright.sources.csv_lines import good_rows, parse_lines, rejected_lines, tally_by_file
 from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS, stream_table

@@ -4,10 +4,14 @@ import struct
 import pytest
 from pyspark.sql.types import StructType
 
+from tablewright.__main__ import main
 from tablewright.plans import exports, preparing
 from tablewright.plans.exports_sql import CSV_REJECTED_LINES
+from tablewright.session import session_settings
 from tablewright.sources.csv_files import read_csv, write_csv
+from tablewright.sources.csv_lines import read_lines
 from tablewright.storage import local_table
+from tests.datasets import CSV_LINES
 from tests.support import assert_matches_sql, read_csv_folder
 
 SCHEMA = "first string, key long, number double, last string"
@@ -40,3 +44,24 @@ def test_bad_lines_are_quarantined_with_their_place_and_text(spark, awkward_dir,
         FROM ({CSV_REJECTED_LINES}) AS rejected JOIN employee_csv_lines USING (line_id)
     """
     assert_matches_sql(spark.read.parquet(str(tmp_path / "quarantine")), awkward_dir, expected)
+
+
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+    files = {"a.csv": [f"a{n}" if n % 7 else "" for n in range(1, 900)], "b.csv": ["b1", "b2"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = sorted(read_lines(spark, str(tmp_path)).collect())
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert [row.line_id for row in found] == list(range(1, len(expected) + 1))
+    assert [(row.file_name[-5:], row.line_no, row.line_text) for row in found] == expected
+
+
+def test_csv_files_can_be_imported_and_prepared_from_the_command_line(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join(CSV_LINES), encoding="utf-8")
+    data, output = str(tmp_path / "data"), tmp_path / "output"
+    main(["import_csv_files", str(tmp_path / "export.csv"), "--output", data])
+    main(["prepare_scaled", data, "--output", str(output)])
+    header, rows = read_csv_folder(output / "prepared")
+    assert "City_Two  Words" in header
+    assert len(rows) == spark.read.parquet(str(output / "result")).count() == 4

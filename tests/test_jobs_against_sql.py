@@ -1,30 +1,19 @@
 """Every job whose result SQL can state is compared with that SQL, on ordinary and on odd tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from tablewright.catalog import all_jobs
 from tests.support import assert_matches_sql
 
-MODULES = [
-    "plans.profiles",
-    "plans.inspection",
-    "plans.exports",
-    "plans.cleaning",
-    "plans.preparing",
-    "plans.reports",
-    "plans.monitoring",
-    "streaming.jobs",
-]
-
 
 def jobs_with_sql():
-    for module in MODULES:
-        definitions = vars(import_module(f"tablewright.{module}_sql"))
-        for name, job in vars(import_module(f"tablewright.{module}")).items():
-            is_job = getattr(job, "__module__", "").endswith(module) and not name.startswith("_")
-            if is_job and name.upper() in definitions:
-                yield pytest.param(job, definitions[name.upper()], id=name)
+    for name, job in all_jobs().items():
+        beside = f"{job.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "barren", "empty"])

@@ -1,12 +1,12 @@
 import numpy as np
-import pandas as pd
 import pytest
 
 from tablewright.plans import simulation
+from tablewright.plans.cleaning_sql import CLEAN_EMPLOYEES
 from tablewright.plans.employees_sql import RECORDS
 from tablewright.sources import synthetic
 from tablewright.sources.tables import EMPLOYEE_FIELDS
-from tests.support import run_sql
+from tests.support import assert_rows, read_csv_folder, run_sql
 
 
 @pytest.fixture
@@ -93,7 +93,7 @@ def test_generated_columns_have_their_distributions(spark):
         "even": synthetic.Choice(["a", "b"]),
         "weighted": synthetic.Choice(["rare", "never", "common"], weights=[1, 0, 4]),
     }
-    table: pd.DataFrame = synthetic.generate_table(spark, 50_000, columns).toArrow().to_pandas()
+    table = synthetic.generate_table(spark, 50_000, columns).toArrow().to_pandas()
     assert list(table.id) == list(range(1001, 51_001))
     assert set(table.whole) == {-2, -1, 0, 1, 2}
     assert table.real.quantile([0, 0.5, 1]).tolist() == pytest.approx([2, 3, 4], abs=0.02)
@@ -102,3 +102,32 @@ def test_generated_columns_have_their_distributions(spark):
     assert (table.even == "a").mean() == pytest.approx(0.5, abs=0.01)
     shares = table.weighted.value_counts(normalize=True, dropna=False).to_dict()
     assert shares == pytest.approx({"common": 0.8, "rare": 0.2}, abs=0.01)
+
+
+def test_all_defects_together_equal_their_parts(spark, sample_dir, tmp_path):
+    dirty = by_row(simulation.inject_all_defects(spark, sample_dir, str(tmp_path)))
+    blanked = by_row(simulation.inject_nulls(spark, sample_dir)).set_index("row_id")
+    cities = by_row(simulation.inject_lowercase(spark, sample_dir)).set_index("row_id").city
+    sources = by_row(simulation.inject_duplicates(spark, sample_dir)).source_row_id
+    expected = blanked.assign(city=cities).loc[sources].reset_index()
+    assert dirty[["age", "department", "city"]].equals(expected[["age", "department", "city"]])
+    factors = (dirty.monthly_salary / expected.monthly_salary).round(9).value_counts()
+    assert set(factors.index) == {1, 4.5}
+    assert factors[4.5] <= 3 * len(dirty) // 266
+    assert len(read_csv_folder(tmp_path / "dirty")[1]) == len(dirty)
+
+
+def test_invented_employees_resemble_the_cleaned_export(spark, sample_dir):
+    real = run_sql(sample_dir, CLEAN_EMPLOYEES).to_pandas()
+    invented = simulation.synthesize_employees(spark, sample_dir).toArrow().to_pandas()
+    assert invented.dtypes.equals(real.dtypes.drop("row_id"))
+    assert invented.employee_id.nunique() == len(real)
+    assert set(invented.age) == set(real.age)
+    assert invented.monthly_salary.mean() == pytest.approx(real.monthly_salary.mean(), rel=0.01)
+    shares = [table.city.value_counts(normalize=True).to_dict() for table in (invented, real)]
+    assert shares[0] == pytest.approx(shares[1], abs=0.01)
+
+
+def test_fields_without_values_stay_empty_in_invented_employees(spark, barren_dir):
+    expected = [(number, None, "Male", None, "Ashton", None, None, 3, "No") for number in (1, 2)]
+    assert_rows(simulation.synthesize_employees(spark, barren_dir), expected)
