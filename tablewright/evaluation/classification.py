@@ -16,6 +16,7 @@ DECISION_THRESHOLD = 0.5
 
 # The (actual, predicted) classes of each cell of the confusion matrix.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+RATES = ("accuracy_pct", "precision_pct", "recall_pct", "f1_pct")
 
 
 def predicted_class(score: Column) -> Column:

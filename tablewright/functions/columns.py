@@ -1,6 +1,8 @@
-"""Referring to columns whose names come from data, such as ``City_St. Mary``."""
+"""Column names and constants that come from data, such as ``City_St. Mary`` or a vocabulary."""
 
+import json
 from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +20,8 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 def named(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """A long list as one literal. ``lit`` would call into the JVM once for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -29,7 +29,8 @@ def format_significant(number: Column) -> Column:
     # Inside a lambda the rare general case stays out of the generated code, which would otherwise
     # grow too long for the JVM to compile once a table has a few number columns.
     general = F.transform(F.transform(F.array(number), _scientific), _shortest_form)[0]
-    return F.when(is_short_whole, F.substring_index(number.cast("string"), ".", 1)).otherwise(general)
+    digits = F.substring_index(number.cast("string"), ".", 1)
+    return F.when(is_short_whole, digits).otherwise(general)
 
 
 def _scientific(number: Column) -> Column:
@@ -49,9 +50,10 @@ def _shortest_form(scientific: Column) -> Column:
 def _format_amount(amount: Column) -> Column:
     """Thousands commas and two decimals; exact below 2**63, and to 17 digits from there on."""
     # Above 1000 the fraction has so few bits that multiplying it by 100 loses none.
-    cents = F.rint(amount % 1 * 100).cast("long")
+    cents = F.rint((amount - F.floor(amount)) * 100).cast("long")
     units = F.floor(amount) + (cents == 100).cast("long")
-    exact = F.concat_ws(".", F.format_number(units, 0), F.lpad((cents % 100).cast("string"), 2, "0"))
+    decimals = F.lpad((cents % 100).cast("string"), 2, "0")
+    exact = F.concat_ws(".", F.format_number(units, 0), decimals)
     return F.when(amount < _LONG_LIMIT, exact).otherwise(F.format_number(amount, 2))
 
 

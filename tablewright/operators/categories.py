@@ -29,7 +29,7 @@ def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, category, code)``: each value's 0-based rank in its column, for any number."""
+    """``(column_name, category, code)``: the 0-based rank of any number of distinct values."""
     distinct = value_counts(df, columns).drop("row_count")
     ranked = with_rank(distinct, ["category"], "code", "column_name")
     return ranked.withColumn("code", F.col("code") - 1)

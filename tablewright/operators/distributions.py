@@ -84,7 +84,9 @@ def density(
     x = F.when(place == points - 1, high).otherwise(low + (high - low) * place / (points - 1))
     nearest = F.rint((value - low) / spacing).cast("int")
     reach = min(math.ceil(_KERNEL_REACH * bandwidth / spacing), points)
-    reached = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(points - 1)))
+    reached = F.sequence(
+        F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(points - 1))
+    )
     distance = (x - value) / bandwidth
     heights = masses.withColumn("place", F.explode(reached)).select(
         "place", (F.col("rows") * F.exp(-0.5 * distance * distance)).alias("height")

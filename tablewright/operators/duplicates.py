@@ -31,7 +31,9 @@ def duplicate_count(df: DataFrame, key: str) -> int:
     return repeated_records(df, key).agg(F.sum("surplus_copies")).first()[0] or 0
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each key. Spark cuts every task's rows to one per key before the shuffle."""
     place = F.row_number().over(Window.partitionBy(all_quoted(keys)).orderBy(*order_by))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

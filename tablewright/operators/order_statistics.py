@@ -86,7 +86,8 @@ class RankedValues:
         """One series per column. Later passes read only the columns that are still unsettled."""
 
         def pairs_of(names: Collection[str]) -> DataFrame:
-            return nans_to_nulls(stack_columns(df, sorted(names), data_type).toDF("series", "value"))
+            cells = stack_columns(df, sorted(names), data_type)
+            return nans_to_nulls(cells.toDF("series", "value"))
 
         return cls(pairs_of(columns), pairs_of)
 

@@ -36,6 +36,10 @@ class Summary:
     def rows(self) -> int:
         return self.present + self.missing
 
+    @property
+    def quartiles(self) -> tuple[float | None, float | None, float | None]:
+        return self.q1, self.median, self.q3
+
     @property
     def iqr(self) -> float | None:
         return self.q3 - self.q1 if self.present else None
@@ -88,13 +92,12 @@ def approx_quantiles(
     Returns ``(column_name, probability, value_count, estimate)``.
     """
     wanted = F.lit([float(probability) for probability in probabilities])
+    accuracy = math.ceil(1 / rank_error)
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(named(name)).alias("value_count"),
-            F.percentile_approx(named(name).cast("double"), wanted, math.ceil(1 / rank_error)).alias(
-                "estimates"
-            ),
+            F.percentile_approx(named(name).cast("double"), wanted, accuracy).alias("estimates"),
         )
         for name in columns
     ]
@@ -102,9 +105,8 @@ def approx_quantiles(
         df.agg(F.array(sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode(wanted).alias("place", "probability"))
-        .select(
-            "column_name", "probability", "value_count", F.get("estimates", "place").alias("estimate")
-        )
+        .withColumn("estimate", F.get("estimates", "place"))
+        .select("column_name", "probability", "value_count", "estimate")
     )
 
 

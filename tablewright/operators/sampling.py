@@ -93,8 +93,8 @@ def stratified_split(
     ranked = RankedValues.of_groups(df, row_class, row_ticket)
     rows = sum(ranked.counts.values())
     train_rows = _row_count(1 - Fraction(str(test_share)), rows)
-    quotas = {value: quota for value, quota in apportion(train_rows, ranked.counts).items() if quota}
-    last = ranked.values_at({value: [quota - 1] for value, quota in quotas.items()})
+    quotas = apportion(train_rows, ranked.counts)
+    last = ranked.values_at({value: [quota - 1] for value, quota in quotas.items() if quota})
 
     def by_class(outcomes: Mapping[Hashable, Column | int], otherwise: bool | int) -> Column:
         cases = (F.when(row_class.eqNullSafe(value), result) for value, result in outcomes.items())
@@ -109,7 +109,8 @@ def apportion(places: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]
     """Share out places by size; the largest remainders get those left, ties the smallest class."""
     total = sum(sizes.values())
     quotas = {value: size * places // total for value, size in sizes.items()}
-    by_claim = sorted(sizes, key=lambda value: (-(sizes[value] * places % total), value is None, value))
+    remainders = {value: size * places % total for value, size in sizes.items()}
+    by_claim = sorted(sizes, key=lambda value: (-remainders[value], value is None, value))
     for value in by_claim[: places - sum(quotas.values())]:
         quotas[value] += 1
     return quotas

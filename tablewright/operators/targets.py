@@ -17,9 +17,8 @@ def linear_signal(
     intercept: float, weights: Mapping[str, float], centres: Mapping[str, float] | None = None
 ) -> Column:
     """``intercept + sum(weight * (column - centre))``; null if one of the columns is."""
-    centres = centres or {}
-    terms = (weight * (named(name) - double(centres.get(name, 0))) for name, weight in weights.items())
-    return sum(terms, start=double(intercept))
+    centred = {name: named(name) - double((centres or {}).get(name, 0)) for name in weights}
+    return sum((weight * centred[name] for name, weight in weights.items()), double(intercept))
 
 
 def derive_bounded(
@@ -33,7 +32,8 @@ def derive_bounded(
 ) -> DataFrame:
     """Add a uniform ``factor``, and the signal times it as a whole number within the bounds."""
     low, high = factor_range
-    drawn = df.withColumn("factor", low + (high - low) * uniform(named(key), f"{name} factor", seed))
+    factor = low + (high - low) * uniform(named(key), f"{name} factor", seed)
+    drawn = df.withColumn("factor", factor)
     return drawn.withColumn(name, round_even(clip(signal * F.col("factor"), *bounds)))
 
 

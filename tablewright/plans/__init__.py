@@ -1,6 +1,6 @@
 """The batch jobs on the personnel tables.
 
 Each job takes a session and a data folder and returns a DataFrame. Jobs that also write files take
-an ``output_dir``. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as an
-independent definition that the tests compare the jobs with.
+an ``output_dir``. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as
+an independent definition that the tests compare the jobs with.
 """

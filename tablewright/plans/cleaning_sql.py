@@ -71,12 +71,14 @@ DESCRIBE_NUMERIC = _WITH + union_each(
 )
 
 _PAIRS = " UNION ALL ".join(
-    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, nullif(corr({a}, {b}), 'NaN') AS r FROM cleaned"
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, corr({a}, {b}) AS r FROM cleaned"
     for a in NUMBERS
     for b in NUMBERS
 )
 CORRELATION_MATRIX = f"""
-    {_WITH} SELECT feature_a, feature_b, {rounded("r", 2)} AS correlation FROM ({_PAIRS})
+    {_WITH}
+    SELECT feature_a, feature_b, {rounded("IF(isnan(r), NULL, r)", 2)} AS correlation
+    FROM ({_PAIRS})
 """
 
 

@@ -72,7 +72,7 @@ def categories(name: str) -> str:
 def encoded(table: str, labels: Iterable[str], drop_first: bool) -> str:
     """A cleaned table with label codes and indicator arrays, by the values in ``cleaned``."""
     shown = "[2:]" if drop_first else ""
-    codes = ", ".join(f"list_position({categories(name)}, {name})::BIGINT - 1 AS {name}" for name in labels)
+    codes = each(f"list_position({categories('@')}, @)::BIGINT - 1 AS @", labels)
     return f"""(
         SELECT * EXCLUDE (department, city, departments, cities) REPLACE ({codes}),
             [(department IS NOT DISTINCT FROM item)::INT FOR item IN departments] AS dept_flags,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.employees import first_records, parsed_exports, records
-from tablewright.session import in_parallel
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.csv_lines import (
     good_rows,
@@ -15,10 +14,11 @@ from tablewright.sources.csv_lines import (
 )
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS
-from tablewright.storage import cached
 
 
-def import_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def import_csv_files(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn CSV files of the nine employee fields into a data folder that the other jobs can read.
 
     The good lines become the export, and each employee's first one a labelled employee. Returns
@@ -38,13 +38,9 @@ def load_employee_csv(
 ) -> DataFrame:
     """Type the good lines of the exports into "employees"; the others go to "quarantine"."""
     output = OutputFolder.for_job(spark, "load_employee_csv", data_dir, output_dir)
-    with cached(parsed_exports(spark, data_dir)) as parsed:
-        employees, _ = in_parallel(
-            spark,
-            lambda: output.write_table("employees", good_rows(parsed, EMPLOYEE)),
-            lambda: output.write_table("quarantine", rejected_lines(parsed)),
-        )
-    return employees
+    parsed = parsed_exports(spark, data_dir)
+    good, bad = good_rows(parsed, EMPLOYEE), rejected_lines(parsed)
+    return output.write_tables(employees=good, quarantine=bad)["employees"]
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,13 +43,14 @@ def _errors(estimates: str, groups: str) -> str:
 
 
 CONFUSION_MATRICES = f"""
-    SELECT model_name, unnest([0, 0, 1, 1]) AS actual_class, unnest([0, 1, 0, 1]) AS predicted_class,
-        unnest([tn, fp, fn, tp]) AS row_count
+    SELECT model_name, unnest([0, 0, 1, 1]) AS actual_class,
+        unnest([0, 1, 0, 1]) AS predicted_class, unnest([tn, fp, fn, tp]) AS row_count
     FROM ({rates(SCORES, "model_name")})
 """
 
 CLASSIFICATION_METRICS = f"""
-    SELECT model_name, tn + fp + fn + tp AS row_count, accuracy_pct, precision_pct, recall_pct, f1_pct
+    SELECT model_name, tn + fp + fn + tp AS row_count,
+        accuracy_pct, precision_pct, recall_pct, f1_pct
     FROM ({rates(SCORES, "model_name")})
 """
 
@@ -67,7 +68,8 @@ ROC_CURVES = f"""
             OR up IS DISTINCT FROM lead(up) OVER falling
         UNION ALL SELECT DISTINCT model_name, NULL, 0, 0 FROM steps
     )
-    SELECT model_name, row_number() OVER (model ORDER BY threshold DESC NULLS FIRST) - 1 AS point_no,
+    SELECT model_name,
+        row_number() OVER (model ORDER BY threshold DESC NULLS FIRST) - 1 AS point_no,
         threshold, fp, tp,
         fp / nullif(max(fp) OVER model, 0) AS fpr, tp / nullif(max(tp) OVER model, 0) AS tpr
     FROM points WINDOW model AS (PARTITION BY model_name)
@@ -75,10 +77,10 @@ ROC_CURVES = f"""
 
 ROC_AUC = f"""
     SELECT model_name, positives, negatives,
-        {ratio("doubled_ranks - positives * (positives + 1)", "2 * positives * negatives", 3)} AS auc
+        {ratio("doubled_wins", "2 * positives * negatives", 3)} AS auc
     FROM (
         SELECT model_name, sum(truth)::BIGINT AS positives, sum(1 - truth)::BIGINT AS negatives,
-            sum(truth * doubled_rank) AS doubled_ranks
+            sum(truth * doubled_rank) - positives * (positives + 1) AS doubled_wins
         FROM (
             SELECT *, rank() OVER rising + count(*) OVER rising AS doubled_rank
             FROM {SCORES} WINDOW rising AS (PARTITION BY model_name ORDER BY score)

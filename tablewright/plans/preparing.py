@@ -28,7 +28,7 @@ from tablewright.session import in_parallel
 from tablewright.sources.csv_lines import good_rows, rejected_lines
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS
-from tablewright.storage import cached, local_table, materialize
+from tablewright.storage import local_table, materialize
 
 PREVIEW_COLUMNS = (*NUMBERS, "gender", "attrition")
 
@@ -58,13 +58,13 @@ def prepare_from_csv(
 ) -> DataFrame:
     """Prepare the CSV exports into "prepared". Bad lines go to "quarantine" and affect nothing."""
     output = OutputFolder.for_job(spark, "prepare_from_csv", data_dir, output_dir)
-    with cached(parsed_exports(spark, data_dir)) as parsed:
-        loaded = good_rows(parsed, EMPLOYEE).drop("file_name")
-        distinct, _ = in_parallel(
-            spark,
-            lambda: materialize(drop_duplicates(loaded, "line_id").drop("employee_id")),
-            lambda: output.write_table("quarantine", rejected_lines(parsed)),
-        )
+    parsed = parsed_exports(spark, data_dir)
+    loaded = good_rows(parsed, EMPLOYEE).drop("file_name")
+    distinct, _ = in_parallel(
+        spark,
+        lambda: materialize(drop_duplicates(loaded, "line_id").drop("employee_id")),
+        lambda: output.write_table("quarantine", rejected_lines(parsed)),
+    )
     return _prepare_and_write(distinct, "line_id", SCALED, output)
 
 
@@ -131,7 +131,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign exactly a fifth of labelled employees, rounded up, to "test" and the rest to "train"."""
+    """Put exactly a fifth of labelled employees, rounded up, in "test" and the rest in "train"."""
     split = sampling.random_split(materialize(outcomes(spark, data_dir)), "employee_id")
     return split.table.withColumn("split_name", split.part_name)
 
@@ -140,7 +140,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact 80/20 split of labelled employees that keeps the share of leavers in both parts."""
     employees = materialize(outcomes(spark, data_dir))
     split = sampling.stratified_split(employees, "employee_id", "attrition")
-    return employees.withColumns({"class_train_rows": split.class_quota, "split_name": split.part_name})
+    return employees.withColumns(
+        {"class_train_rows": split.class_quota, "split_name": split.part_name}
+    )
 
 
 def split_then_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ PREVIEW_PREPARED = f"""
 
 STAGE_SHAPES = f"""
     WITH {CLEANED_RECORDS},
-    vocabulary AS (SELECT {categories("department")} AS departments, {categories("city")} AS cities),
+    vocabulary AS (
+        SELECT {categories("department")} AS departments, {categories("city")} AS cities
+    ),
     stages (stage, names, row_count) AS (
         SELECT 'raw', {list(FIELDS)}, count(*) FROM raw
         UNION ALL SELECT 'deduplicated', {list(FIELDS)}, count(*) FROM kept

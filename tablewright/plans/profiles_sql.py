@@ -74,7 +74,8 @@ CLASS_BALANCE = f"""
 
 _PERCENTILES = """
     SELECT '@' AS column_name, unnest([1, 5, 25, 50, 75, 95, 99]) AS pct,
-        unnest(quantile_cont(@::DOUBLE, [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])) AS quantile_value
+        unnest(quantile_cont(@::DOUBLE, [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]))
+            AS quantile_value
 """
 NUMERIC_QUANTILES = union_each(f"{_PERCENTILES} FROM {RECORDS}", NUMBERS)
 
@@ -89,7 +90,8 @@ AGE_DENSITY = f"""
     ),
     grid AS (SELECT *, low + (high - low) * place / 199 AS x FROM spread),
     curve AS (
-        SELECT *, (SELECT avg(exp(-pow((x - age) / h, 2) / 2)) FROM ages) / (h * sqrt(2 * pi())) AS y
+        SELECT *, (SELECT avg(exp(-pow((x - age) / h, 2) / 2)) FROM ages)
+            / (h * sqrt(2 * pi())) AS y
         FROM grid
     )
     SELECT (place + 1)::INT AS point_no, x, y AS density, y * n * (high - low) / 15 AS scaled_count

@@ -147,7 +147,12 @@ def derive_salary_target(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", (pay + F.col("salary_offset")).alias("expected_salary")
     )
     return targets.derive_linear_target(
-        expected, "row_id", "derived_salary", F.col("expected_salary"), noise_deviation=4000, floor=SALARY_FLOOR
+        expected,
+        "row_id",
+        "derived_salary",
+        signal=F.col("expected_salary"),
+        noise_deviation=4000,
+        floor=SALARY_FLOOR,
     )
 
 
@@ -160,5 +165,10 @@ def derive_attrition_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     logits = records(spark, data_dir).select("row_id", round_even(logit, 9).alias("base_logit"))
     return targets.derive_logistic_label(
-        logits, "row_id", "derived_attrition", F.col("base_logit"), noise_deviation=0.65, classes=(STAYED, LEFT)
+        logits,
+        "row_id",
+        "derived_attrition",
+        logit=F.col("base_logit"),
+        noise_deviation=0.65,
+        classes=(STAYED, LEFT),
     )

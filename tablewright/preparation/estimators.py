@@ -69,7 +69,7 @@ class OneHotEncoder(ColumnEstimator):
         """The fitted step for categories that are already known."""
         return Indicators(
             {
-                name: {"prefix": prefix, "categories": categories[name], "drop_first": self.drop_first}
+                name: dict(prefix=prefix, categories=categories[name], drop_first=self.drop_first)
                 for name, prefix in self.prefixes.items()
             }
         )

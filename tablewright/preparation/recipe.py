@@ -50,22 +50,19 @@ class Preparation:
 
     def without(self, column: str) -> Self:
         """The same preparation for tables that lack a column, such as the outcome to predict."""
-        reduced = {
-            role: type(step)({name: value for name, value in step.learned.items() if name != column})
-            for role, step in self._steps().items()
-        }
-        return replace(self, **reduced)
+        return replace(self, **{role: step.without(column) for role, step in self._steps().items()})
 
     def to_document(self) -> dict[str, Any]:
         """The learned values as plain JSON data."""
-        summaries = {name: asdict(summary) for name, summary in self.summaries.items()}
-        return {role: step.learned for role, step in self._steps().items()} | {"summaries": summaries}
+        return {
+            "steps": {role: step.learned for role, step in self._steps().items()},
+            "summaries": {name: asdict(summary) for name, summary in self.summaries.items()},
+        }
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
-        steps = {
-            role.name: role.type(document[role.name]) for role in fields(cls) if role.name != "summaries"
-        }
+        step_types = {role.name: role.type for role in fields(cls)}
+        steps = {role: step_types[role](learned) for role, learned in document["steps"].items()}
         summaries = {name: Summary(**values) for name, values in document["summaries"].items()}
         return cls(**steps, summaries=summaries)
 
@@ -74,7 +71,8 @@ class Preparation:
         return local_table(
             spark,
             self._state_rows(),
-            "column_name string, statistic string, item_no int, number_value double, text_value string",
+            "column_name string, statistic string, item_no int,"
+            " number_value double, text_value string",
         )
 
     def _state_rows(self) -> Iterator[tuple]:
@@ -82,10 +80,12 @@ class Preparation:
             yield name, "median", 0, median, None
         for name, mode in self.modes.learned.items():
             yield name, "mode", 0, None, mode
-        for step, statistics in (self.fences, ("lower_bound", "upper_bound")), (self.ranges, ("min", "max")):
-            for name, bounds in step.learned.items():
-                for statistic, bound in zip(statistics, bounds, strict=True):
-                    yield name, statistic, 0, bound, None
+        for name, (low, high) in self.fences.learned.items():
+            yield name, "lower_bound", 0, low, None
+            yield name, "upper_bound", 0, high, None
+        for name, (low, high) in self.ranges.learned.items():
+            yield name, "min", 0, low, None
+            yield name, "max", 0, high, None
         for name, categories in (self.labels.learned | self.indicators.categories).items():
             for rank, category in enumerate(categories):
                 yield name, "category", rank, None, category

@@ -4,10 +4,9 @@ Each is a ``pyspark.ml`` model whose learned values enter the plan as literals.
 of them is one projection without a shuffle, on a batch or on a stream.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
@@ -15,7 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_quoted, named, quoted
+from tablewright.functions.columns import all_quoted, constant, named, quoted
 from tablewright.functions.numeric import clip, double, or_unknown_key_error
 from tablewright.functions.text import normalize_text
 
@@ -33,6 +32,9 @@ class ColumnStep(Model, DefaultParamsReadable, DefaultParamsWritable):
     def learned(self) -> dict[str, Any]:
         return self.getOrDefault(self.state)
 
+    def without(self, column: str) -> Self:
+        return type(self)({name: known for name, known in self.learned.items() if name != column})
+
     def expression(self, value: Column, learned: Any) -> Column:
         raise NotImplementedError
 
@@ -100,7 +102,7 @@ class LabelCodes(ColumnStep):
 
     def decode(self, column: str, code: Column) -> Column:
         """The value of ``column`` that has this code; null for an unknown code."""
-        return F.get(_text_array(self.learned[column]), code.try_cast("int"))
+        return F.get(constant(self.learned[column], "array<string>"), code.try_cast("int"))
 
 
 class Indicators(ColumnStep):
@@ -150,14 +152,9 @@ class Indicators(ColumnStep):
         return dataset.withColumns(arrays).drop(*self.learned)
 
 
-def _text_array(values: Sequence[str]) -> Column:
-    # Spark folds this into one constant; ``lit`` would call into the JVM once per value.
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def _place(values: Sequence[str], value: Column) -> Column:
     """The value's place in the list, from 1; 0 if it is not there, and null if it is null."""
-    return F.array_position(_text_array(values), value)
+    return F.array_position(constant(values, "array<string>"), value)
 
 
 def _shown(learned: Mapping[str, Any]) -> list[str]:

@@ -8,7 +8,7 @@ alike on a batch and on a stream. A table of lines has the columns ``line_id``,
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import all_quoted
 from tablewright.operators.joins import join_small
@@ -18,9 +18,16 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
+# For each supported type, values that are good at a glance: unquoted and too short to overflow.
+_PLAIN_VALUE = {
+    "string": r'[^",]++',
+    "long": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,300}+(?:\.[0-9]++)?",
+}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The table of lines of a CSV file, or of a folder of them. Large files are read in parallel."""
+    """The table of lines of a CSV file or a folder of them. Large files are read in parallel."""
     text = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         "_metadata.file_block_start",
@@ -34,32 +41,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed fields of ``schema`` and a ``fault`` that is null on good lines.
+    """Add the fields of ``schema`` (string, long or double) and a ``fault``, null on good lines.
 
     Fields that are not nullable are required. The fault is the first of ``bad_shape``,
-    ``missing_required`` and ``bad_number`` that applies, with the leftmost field that has it.
+    ``missing_required`` and ``bad_number`` that applies, with the leftmost field that has it. Most
+    lines are ``plain``: one pattern shows that they are good, and they skip all other checks.
     """
-    # Generating the fields keeps later filters from repeating the split for every field they test.
-    split = lines.withColumn("fields", F.explode(F.array(_split(F.col("line_text"), len(schema)))))
-    fields = F.col("fields")
-    cells = [(field, fields[place]) for place, field in enumerate(schema)]
-    faults = [
-        _fault(fields.isNull(), "bad_shape", None),
-        *(
-            _fault(text == "", "missing_required", field.name)
-            for field, text in cells
-            if not field.nullable
-        ),
-        *(
-            _fault((text != "") & ~_is_number(text, field), "bad_number", field.name)
-            for field, text in cells
-            if isinstance(field.dataType, NumericType)
-        ),
-    ]
+    line, plain, cells = F.col("line_text"), F.col("plain"), F.col("cells")
+    split = F.when(plain, F.split(line, ",")).otherwise(_unquoted_cells(line, len(schema)))
     values = [
-        F.when(text != "", text.try_cast(field.dataType)).alias(field.name) for field, text in cells
+        F.when(cells[place] != "", cells[place].try_cast(field.dataType)).alias(field.name)
+        for place, field in enumerate(schema)
     ]
-    return split.select(*lines.columns, *values, F.coalesce(*faults).alias("fault"))
+    fault = F.when(~plain, _first_fault(cells, schema)).alias("fault")
+    return (
+        lines.withColumn("plain", line.rlike(_plain_line(schema)))
+        # Generating the cells keeps later filters from splitting again for each one they test.
+        .withColumn("cells", F.explode(F.array(split)))
+        .select(*lines.columns, *values, "plain", fault)
+    )
 
 
 def good_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -83,28 +83,50 @@ def tally_by_file(parsed: DataFrame) -> DataFrame:
 
 
 def _is_good() -> Column:
-    return (F.col("line_no") != 1) & F.col("fault").isNull()
+    return F.expr("line_no != 1 AND fault IS NULL")
 
 
 def _is_rejected() -> Column:
-    return (F.col("line_no") != 1) & F.col("fault").isNotNull()
+    """Naming ``plain`` lets Spark discard those lines before it splits them."""
+    return F.expr("line_no != 1 AND NOT plain AND fault IS NOT NULL")
+
+
+def _plain_line(schema: StructType) -> str:
+    values = (
+        f"(?:{_PLAIN_VALUE[field.dataType.typeName()]}){'?' if field.nullable else ''}"
+        for field in schema
+    )
+    return rf"\A{','.join(values)}\z"
 
 
-def _split(line: Column, width: int) -> Column:
+def _unquoted_cells(line: Column, width: int) -> Column:
     """The line's fields without their quotes; null unless there are ``width`` well-quoted ones."""
     well_shaped = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{width - 1}}}\z")
     enclosed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(enclosed, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    return F.when(well_shaped, F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",")))
+    unquoted = F.transform(enclosed, lambda cell: F.regexp_replace(cell, r'\A"|"\z|"(")', "$1"))
+    return F.when(well_shaped, unquoted)
+
+
+def _first_fault(cells: Column, schema: StructType) -> Column:
+    required = F.lit([not field.nullable for field in schema])
+    types = F.lit([field.dataType.typeName() for field in schema])
+    missing = F.zip_with(cells, required, lambda text, is_required: is_required & (text == ""))
 
+    def fault(reason: str, column_name: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
 
-def _is_number(text: Column, field: StructField) -> Column:
-    value = text.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        return text.rlike(_INTEGER) & value.isNotNull()
-    return text.rlike(_DECIMAL) & F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+    def leftmost(reason: str, is_faulty: Column) -> Column:
+        place = F.array_position(is_faulty, True).cast("int")
+        return F.when(place > 0, fault(reason, F.element_at(F.lit(schema.names), place)))
+
+    return F.coalesce(
+        F.when(cells.isNull(), fault("bad_shape", F.lit(None).cast("string"))),
+        leftmost("missing_required", missing),
+        leftmost("bad_number", F.zip_with(cells, types, _is_bad_number)),
+    )
 
 
-def _fault(applies: Column, reason: str, column_name: str | None) -> Column:
-    at_fault = F.lit(column_name).cast("string").alias("column_name")
-    return F.when(applies, F.struct(F.lit(reason).alias("reason"), at_fault))
+def _is_bad_number(text: Column, type_name: Column) -> Column:
+    is_long = text.rlike(_INTEGER) & text.try_cast("long").isNotNull()
+    is_double = text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < float("inf"))
+    return (text != "") & ((type_name == "long") & ~is_long | (type_name == "double") & ~is_double)

@@ -45,9 +45,10 @@ class OutputFolder:
         df.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-    def write_tables(self, **tables: DataFrame) -> None:
-        """Write several Parquet tables side by side."""
-        in_parallel(self.spark, *(partial(self.write_table, *table) for table in tables.items()))
+    def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write several Parquet tables side by side and return scans of them."""
+        writes = (partial(self.write_table, name, df) for name, df in tables.items())
+        return dict(zip(tables, in_parallel(self.spark, *writes), strict=True))
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         write_csv(df, self.path(name), mode="overwrite")

@@ -83,6 +83,7 @@ def generate_table(
     spark: SparkSession, rows: int, columns: Mapping[str, ColumnKind], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A table of ``rows`` rows whose columns are drawn independently of each other."""
+    row = F.col("id")
     return spark.range(rows).select(
-        [kind.draw(F.col("id"), f"generate:{name}", seed).alias(name) for name, kind in columns.items()]
+        [kind.draw(row, f"generate:{name}", seed).alias(name) for name, kind in columns.items()]
     )

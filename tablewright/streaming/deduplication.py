@@ -25,5 +25,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     # The state store compares bytes; adding zero turns -0.0 into the 0.0 that it equals.
-    unsigned = stream.withColumns({name: named(name) + 0 for name in float_columns(stream) if name in keys})
+    float_keys = [name for name in float_columns(stream) if name in keys]
+    unsigned = stream.withColumns({name: named(name) + 0 for name in float_keys})
     return unsigned.mapInArrow(thin, unsigned.schema).dropDuplicates(keys)

@@ -50,7 +50,7 @@ def stream_deduplicate_feed(
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append each message to "cleaned" once, treated by values fitted on the export at the start."""
+    """Append each message to "cleaned" once, treated by values first fitted on the export."""
     folder = StreamFolder.for_job(spark, "stream_clean_feed", work_dir)
     fitted = folder.fit_once(
         "preparation", lambda: CLEANING.fit(distinct_records(spark, data_dir)).to_document()
@@ -64,18 +64,18 @@ def stream_upsert_employees(
 ) -> DataFrame:
     """Keep one current record per employee: the export's first, until a message replaces it.
 
-    The latest change wins, and on a tie the later message, so a late arrival never undoes a newer one.
+    The latest change wins, and on a tie the later message, so late arrivals never undo newer ones.
     """
     folder = StreamFolder.for_job(spark, "stream_upsert_employees", work_dir)
     changes = stream_table(spark, data_dir, "employee_feed").select(
         *EMPLOYEE_FIELDS, "message_id", "changed_at"
     )
     version = ["changed_at", "message_id"]
-    employees = UpsertTable(spark, folder.path("employees"), changes.schema, ["employee_id"], version)
+    table = UpsertTable(spark, folder.path("employees"), changes.schema, ["employee_id"], version)
     unversioned = {name: F.lit(None).cast(changes.schema[name].dataType) for name in version}
-    employees.seed(first_records(spark, data_dir).withColumns(unversioned))
-    folder.for_each_batch(changes, employees.upsert)
-    return employees.read()
+    table.seed(first_records(spark, data_dir).withColumns(unversioned))
+    folder.for_each_batch(changes, table.upsert)
+    return table.read()
 
 
 def stream_daily_quality(
@@ -91,7 +91,8 @@ def stream_daily_quality(
         "lowercase_cities": is_lower(F.col("city")),
     }
     day = F.col("changed_at").cast("date").alias("change_date")
-    flagged = _messages(spark, data_dir, day, *(found.alias(name) for name, found in defects.items()))
+    flags = (found.alias(name) for name, found in defects.items())
+    flagged = _messages(spark, data_dir, day, *flags)
     daily = flagged.groupBy("change_date").agg(
         F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in defects)
     )
@@ -103,7 +104,8 @@ def stream_running_statistics(
 ) -> DataFrame:
     """Count, mean, spread and range of each number over all the feed's messages so far."""
     folder = StreamFolder.for_job(spark, "stream_running_statistics", work_dir)
-    statistics = aggregate_columns(_messages(spark, data_dir, *NUMBERS), NUMBERS, moments, "feature")
+    messages = _messages(spark, data_dir, *NUMBERS)
+    statistics = aggregate_columns(messages, NUMBERS, moments, "feature")
     return folder.keep_up_to_date("statistics", statistics, ["feature"])
 
 
@@ -146,8 +148,8 @@ def stream_daily_classifier_metrics(
     folder = StreamFolder.for_job(spark, "stream_daily_classifier_metrics", work_dir)
     logged = stream_table(spark, data_dir, "attrition_scores")
     keys = ["model_name", "score_date"]
-    counts = confusion_counts(logged.withColumn("score_date", F.col("scored_at").cast("date")), keys)
-    return folder.keep_up_to_date("daily_metrics", with_rates(counts), keys)
+    dated = logged.withColumn("score_date", F.col("scored_at").cast("date"))
+    return folder.keep_up_to_date("daily_metrics", with_rates(confusion_counts(dated, keys)), keys)
 
 
 def _messages(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:

@@ -75,7 +75,9 @@ class StreamFolder:
         schema = stamped(aggregates, 0).schema
         table = UpsertTable(self.spark, self.path(name), schema, keys, version=["as_of_batch"])
         self.for_each_batch(
-            aggregates, lambda rows, batch_id: table.upsert(stamped(rows, batch_id), batch_id), "update"
+            aggregates,
+            lambda rows, batch_id: table.upsert(stamped(rows, batch_id), batch_id),
+            mode="update",
         )
         return table.read().drop("as_of_batch")
 

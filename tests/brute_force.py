@@ -45,6 +45,13 @@ def logistic_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-features @ weights[:-1] - weights[-1]))
 
 
+def current_scores(data_dir: str) -> dict[int, float]:
+    """Each current employee's chance of leaving, by the logistic model of the labelled ones."""
+    train, current = attrition_examples(data_dir), current_examples(data_dir)
+    weights = logistic_weights(train.features, train.labels)
+    return dict(zip(current.ids, logistic_scores(weights, current.features)))
+
+
 def least_squares(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     means = features.mean(axis=0)
     coefficients = np.linalg.lstsq(features - means, labels - labels.mean(), rcond=1e-11)[0]
@@ -60,7 +67,8 @@ def nearest(train: Examples, query: np.ndarray, k: int = 7) -> tuple[np.ndarray,
 
 def tree_predictions(features, labels, queries, depth, choose_axes=range, gains=None) -> np.ndarray:
     """Leaf means of the tree that always takes the best of all splits on the chosen axes."""
-    splits = [_best_split(features, labels, axis) for axis in choose_axes(features.shape[1]) if depth]
+    axes = choose_axes(features.shape[1]) if depth else []
+    splits = [_best_split(features, labels, axis) for axis in axes]
     gain, axis, cut = max(splits, default=(0, 0, 0))
     predictions = np.full(len(queries), labels.mean())
     if gain > 1e-12:
@@ -84,7 +92,8 @@ def forest(train: Examples, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for _ in range(200):
         rows = rng.integers(0, len(train.ids), len(train.ids))
         gains = np.zeros(train.features.shape[1])
-        scores.append(tree_predictions(train.features[rows], train.labels[rows], queries, 6, some_axes, gains))
+        features, labels = train.features[rows], train.labels[rows]
+        scores.append(tree_predictions(features, labels, queries, 6, some_axes, gains))
         importances.append(gains / gains.sum())
     return np.mean(scores, axis=0), np.mean(importances, axis=0)
 
@@ -99,7 +108,7 @@ def _best_split(features: np.ndarray, labels: np.ndarray, axis: int) -> tuple[fl
     return gains.max(), axis, cuts[gains.argmax()]
 
 
-def _examples(data_dir: str, prepared: str, numbers: str, label: str, scaled: list[int]) -> Examples:
+def _examples(data_dir: str, prepared: str, numbers: str, label: str, scaled: list) -> Examples:
     table = run_sql(
         data_dir,
         f"""
@@ -109,5 +118,6 @@ def _examples(data_dir: str, prepared: str, numbers: str, label: str, scaled: li
     )
     ids, features, labels = (np.array(column.to_pylist()) for column in table.columns)
     for axis in scaled:
-        features[:, axis] = (features[:, axis] - features[:, axis].min()) / np.ptp(features[:, axis])
+        column = features[:, axis]
+        features[:, axis] = (column - column.min()) / np.ptp(column)
     return Examples(ids, features, labels)

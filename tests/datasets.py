@@ -40,7 +40,7 @@ LARGEST_ID = 2**63 - 1
 
 EMPLOYEES = [
     (1, None, "Male", "QA", "o'hara-upon 3rd", 3.0, 41000.125, 3, "No"),
-    (2, 35.0, "Female", "qa", " St. Mary ", nan, 52000.0, 4, "Yes"),
+    (2, 35.0, "Female", "qa", "\N{EM SPACE}St. Mary\xa0", nan, 52000.0, 4, "Yes"),
     (3, 20.0, "Female", None, "", 0.0, 1000.0, 1, "Yes"),
     (4, 65.0, "Male", 'Studio "North"', " \t ", 40.0, 950000.5, 5, "No"),
     (5, 41.0, "Undisclosed", "Legal, Risk", "ВЕРЛИНСК", 12.0, None, 2, "No"),

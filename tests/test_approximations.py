@@ -61,7 +61,8 @@ def test_columns_without_values_have_no_estimates(spark, barren_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = {row["column_name"]: row["distinct_count"] for row in run_sql(data_dir, PROFILE_COLUMNS).to_pylist()}
+    profile = run_sql(data_dir, PROFILE_COLUMNS).to_pylist()
+    exact = {row["column_name"]: row["distinct_count"] for row in profile}
     exact["record"] = len(stage(data_dir, "kept"))
     found = profiles.approx_distinct_counts(spark, data_dir).collect()
     assert {row.column_name: row.estimate for row in found} == pytest.approx(exact, rel=0.05)

@@ -15,7 +15,7 @@ from tests.datasets import CSV_LINES
 from tests.support import assert_matches_sql, read_csv_folder
 
 SCHEMA = "first string, key long, number double, last string"
-TROUBLESOME = [*' \t\r\n,"\'\\#\0﻿\xa0 a霧😀', "\r\n", '""', "null", "NaN"]
+TROUBLESOME = [*' \t\r\n,"\'\\#\0\N{BYTE ORDER MARK}\xa0 a霧😀', "\r\n", '""', "null", "NaN"]
 
 
 def test_any_text_and_every_bit_survive_a_round_trip(spark, tmp_path):

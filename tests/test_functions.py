@@ -48,12 +48,14 @@ def test_very_long_text_is_tidied_whole(spark):
 def test_cells_are_formatted_from_the_exact_binary_value(spark):
     rng = random.Random(1)
     ties = [1000.005, 1000.125, 1000.375, 0.1234565, 100.0625, -100000.5, -1234565.0, -999999.5]
-    edges = [0.0, -0.0, 1000.0, 1000.001, 999.9999, 1999.999, 1e-4, 9.999996e-5, -1e100, 2e15 + 0.25]
+    edges = [0.0, -0.0, 1000.0, 1000.001, 999.9999, 1999.999, 1e-4, 9.999996e-5, -1e100]
     ordinary = [round(rng.uniform(-3000, 3000), rng.randrange(6)) for _ in range(3000)]
     any_bits = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3000)]
-    values = [v for v in ties + edges + ordinary + any_bits if v < 2**63 and not 0 < abs(v) < 1e-300]
+    extreme = [value for value in any_bits if value < 2**63 and abs(value) >= 1e-300]
+    values = [*ties, *edges, 2e15 + 0.25, *ordinary, *extreme]
     expected = [format(value, ",.2f" if value > 1000 else "g") for value in values]
-    found = evaluate(spark, lambda c: format_cell(c, DoubleType()), [*values, None, math.nan], "double")
+    values += [None, math.nan]
+    found = evaluate(spark, lambda value: format_cell(value, DoubleType()), values, "double")
     assert found == [*expected, "Missing", "Missing"]
 
 
@@ -64,14 +66,16 @@ def test_clipping_keeps_null_and_takes_one_bound(spark):
 
 
 def test_a_value_on_a_bound_is_not_outside(spark):
-    found = evaluate(spark, lambda c: numeric.is_outside(c, 1, 5), [None, 0.9, 1.0, 5.0, 5.1], "double")
+    values = [None, 0.9, 1.0, 5.0, 5.1]
+    found = evaluate(spark, lambda value: numeric.is_outside(value, 1, 5), values, "double")
     assert found == [False, True, False, False, True]
 
 
 def test_ratios_round_exactly_and_half_to_even(spark):
     pairs = [(part, whole) for whole in (7, 16, 2000) for part in range(whole + 1)]
     pairs.append((10**15 + 1, 2 * 10**18))
-    table = local_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "key long, a long, b long")
+    rows = [(key, *pair) for key, pair in enumerate(pairs)]
+    table = local_table(spark, rows, "key long, a long, b long")
     expected = [float(round(Fraction(100 * part, whole), 1)) for part, whole in pairs]
     assert in_key_order(table, numeric.percentage(F.col("a"), F.col("b"))) == expected
 

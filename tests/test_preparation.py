@@ -23,7 +23,8 @@ from tests.support import assert_rows, column_of, in_key_order, read_csv_folder,
 
 def fit_and_apply(spark, estimator, data_type, fitted_on, applied_to=None):
     step = estimator.fit(column_of(spark, fitted_on, data_type))
-    return in_key_order(step.transform(column_of(spark, applied_to or fitted_on, data_type)), "value")
+    table = column_of(spark, applied_to or fitted_on, data_type)
+    return in_key_order(step.transform(table), "value")
 
 
 def test_the_median_of_an_even_count_lies_between_two_values(spark):
@@ -48,12 +49,13 @@ def test_scaling_may_leave_the_unit_range_and_maps_a_constant_to_zero(spark):
 
 
 def test_label_codes_follow_sorted_order_and_decode_again(spark):
-    table = column_of(spark, ["b", "b", "Z", None, "a"], "string")
+    values = ["b", "b", "Z", None, "a"]
+    table = column_of(spark, values, "string")
     codes = LabelEncoder(["value"]).fit(table)
     encoded = codes.transform(table)
     assert codes.mapping("value") == {"Z": 0, "a": 1, "b": 2}
     assert in_key_order(encoded, "value") == [2, 2, 0, None, 1]
-    assert in_key_order(encoded, codes.decode("value", F.col("value"))) == ["b", "b", "Z", None, "a"]
+    assert in_key_order(encoded, codes.decode("value", F.col("value"))) == values
 
 
 def test_an_unseen_label_is_an_error(spark):

@@ -44,7 +44,7 @@ def test_quantiles_are_exact_for_any_shape_of_data(spark, monkeypatch, buckets_p
 
 def test_summaries_after_filling_equal_those_of_the_filled_column(spark):
     rng, rows = np.random.default_rng(1), 14
-    columns = {f"gaps{gaps}": [*rng.random(rows - gaps), *[math.nan] * gaps] for gaps in range(rows)}
+    columns = {f"gaps{n}": [*rng.random(rows - n), *[math.nan] * n] for n in range(rows)}
     for name, found in summarize(table_of(spark, columns), list(columns), filled=columns).items():
         filled = np.nan_to_num(columns[name], nan=np.nanmedian(columns[name]))
         numbers = [found.minimum, found.q1, found.median, found.q3, found.maximum]

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from tablewright.evaluation.roc import roc_auc, roc_curve
-from tablewright.plans import monitoring, monitoring_sql
+from tablewright.plans import monitoring
+from tablewright.plans.monitoring_sql import ROC_AUC, ROC_CURVES
 from tablewright.session import session_settings
 from tablewright.storage import local_table
 from tests.support import area_by_pairs, assert_matches_sql, assert_rows
@@ -13,8 +14,8 @@ SCHEMA = "model_name string, actual int, score double"
 @pytest.mark.parametrize("ranges", [2, 7, 40])
 def test_results_do_not_depend_on_where_ranges_end(spark, data_dir, like_a_cluster, ranges):
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):
-        assert_matches_sql(monitoring.roc_curves(spark, data_dir), data_dir, monitoring_sql.ROC_CURVES)
-        assert_matches_sql(monitoring.roc_auc(spark, data_dir), data_dir, monitoring_sql.ROC_AUC)
+        assert_matches_sql(monitoring.roc_curves(spark, data_dir), data_dir, ROC_CURVES)
+        assert_matches_sql(monitoring.roc_auc(spark, data_dir), data_dir, ROC_AUC)
 
 
 def test_points_on_a_straight_line_are_dropped_only_when_thinning(spark):

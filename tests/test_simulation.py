@@ -67,7 +67,8 @@ def test_experience_follows_from_age_and_the_shown_factor(spark, data_dir, raw):
 
 def test_salary_follows_from_its_weights_and_the_shown_noise(spark, data_dir, raw):
     found = by_row(simulation.derive_salary_target(spark, data_dir))
-    expected = raw[["years_experience", "performance_score", "salary_offset"]] @ [950, 2200, 1] + 32000
+    causes = raw[["years_experience", "performance_score", "salary_offset"]]
+    expected = causes @ [950, 2200, 1] + 32000
     assert found.expected_salary.equals(expected)
     assert found.derived_salary.equals((expected + found.noise).round(2).clip(lower=20000))
     assert found.noise.std() == pytest.approx(4000, rel=3 / len(raw) ** 0.5)

@@ -62,13 +62,11 @@ def test_batching_order_and_crashes_change_nothing(spark, awkward_dir, tmp_path,
 
 
 def test_each_arriving_employee_is_scored_once_by_the_saved_model(spark, awkward_dir, tmp_path):
-    _, features, labels = brute_force.attrition_examples(awkward_dir)
-    current = brute_force.current_examples(awkward_dir)
-    weights = brute_force.logistic_weights(features, labels)
+    expected = brute_force.current_scores(awkward_dir)
     result = run_with_a_crash(spark, jobs.stream_score_attrition, "current_employees", tmp_path)
     found = by_employee(result)
-    assert list(found.employee_id) == list(current.ids)
-    assert np.allclose(found.score, brute_force.logistic_scores(weights, current.features), atol=1e-6)
+    assert list(found.employee_id) == list(expected)
+    assert np.allclose(found.score, list(expected.values()), atol=1e-6)
     assert_rows(stored(spark, tmp_path, "quarantine").select("employee_id"), [(103,)])
 
 
