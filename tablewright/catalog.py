@@ -14,8 +14,8 @@ from tablewright.plans import (
     preparing,
     profiles,
     reports,
-    simulation,
     training,
+    trial_data,
 )
 from tablewright.streaming import jobs as streams
 
@@ -25,7 +25,7 @@ _MODULES = (
     inspection,
     cleaning,
     preparing,
-    simulation,
+    trial_data,
     training,
     experiments,
     reports,

@@ -44,3 +44,10 @@ class FeatureLayout:
             columns.append(label.cast("double").alias("label"))
         zeroed = {name: F.coalesce(named(name), F.lit(0)) for name in self.numbers}
         return prepared.withColumns(zeroed).select(columns)
+
+
+def count_examples(examples: DataFrame) -> int:
+    """The number of examples to learn from; having none is an error."""
+    if not (count := examples.count()):
+        raise ValueError("there are no examples to learn from")
+    return count

@@ -7,7 +7,7 @@ from tablewright.functions.columns import named
 from tablewright.storage import fetch_if_small
 
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 200
+MAX_HOT_KEYS = 1000
 MAX_SALTS = 2048
 
 
@@ -31,7 +31,9 @@ def join_large(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     hot = F.map_from_arrays(
         F.lit(list(salts_by_hash)).cast("array<long>"), F.lit(list(salts_by_hash.values()))
     )
-    salts = F.coalesce(F.try_element_at(hot, F.xxhash64(named(key))), F.lit(1))
+    key_hash = F.xxhash64(named(key))
+    # Spark searches a map entry by entry but a set by hashing, so ask the set first.
+    salts = F.when(key_hash.isin(*salts_by_hash), hot[key_hash]).otherwise(1)
     spread = facts.withColumn("_salt", F.pmod(F.hash(named(spread_by)), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")

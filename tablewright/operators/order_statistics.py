@@ -23,6 +23,7 @@ from tablewright.storage import local_table
 
 BUCKETS_PER_DOUBLING = 256
 BUCKETS_PER_SPLIT = 32_768
+SPLITS_PER_PASS = 64
 
 Number = int | float
 
@@ -107,20 +108,20 @@ class RankedValues:
             for rank in wanted
         }
         while unsettled := {
-            (series, rank): bucket
+            (series, bucket)
             for (series, rank), bucket in holders.items()
             if bucket.value_at(rank) is None
         }:
-            parts = self._split({(series, bucket) for (series, _), bucket in unsettled.items()})
-            for (series, rank), bucket in unsettled.items():
-                holders[series, rank] = parts[series, bucket].bucket_of(rank, bucket.first_rank)
+            parts = self._split(list(unsettled)[:SPLITS_PER_PASS])
+            for (series, rank), bucket in holders.items():
+                if (series, bucket) in parts:
+                    holders[series, rank] = parts[series, bucket].bucket_of(rank, bucket.first_rank)
         return {(series, rank): bucket.value_at(rank) for (series, rank), bucket in holders.items()}
 
     def _split(
-        self, buckets: Collection[tuple[Hashable, _Bucket]]
+        self, parents: Sequence[tuple[Hashable, _Bucket]]
     ) -> dict[tuple[Hashable, _Bucket], _Histogram]:
         """Divide buckets into finer ones, all in one pass."""
-        parents = list(buckets)
         pairs = self._pairs_of({series for series, _ in parents})
         value_type = pairs.schema["value"].dataType
         ranges = local_table(
@@ -136,7 +137,7 @@ class RankedValues:
             .add("high", value_type)
             .add("has_few_values", "boolean"),
         )
-        # There is at most one range per wanted rank, however large the table is.
+        # There are at most SPLITS_PER_PASS ranges, however large the table is.
         inside = pairs.join(
             F.broadcast(ranges), F.expr("series <=> parent_series AND value BETWEEN low AND high")
         )

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.draws import DEFAULT_SEED, ticket
+from tablewright.functions.numeric import wide_integer
+from tablewright.operators.joins import join_small
 from tablewright.operators.order_statistics import RankedValues
+from tablewright.operators.ordering import with_rank
 
 DEFAULT_TEST_SHARE = 0.2
+FEW_CLASSES = 64
 
 Size = int | float | Fraction
 """A number of rows if it is an ``int``, else a share of the table, rounded down."""
@@ -88,21 +92,21 @@ def stratified_split(
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> StratifiedSplit:
-    """As :func:`random_split`, keeping the share of each class of ``label`` in both parts."""
-    row_class, row_ticket = named(label), ticket(named(key), "stratified split", seed)
-    ranked = RankedValues.of_groups(df, row_class, row_ticket)
-    rows = sum(ranked.counts.values())
-    train_rows = _row_count(1 - Fraction(str(test_share)), rows)
-    quotas = apportion(train_rows, ranked.counts)
-    last = ranked.values_at({value: [quota - 1] for value, quota in quotas.items() if quota})
+    """As :func:`random_split`, keeping the share of each class of ``label`` in both parts.
 
-    def by_class(outcomes: Mapping[Hashable, Column | int], otherwise: bool | int) -> Column:
-        cases = (F.when(row_class.eqNullSafe(value), result) for value, result in outcomes.items())
-        return F.coalesce(*cases, F.lit(otherwise))
-
-    in_train = by_class({value: row_ticket <= cutoff for (value, _), cutoff in last.items()}, False)
-    class_quota = by_class(quotas, 0).cast("long")
-    return StratifiedSplit(df, in_train, train_rows, rows - train_rows, class_quota)
+    A label with very many classes takes a sort, and adds ``_quota`` and ``_place`` to the table.
+    """
+    row_class, row_ticket = named(label), ticket(named(key), "stratified split", seed)
+    train_share = 1 - Fraction(str(test_share))
+    sizes = dict(df.groupBy(row_class).count().limit(FEW_CLASSES + 1).collect())
+    rows = sum(sizes.values()) if len(sizes) <= FEW_CLASSES else df.count()
+    train_rows = _row_count(train_share, rows)
+    if len(sizes) <= FEW_CLASSES:
+        in_train, quota = _cut_off(df, row_class, row_ticket, apportion(train_rows, sizes))
+    else:
+        df = _with_places(df, row_class, row_ticket, train_rows, rows)
+        in_train, quota = F.col("_place") <= F.col("_quota"), F.col("_quota")
+    return StratifiedSplit(df, in_train, train_rows, rows - train_rows, quota)
 
 
 def apportion(places: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
@@ -116,6 +120,40 @@ def apportion(places: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]
     return quotas
 
 
+def _cut_off(
+    df: DataFrame, row_class: Column, row_ticket: Column, quotas: Mapping[Hashable, int]
+) -> tuple[Column, Column]:
+    """Whether a row is within the quota of its class, and that quota."""
+    ranked = RankedValues.of_groups(df, row_class, row_ticket)
+    last = ranked.values_at({value: [quota - 1] for value, quota in quotas.items() if quota})
+
+    def by_class(outcomes: Mapping[Hashable, Column | int], otherwise: bool | int) -> Column:
+        cases = (F.when(row_class.eqNullSafe(value), result) for value, result in outcomes.items())
+        return F.coalesce(*cases, F.lit(otherwise))
+
+    wins = by_class({value: row_ticket <= cutoff for (value, _), cutoff in last.items()}, False)
+    return wins, by_class(quotas, 0).cast("long")
+
+
+def _with_places(
+    df: DataFrame, row_class: Column, row_ticket: Column, places: int, rows: int
+) -> DataFrame:
+    """Add each row's ``_place`` in its class, and the ``_quota`` that :func:`apportion` gives."""
+    drawn = df.withColumns({"_class": F.struct(row_class.alias("value")), "_ticket": row_ticket})
+    claim = wide_integer(F.col("count")) * places
+    claims = (
+        drawn.groupBy("_class")
+        .count()
+        .withColumns({"floor": F.call_function("div", claim, F.lit(rows)), "rest": claim % rows})
+    )
+    by_claim = with_rank(claims, [F.desc("rest"), F.asc_nulls_last("_class.value")], "turn")
+    left_over = places - by_claim.agg(F.sum("floor")).first()[0]
+    quota = F.col("floor") + (F.col("turn") <= left_over).cast("long")
+    quotas = by_claim.select("_class", quota.alias("_quota"))
+    placed = with_rank(drawn, ["_ticket"], "_place", group="_class")
+    return join_small(placed, quotas, "_class", spread_by="_ticket").drop("_class", "_ticket")
+
+
 def _draw(
     df: DataFrame, key: str, sizes: Mapping[str, Size], seed: int
 ) -> tuple[dict[str, Column], int]:

@@ -6,6 +6,7 @@ of them is one projection without a shuffle, on a batch or on a stream.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from typing import Any, Self
 
 from pyspark.ml import Model
@@ -137,13 +138,10 @@ class Indicators(ColumnStep):
     def spread(self, encoded: DataFrame) -> DataFrame:
         """Give each indicator of an encoded table a column of its own."""
         names = self.names
-        unpacked = (
-            f"{quoted(array)}[{place}] AS {quoted(name)}"
-            for array, indicators in names.items()
-            for place, name in enumerate(indicators)
-        )
-        others = all_quoted(name for name in encoded.columns if name not in names)
-        return encoded.selectExpr(*others, *unpacked)
+        others = [name for name in encoded.columns if name not in names]
+        cells = (f"{quoted(array)}[{n}]" for array in names for n in range(len(names[array])))
+        unpacked = encoded.selectExpr(*all_quoted(others), *cells)
+        return unpacked.toDF(*others, *chain.from_iterable(names.values()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.learned:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import in_parallel
 from tablewright.sources.csv_files import write_csv
-from tablewright.storage import finished_folders, local_table, shared_path
+from tablewright.storage import finished_folders, local_table, replacing, shared_path
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class OutputFolder:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> Self:
         """``output_dir`` if given, else a shared folder that is fixed for this job and input."""
-        source = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+        source = hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
         return cls(spark, output_dir or shared_path(spark, "outputs", job, source))
 
     def path(self, name: str) -> str:
@@ -42,7 +42,7 @@ class OutputFolder:
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of it."""
-        df.write.parquet(self.path(name), mode="overwrite")
+        replacing(df).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -57,7 +57,7 @@ class OutputFolder:
         """Write one nested JSON document, as the only data file of its subfolder."""
         text = json.dumps(document, indent=2, ensure_ascii=False)
         single_row = local_table(self.spark, [(text,)], "value string").coalesce(1)
-        single_row.write.mode("overwrite").text(self.path(name))
+        replacing(single_row).text(self.path(name))
 
     def read_json(self, name: str) -> dict[str, Any]:
         return json.loads(self.spark.read.text(self.path(name), wholetext=True).first().value)

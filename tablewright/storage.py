@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,8 +68,14 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
+def replacing(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier output, and marks the new one once it is complete."""
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return marked.mode("overwrite")
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the folders that match a glob pattern and that Spark has finished writing."""
+    """The names of the folders that match a glob pattern and are marked as complete."""
     filesystem, markers = _hadoop_path(spark, posixpath.join(pattern, "_SUCCESS"))
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(markers) or []]
 

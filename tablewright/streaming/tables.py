@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.duplicates import first_per_key
-from tablewright.storage import finished_folders, local_table
+from tablewright.operators.rows import select_columns
+from tablewright.storage import finished_folders, local_table, replacing
 
 _SEED_BATCH = -1
 
@@ -23,7 +24,7 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(self.schema.names).write.parquet(self._folder(batch_id), mode="overwrite")
+        replacing(select_columns(rows, self.schema.names)).parquet(self._folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         folders = finished_folders(self.spark, self._folder("*"))

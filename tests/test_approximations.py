@@ -68,6 +68,11 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     assert {row.column_name: row.estimate for row in found} == pytest.approx(exact, rel=0.05)
 
 
+def test_an_empty_table_has_no_distinct_values(spark, empty_dir):
+    found = profiles.approx_distinct_counts(spark, empty_dir).collect()
+    assert [row[1:] for row in found] == [(0, 0)] * 10
+
+
 def test_repeating_rows_changes_no_distinct_count(spark):
     once = spark.range(50_000, numPartitions=1)
     thrice = once.union(once).union(once).orderBy(F.desc("id"))

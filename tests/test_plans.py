@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablewright.plans import inspection, monitoring, preparing, profiles, simulation
+from tablewright.plans import inspection, monitoring, preparing, profiles, trial_data
 from tablewright.storage import materialize, shared_path
 
 
@@ -19,7 +19,7 @@ def plan_of(df, capsys, mode="formatted"):
     [
         preparing.prepare_scaled,
         preparing.stratified_split,
-        simulation.inject_nulls,
+        trial_data.inject_nulls,
         inspection.format_report_cells,
         monitoring.predicted_vs_actual,
     ],
@@ -32,7 +32,7 @@ def test_fitted_values_are_applied_without_a_shuffle_or_python(spark, awkward_di
     ("job", "columns"),
     [
         (profiles.age_histogram, "age:double"),
-        (simulation.inject_lowercase, "row_id:bigint,employee_id:bigint,city:string"),
+        (trial_data.inject_lowercase, "row_id:bigint,employee_id:bigint,city:string"),
         (monitoring.roc_auc, "model_name:string,actual:int,score:double"),
     ],
 )

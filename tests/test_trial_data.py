@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tablewright.plans import simulation
+from tablewright.plans import trial_data
 from tablewright.plans.cleaning_sql import CLEAN_EMPLOYEES
 from tablewright.plans.employees_sql import RECORDS
 from tablewright.sources import synthetic
@@ -20,15 +20,15 @@ def by_row(df):
 
 
 def test_the_sample_is_marked_and_written_in_full(spark, data_dir, raw, tmp_path):
-    found = by_row(simulation.sample_exact(spark, data_dir, str(tmp_path)))
+    found = by_row(trial_data.sample_exact(spark, data_dir, str(tmp_path)))
     written = by_row(spark.read.parquet(str(tmp_path / "sample")))
     assert found.picked.sum() == 5 * len(raw) // 100
     assert written.equals(raw[found.picked].drop(columns="salary_offset").reset_index(drop=True))
 
 
 def test_nulls_replace_exactly_the_picked_values(spark, data_dir, raw):
-    found = by_row(simulation.inject_nulls(spark, data_dir))
-    for column, marker in simulation.NULL_MARKERS.items():
+    found = by_row(trial_data.inject_nulls(spark, data_dir))
+    for column, marker in trial_data.NULL_MARKERS.items():
         picked = found[marker]
         assert picked.sum() == 6 * len(raw) // 100
         assert found[column][picked].isna().all()
@@ -38,19 +38,19 @@ def test_nulls_replace_exactly_the_picked_values(spark, data_dir, raw):
 
 
 def test_only_picked_cities_are_lower_cased(spark, data_dir, raw):
-    found = by_row(simulation.inject_lowercase(spark, data_dir))
+    found = by_row(trial_data.inject_lowercase(spark, data_dir))
     assert found.picked.sum() == 55 * len(raw) // 1000
     assert found.city.equals(raw.city.mask(found.picked, raw.city.str.lower()))
 
 
 def test_only_picked_salaries_are_inflated(spark, data_dir, raw):
-    found = by_row(simulation.inject_outliers(spark, data_dir))
+    found = by_row(trial_data.inject_outliers(spark, data_dir))
     assert found.picked.sum() == 3 * len(raw) // 266
     assert found.monthly_salary.equals(raw.monthly_salary * np.where(found.picked, 4.5, 1))
 
 
 def test_copies_repeat_different_rows_under_the_next_keys(spark, data_dir, raw):
-    found, fields = by_row(simulation.inject_duplicates(spark, data_dir)), list(EMPLOYEE_FIELDS)
+    found, fields = by_row(trial_data.inject_duplicates(spark, data_dir)), list(EMPLOYEE_FIELDS)
     copies, originals = found[found.is_copy], found[~found.is_copy]
     assert list(originals.row_id) == list(originals.source_row_id) == list(raw.row_id)
     assert list(copies.row_id - raw.row_id.max()) == list(range(1, len(raw) // 60 + 1))
@@ -60,13 +60,13 @@ def test_copies_repeat_different_rows_under_the_next_keys(spark, data_dir, raw):
 
 
 def test_experience_follows_from_age_and_the_shown_factor(spark, data_dir, raw):
-    found = by_row(simulation.derive_experience(spark, data_dir))
+    found = by_row(trial_data.derive_experience(spark, data_dir))
     assert found.factor.between(0.25, 0.85, inclusive="left").all()
     assert found.derived_experience.equals((found.factor * (raw.age - 21)).clip(0, 35).round())
 
 
 def test_salary_follows_from_its_weights_and_the_shown_noise(spark, data_dir, raw):
-    found = by_row(simulation.derive_salary_target(spark, data_dir))
+    found = by_row(trial_data.derive_salary_target(spark, data_dir))
     causes = raw[["years_experience", "performance_score", "salary_offset"]]
     expected = causes @ [950, 2200, 1] + 32000
     assert found.expected_salary.equals(expected)
@@ -75,7 +75,7 @@ def test_salary_follows_from_its_weights_and_the_shown_noise(spark, data_dir, ra
 
 
 def test_attrition_follows_from_its_logit_and_the_shown_draws(spark, data_dir, raw):
-    found = by_row(simulation.derive_attrition_label(spark, data_dir))
+    found = by_row(trial_data.derive_attrition_label(spark, data_dir))
     logit = (raw[["performance_score", "years_experience"]] - [3, 8]) @ [-0.65, -0.09] - 1.3
     assert np.allclose(found.base_logit, logit, equal_nan=True)
     odds = found.probability / (1 - found.probability)
@@ -106,10 +106,10 @@ def test_generated_columns_have_their_distributions(spark):
 
 
 def test_all_defects_together_equal_their_parts(spark, sample_dir, tmp_path):
-    dirty = by_row(simulation.inject_all_defects(spark, sample_dir, str(tmp_path)))
-    blanked = by_row(simulation.inject_nulls(spark, sample_dir)).set_index("row_id")
-    cities = by_row(simulation.inject_lowercase(spark, sample_dir)).set_index("row_id").city
-    sources = by_row(simulation.inject_duplicates(spark, sample_dir)).source_row_id
+    dirty = by_row(trial_data.inject_all_defects(spark, sample_dir, str(tmp_path)))
+    blanked = by_row(trial_data.inject_nulls(spark, sample_dir)).set_index("row_id")
+    cities = by_row(trial_data.inject_lowercase(spark, sample_dir)).set_index("row_id").city
+    sources = by_row(trial_data.inject_duplicates(spark, sample_dir)).source_row_id
     expected = blanked.assign(city=cities).loc[sources].reset_index()
     assert dirty[["age", "department", "city"]].equals(expected[["age", "department", "city"]])
     factors = (dirty.monthly_salary / expected.monthly_salary).round(9).value_counts()
@@ -120,7 +120,7 @@ def test_all_defects_together_equal_their_parts(spark, sample_dir, tmp_path):
 
 def test_invented_employees_resemble_the_cleaned_export(spark, sample_dir):
     real = run_sql(sample_dir, CLEAN_EMPLOYEES).to_pandas()
-    invented = simulation.synthesize_employees(spark, sample_dir).toArrow().to_pandas()
+    invented = trial_data.synthesize_employees(spark, sample_dir).toArrow().to_pandas()
     assert invented.dtypes.equals(real.dtypes.drop("row_id"))
     assert invented.employee_id.nunique() == len(real)
     assert set(invented.age) == set(real.age)
@@ -131,4 +131,11 @@ def test_invented_employees_resemble_the_cleaned_export(spark, sample_dir):
 
 def test_fields_without_values_stay_empty_in_invented_employees(spark, barren_dir):
     expected = [(number, None, "Male", None, "Ashton", None, None, 3, "No") for number in (1, 2)]
-    assert_rows(simulation.synthesize_employees(spark, barren_dir), expected)
+    assert_rows(trial_data.synthesize_employees(spark, barren_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [trial_data.sample_exact, trial_data.inject_all_defects, trial_data.synthesize_employees]
+)
+def test_an_empty_export_stays_empty(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()
