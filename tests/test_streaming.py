@@ -66,7 +66,7 @@ def test_each_arriving_employee_is_scored_once_by_the_saved_model(spark, awkward
     result = run_with_a_crash(spark, jobs.stream_score_attrition, "current_employees", tmp_path)
     found = by_employee(result)
     assert list(found.employee_id) == list(expected)
-    assert np.allclose(found.score, list(expected.values()), atol=1e-6)
+    assert np.allclose(found.score, list(expected.values()), rtol=1e-8, atol=0)
     assert_rows(stored(spark, tmp_path, "quarantine").select("employee_id"), [(103,)])
 
 
