@@ -4,6 +4,7 @@
 gives other rows. A hash of the key does not. Draws for different purposes are independent.
 """
 
+import hashlib
 import math
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ DEFAULT_SEED = 42
 
 def ticket(key: Column, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform 64-bit integer. The hash permutes integers, so integer keys never share one."""
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), key)
+    digest = hashlib.sha256(f"{seed}:{purpose}".encode()).digest()
+    return F.xxhash64(F.lit(int.from_bytes(digest[:8], signed=True)), key)
 
 
 def uniform(key: Column, purpose: str, seed: int = DEFAULT_SEED) -> Column:

@@ -8,22 +8,21 @@ table is one bucket like any other. Small whole numbers settle in the first pass
 in the second, however many rows there are.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
-from typing import NamedTuple, Self
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablewright.operators.rows import nans_to_nulls, stack_columns
-from tablewright.storage import local_table
+from tablewright.functions.columns import named
+from tablewright.operators.rows import nans_to_nulls
 
 BUCKETS_PER_DOUBLING = 256
 BUCKETS_PER_SPLIT = 32_768
-SPLITS_PER_PASS = 64
+SPLITS_PER_PASS = 32
 
 Number = int | float
 
@@ -42,9 +41,20 @@ class _Bucket(NamedTuple):
             return self.low
         return self.high if rank == self.first_rank + self.size - 1 else None
 
+    def holds(self, value: str) -> str:
+        """SQL for whether a value falls into this bucket."""
+        return f"{value} BETWEEN {_literal(self.low)} AND {_literal(self.high)}"
+
+    def part_of(self, value: str) -> str:
+        """SQL for the finer bucket of a value in this one. The two ends never share one."""
+        span = self.high - self.low
+        offset = f"({value} - {_literal(self.low)})"
+        return f"floor({offset} / {_literal(span)} * {self._parts})"
+
     @property
-    def has_few_values(self) -> bool:
-        return self.size <= BUCKETS_PER_SPLIT or float(self.low) == float(self.high)
+    def _parts(self) -> int:
+        """There cannot be more parts than rows, so a small bucket may be cut ever so finely."""
+        return BUCKETS_PER_SPLIT if self.size > BUCKETS_PER_SPLIT else 2**52
 
 
 class _Histogram(NamedTuple):
@@ -63,109 +73,90 @@ class _Histogram(NamedTuple):
         return _Bucket(ends[place].item() - size, size, low, high)
 
 
-class RankedValues:
-    """Several series of numbers, counted once and then searched by rank in shared passes.
+class RankedColumns:
+    """Numeric columns, counted once and then searched by rank in shared passes.
 
-    ``counts`` and ``missing`` give the number of values and of nulls in each series.
+    They are read as ``data_type``, "double" or "long". ``counts`` and ``missing`` give the number
+    of values and of nulls in each.
     """
 
-    def __init__(self, pairs: DataFrame, pairs_of: Callable[[Collection[Hashable]], DataFrame]):
-        """``pairs`` has ``series`` and ``value``; ``pairs_of`` rereads at least some series."""
-        self._pairs_of = pairs_of
+    def __init__(self, df: DataFrame, columns: Sequence[str], data_type: str = "double"):
+        self._places = {name: place for place, name in enumerate(columns)}
+        values = [named(name).cast(data_type).alias(f"c{n}") for name, n in self._places.items()]
+        self._table = nans_to_nulls(df.select(values))
         # Buckets of equal relative width need no earlier pass to find the range of the values.
-        magnitude = f"floor(log2(abs(double(value))) * {BUCKETS_PER_DOUBLING})"
-        tallies = _tally(pairs, "series", "signum(value)", magnitude)
-        nulls = tallies.filter(tallies["least"].is_null()).to_pylist()
+        magnitude = f"floor(ln(abs(double(value))) * {BUCKETS_PER_DOUBLING / math.log(2)}D)"
+        cells = _stacked(self._table, self._places.values())
+        tallies = _tally(cells, owner="place", bucket=f"2 * {magnitude} + int(value < 0)")
         self._histograms = _histograms(tallies)
-        self.missing = Counter({tally["owner"]: tally["size"] for tally in nulls})
-        self.counts = Counter(
-            {series: histogram.sizes.sum().item() for series, histogram in self._histograms.items()}
-        )
-
-    @classmethod
-    def of_columns(cls, df: DataFrame, columns: Sequence[str], data_type: str = "double") -> Self:
-        """One series per column. Later passes read only the columns that are still unsettled."""
-
-        def pairs_of(names: Collection[str]) -> DataFrame:
-            cells = stack_columns(df, sorted(names), data_type)
-            return nans_to_nulls(cells.toDF("series", "value"))
-
-        return cls(pairs_of(columns), pairs_of)
-
-    @classmethod
-    def of_groups(cls, df: DataFrame, group: Column, value: Column) -> Self:
-        """One series per group, for a handful of groups such as the classes of a label."""
-        pairs = nans_to_nulls(df.select(group.alias("series"), value.alias("value")))
-        return cls(pairs, lambda _: pairs)
-
-    def values_at(
-        self, ranks: Mapping[Hashable, Iterable[int]]
-    ) -> dict[tuple[Hashable, int], Number]:
-        """The value at each wanted 0-based rank of each series, keyed by ``(series, rank)``."""
+        self.counts, self.missing = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+        totals = tallies.group_by("owner").aggregate([("rows", "sum"), ("size", "sum")])
+        for total in totals.to_pylist():
+            self.counts[columns[total["owner"]]] = total["size_sum"]
+            self.missing[columns[total["owner"]]] = total["rows_sum"] - total["size_sum"]
+
+    def values_at(self, ranks: Mapping[str, Iterable[int]]) -> dict[tuple[str, int], Number]:
+        """The value at each wanted 0-based rank of each column, keyed by ``(column, rank)``."""
         holders = {
-            (series, rank): self._histograms[series].bucket_of(rank)
-            for series, wanted in ranks.items()
+            (name, rank): self._histograms[self._places[name]].bucket_of(rank)
+            for name, wanted in ranks.items()
             for rank in wanted
         }
         while unsettled := {
-            (series, bucket)
-            for (series, rank), bucket in holders.items()
+            (name, bucket)
+            for (name, rank), bucket in holders.items()
             if bucket.value_at(rank) is None
         }:
-            parts = self._split(list(unsettled)[:SPLITS_PER_PASS])
-            for (series, rank), bucket in holders.items():
-                if (series, bucket) in parts:
-                    holders[series, rank] = parts[series, bucket].bucket_of(rank, bucket.first_rank)
-        return {(series, rank): bucket.value_at(rank) for (series, rank), bucket in holders.items()}
-
-    def _split(
-        self, parents: Sequence[tuple[Hashable, _Bucket]]
-    ) -> dict[tuple[Hashable, _Bucket], _Histogram]:
-        """Divide buckets into finer ones, all in one pass."""
-        pairs = self._pairs_of({series for series, _ in parents})
-        value_type = pairs.schema["value"].dataType
-        ranges = local_table(
-            pairs.sparkSession,
-            [
-                (place, series, bucket.low, bucket.high, bucket.has_few_values)
-                for place, (series, bucket) in enumerate(parents)
-            ],
-            StructType()
-            .add("parent", "integer")
-            .add("parent_series", pairs.schema["series"].dataType)
-            .add("low", value_type)
-            .add("high", value_type)
-            .add("has_few_values", "boolean"),
-        )
-        # There are at most SPLITS_PER_PASS ranges, however large the table is.
-        inside = pairs.join(
-            F.broadcast(ranges), F.expr("series <=> parent_series AND value BETWEEN low AND high")
-        )
-        share_of_range = "(double(value) - double(low)) / (double(high) - double(low))"
-        tallies = _tally(
-            inside,
-            "parent",
-            "IF(has_few_values, value, NULL)",
-            f"IF(has_few_values, NULL, floor({share_of_range} * {BUCKETS_PER_SPLIT}))",
+            parts = self._split(sorted(unsettled)[:SPLITS_PER_PASS])
+            for (name, rank), bucket in holders.items():
+                if (name, bucket) in parts:
+                    holders[name, rank] = parts[name, bucket].bucket_of(rank, bucket.first_rank)
+        return {(name, rank): bucket.value_at(rank) for (name, rank), bucket in holders.items()}
+
+    def _split(self, parents: list[tuple[str, _Bucket]]) -> dict[tuple[str, _Bucket], _Histogram]:
+        """Divide buckets into finer ones, in one pass that reads only their columns."""
+        wanted, owners, parts = [], [], []
+        for owner, (name, bucket) in enumerate(parents):
+            place = self._places[name]
+            wanted.append(bucket.holds(f"c{place}"))
+            owners.append(f"WHEN place = {place} AND {bucket.holds('value')} THEN {owner}")
+            parts.append(f"WHEN {owner} THEN {bucket.part_of('value')}")
+        places = sorted({self._places[name] for name, _ in parents})
+        cells = (
+            _stacked(self._table.where(" OR ".join(wanted)), places)
+            .withColumn("parent", F.expr(f"CASE {' '.join(owners)} END"))
+            .where("parent IS NOT NULL")
         )
+        tallies = _tally(cells, owner="parent", bucket=f"CASE parent {' '.join(parts)} END")
         if tallies["size"].to_numpy().sum() != sum(bucket.size for _, bucket in parents):
             raise RuntimeError("the table changed between passes; materialize it first")
-        return {parents[place]: parts for place, parts in _histograms(tallies).items()}
+        return {parents[owner]: histogram for owner, histogram in _histograms(tallies).items()}
+
 
+def _stacked(table: DataFrame, places: Iterable[int]) -> DataFrame:
+    """``(place, value)`` for every cell. Numbers group several times faster than column names."""
+    cells = [f"{place}, c{place}" for place in places]
+    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value)")
 
-def _tally(pairs: DataFrame, owner: str, *bucket: str) -> pa.Table:
-    """The ``owner``, ``size``, ``least`` and ``most`` value of each bucket that has rows."""
-    tallies = pairs.groupBy(F.col(owner).alias("owner"), *map(F.expr, bucket)).agg(
-        F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most")
+
+def _tally(cells: DataFrame, owner: str, bucket: str) -> pa.Table:
+    """Each bucket's ``owner``, ``rows``, ``size`` without nulls, ``least`` and ``most``."""
+    tallies = cells.groupBy(F.col(owner).alias("owner"), F.expr(bucket).alias("bucket")).agg(
+        F.count("*").alias("rows"),
+        F.count("value").alias("size"),
+        F.min("value").alias("least"),
+        F.max("value").alias("most"),
     )
-    return tallies.select("owner", "size", "least", "most").toArrow()
+    return tallies.drop("bucket").toArrow()
 
 
-def _histograms(tallies: pa.Table) -> dict[Hashable, _Histogram]:
-    ascending = tallies.filter(tallies["least"].is_valid()).sort_by("least")
-    parts = "size", "least", "most"
-    lists = ascending.group_by("owner", use_threads=False).aggregate([(p, "list") for p in parts])
+def _histograms(tallies: pa.Table) -> dict[int, _Histogram]:
+    ascending = tallies.drop_null().sort_by("least").to_pandas()
     return {
-        owner: _Histogram(*(lists[f"{part}_list"][place].values.to_numpy() for part in parts))
-        for place, owner in enumerate(lists["owner"].to_pylist())
+        owner: _Histogram(*(buckets[part].to_numpy() for part in ("size", "least", "most")))
+        for owner, buckets in ascending.groupby("owner")
     }
+
+
+def _literal(number: Number) -> str:
+    return f"{number}D" if isinstance(number, float) else f"{number}L"

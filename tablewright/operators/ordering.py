@@ -84,5 +84,7 @@ def append_rows(
 def rows_by_key(table: DataFrame, requests: DataFrame, key: str, request_id: str) -> DataFrame:
     """One row per request: its place ``request_no``, ``is_found`` and the row it asks for."""
     numbered = with_row_number(requests, [quoted(request_id)], "request_no")
-    fetched = join_large(numbered, table.withColumn("is_found", F.lit(True)), key, request_id)
+    # If Spark finds the keys small enough to broadcast, only the wanted rows are ever shuffled.
+    wanted = table.join(numbered.select(quoted(key)).distinct(), key, "left_semi")
+    fetched = join_large(numbered, wanted.withColumn("is_found", F.lit(True)), key, request_id)
     return fetched.withColumn("is_found", F.col("is_found").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.numeric import double
-from tablewright.operators.order_statistics import RankedValues
+from tablewright.operators.order_statistics import RankedColumns
 
 IQR_MULTIPLIER = 1.5
 DEFAULT_RANK_ERROR = 0.0005
@@ -62,7 +62,7 @@ def quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of each column's values, interpolated at position ``(n - 1) * p``."""
-    return _quantiles(RankedValues.of_columns(df, columns), columns, probabilities, filled=())
+    return _quantiles(RankedColumns(df, columns), columns, probabilities, filled=())
 
 
 def summarize(
@@ -74,7 +74,7 @@ def summarize(
     """
     if not columns:
         return {}
-    ranked = RankedValues.of_columns(df, columns)
+    ranked = RankedColumns(df, columns)
     numbers = _quantiles(ranked, columns, (0, 0.25, 0.5, 0.75, 1), filled)
     return {
         name: Summary(ranked.counts[name], ranked.missing[name], *numbers[name]) for name in columns
@@ -131,7 +131,7 @@ def approx_filled_summary(
 
 
 def _quantiles(
-    ranked: RankedValues,
+    ranked: RankedColumns,
     columns: Sequence[str],
     probabilities: Sequence[float],
     filled: Collection[str],

@@ -5,11 +5,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.functions.columns import all_quoted, named, quoted
 from tablewright.functions.formatting import format_cell
 from tablewright.functions.numeric import nan_to_null, round_even
 from tablewright.functions.text import is_lower
+from tablewright.session import in_parallel
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,15 +74,13 @@ def illustrative_rows(
 
     A row that illustrates several conditions keeps its first place and is not replaced.
     """
-    examples = union_all(
-        [
-            df.where(condition)
-            .orderBy(quoted(key))
-            .limit(per_condition)
-            .select(F.struct(F.lit(place), named(key), F.struct("*").alias("row")).alias("example"))
-            for place, condition in enumerate(conditions)
-        ]
-    )
-    listed = examples.agg(F.sort_array(F.collect_list("example"))["row"].alias("rows"))
-    numbered = listed.select(F.posexplode(F.array_distinct("rows")).alias("place", "row"))
-    return numbered.select((F.col("place") + 1).alias("sample_no"), "row.*")
+    # Finding the keys first reads the other columns only where the chosen rows are stored.
+    searches = [
+        df.where(condition).select(quoted(key)).orderBy(quoted(key)).limit(per_condition).collect
+        for condition in conditions
+    ]
+    found = in_parallel(df.sparkSession, *searches)
+    keys = list(dict.fromkeys(row[key] for rows in found for row in rows))
+    listed = F.lit(keys).cast(ArrayType(df.schema[key].dataType))
+    sample_no = F.array_position(listed, named(key)).cast("int").alias("sample_no")
+    return df.where(named(key).isin(keys)).select(sample_no, "*")

@@ -17,11 +17,11 @@ from tablewright.functions.columns import named
 from tablewright.functions.draws import DEFAULT_SEED, ticket
 from tablewright.functions.numeric import wide_integer
 from tablewright.operators.joins import join_small
-from tablewright.operators.order_statistics import RankedValues
+from tablewright.operators.order_statistics import RankedColumns
 from tablewright.operators.ordering import with_rank
 
 DEFAULT_TEST_SHARE = 0.2
-FEW_CLASSES = 64
+FEW_CLASSES = 16
 
 Size = int | float | Fraction
 """A number of rows if it is an ``int``, else a share of the table, rounded down."""
@@ -94,7 +94,7 @@ def stratified_split(
 ) -> StratifiedSplit:
     """As :func:`random_split`, keeping the share of each class of ``label`` in both parts.
 
-    A label with very many classes takes a sort, and adds ``_quota`` and ``_place`` to the table.
+    A label with many classes takes a sort, and adds ``_quota`` and ``_place`` to the table.
     """
     row_class, row_ticket = named(label), ticket(named(key), "stratified split", seed)
     train_share = 1 - Fraction(str(test_share))
@@ -124,15 +124,18 @@ def _cut_off(
     df: DataFrame, row_class: Column, row_ticket: Column, quotas: Mapping[Hashable, int]
 ) -> tuple[Column, Column]:
     """Whether a row is within the quota of its class, and that quota."""
-    ranked = RankedValues.of_groups(df, row_class, row_ticket)
-    last = ranked.values_at({value: [quota - 1] for value, quota in quotas.items() if quota})
-
-    def by_class(outcomes: Mapping[Hashable, Column | int], otherwise: bool | int) -> Column:
-        cases = (F.when(row_class.eqNullSafe(value), result) for value, result in outcomes.items())
-        return F.coalesce(*cases, F.lit(otherwise))
-
-    wins = by_class({value: row_ticket <= cutoff for (value, _), cutoff in last.items()}, False)
-    return wins, by_class(quotas, 0).cast("long")
+    classes = {str(place): value for place, value in enumerate(quotas) if quotas[value]}
+    wins, row_quota = F.lit(False), F.lit(0).cast("long")
+    if not classes:
+        return wins, row_quota
+    members = {name: row_class.eqNullSafe(value) for name, value in classes.items()}
+    drawn = df.select([F.when(member, row_ticket).alias(name) for name, member in members.items()])
+    last_ranks = {name: [quotas[value] - 1] for name, value in classes.items()}
+    cutoffs = RankedColumns(drawn, list(classes), "long").values_at(last_ranks)
+    for (name, last_rank), cutoff in cutoffs.items():
+        wins |= members[name] & (row_ticket <= cutoff)
+        row_quota = F.when(members[name], last_rank + 1).otherwise(row_quota)
+    return wins, row_quota
 
 
 def _with_places(
@@ -160,7 +163,7 @@ def _draw(
     """The winning condition of each purpose, and the number of rows in the table."""
     tickets = {purpose: ticket(named(key), purpose, seed) for purpose in sizes}
     drawn = df.select([column.alias(purpose) for purpose, column in tickets.items()])
-    ranked = RankedValues.of_columns(drawn, list(sizes), "long")
+    ranked = RankedColumns(drawn, list(sizes), "long")
     rows = max(ranked.counts.values(), default=0)
     winners = {purpose: _row_count(size, rows) for purpose, size in sizes.items()}
     last = ranked.values_at({purpose: [count - 1] for purpose, count in winners.items() if count})

@@ -6,6 +6,8 @@ alike on a batch and on a stream. A table of lines has the columns ``line_id``,
 ``line_no`` and ``line_text``; line 1 of each file is its header.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,9 +20,9 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
-# For each supported type, values that are good at a glance: unquoted and too short to overflow.
+# For each supported type, values that are good at a glance: not empty, too short to overflow.
 _PLAIN_VALUE = {
-    "string": r'[^",]++',
+    "string": r'[^",]++|"(?:[^"]++|"")++"',
     "long": r"-?[0-9]{1,18}+",
     "double": r"-?[0-9]{1,300}+(?:\.[0-9]++)?",
 }
@@ -48,7 +50,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     lines are ``plain``: one pattern shows that they are good, and they skip all other checks.
     """
     line, plain, cells = F.col("line_text"), F.col("plain"), F.col("cells")
-    split = F.when(plain, F.split(line, ",")).otherwise(_unquoted_cells(line, len(schema)))
+    well_shaped = plain | line.rlike(_whole_line([f"(?:{_FIELD})"] * len(schema)))
     values = [
         F.when(cells[place] != "", cells[place].try_cast(field.dataType)).alias(field.name)
         for place, field in enumerate(schema)
@@ -57,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return (
         lines.withColumn("plain", line.rlike(_plain_line(schema)))
         # Generating the cells keeps later filters from splitting again for each one they test.
-        .withColumn("cells", F.explode(F.array(split)))
+        .withColumn("cells", F.explode(F.array(F.when(well_shaped, _cells(line)))))
         .select(*lines.columns, *values, "plain", fault)
     )
 
@@ -91,20 +93,26 @@ def _is_rejected() -> Column:
     return F.expr("line_no != 1 AND NOT plain AND fault IS NOT NULL")
 
 
+def _whole_line(values: Iterable[str]) -> str:
+    return rf"\A{','.join(values)}\z"
+
+
 def _plain_line(schema: StructType) -> str:
-    values = (
+    return _whole_line(
         f"(?:{_PLAIN_VALUE[field.dataType.typeName()]}){'?' if field.nullable else ''}"
         for field in schema
     )
-    return rf"\A{','.join(values)}\z"
 
 
-def _unquoted_cells(line: Column, width: int) -> Column:
-    """The line's fields without their quotes; null unless there are ``width`` well-quoted ones."""
-    well_shaped = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{width - 1}}}\z")
+def _cells(line: Column) -> Column:
+    """The fields of a well-shaped line, without their quotes."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
     enclosed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(enclosed, lambda cell: F.regexp_replace(cell, r'\A"|"\z|"(")', "$1"))
-    return F.when(well_shaped, unquoted)
+    return F.when(line.contains('"'), F.transform(enclosed, unquoted)).otherwise(F.split(line, ","))
 
 
 def _first_fault(cells: Column, schema: StructType) -> Column:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import order_statistics
-from tablewright.operators.order_statistics import RankedValues
+from tablewright.operators.order_statistics import RankedColumns
 from tablewright.operators.quantiles import quantiles, summarize
 from tablewright.storage import local_table
 from tests.support import column_of
@@ -54,17 +54,16 @@ def test_summaries_after_filling_equal_those_of_the_filled_column(spark):
 def test_integers_beyond_double_precision_keep_their_ranks(spark, monkeypatch):
     monkeypatch.setattr(order_statistics, "BUCKETS_PER_SPLIT", 4)
     values = [-(2**63), *range(2**63 - 3000, 2**63)]
-    ranked = RankedValues.of_columns(column_of(spark, values, "long"), ["value"], "long")
+    ranked = RankedColumns(column_of(spark, values, "long"), ["value"], "long")
     ranks = [0, 1, 777, 2999, 3000]
     assert ranked.values_at({"value": ranks}) == {("value", rank): values[rank] for rank in ranks}
 
 
-def test_groups_are_ranked_separately_and_null_is_a_group(spark):
-    group = F.when(F.col("id") % 2 == 1, "odd")
-    ranked = RankedValues.of_groups(spark.range(100_000), group, F.col("id"))
-    assert ranked.values_at({"odd": [30_001], None: [30_001]}) == {
-        ("odd", 30_001): 60_003,
-        (None, 30_001): 60_002,
-    }
+def test_columns_are_ranked_separately_over_as_many_passes_as_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(order_statistics, "SPLITS_PER_PASS", 1)
+    table = spark.range(100_000).withColumn("odd", F.when(F.col("id") % 2 == 1, F.col("id")))
+    ranked = RankedColumns(table, ["id", "odd"])
+    found = ranked.values_at({"id": [60_003], "odd": [30_001]})
+    assert found == {("id", 60_003): 60_003, ("odd", 30_001): 60_003}
     with pytest.raises(IndexError):
         ranked.values_at({"odd": [50_000]})
