@@ -1,6 +1,7 @@
 """Arithmetic that keeps nulls null and rounds half to even."""
 
 from collections.abc import Mapping
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import Column
@@ -33,6 +34,11 @@ def round_even(value: Column, digits: int = 0) -> Column:
     return F.bround(value, digits) if digits else F.rint(value)
 
 
+def round_number(value: float | None, digits: int) -> float | None:
+    """Round a Python number like :func:`round_even`, by its decimal digits and not its bits."""
+    return None if value is None else float(round(Fraction(str(value)), digits))
+
+
 def wide_integer(value: Column) -> Column:
     """An integer with room for the product of two row counts, which can overflow 64 bits."""
     return value.cast("decimal(38,0)")

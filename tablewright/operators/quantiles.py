@@ -16,6 +16,9 @@ from tablewright.operators.order_statistics import RankedColumns
 IQR_MULTIPLIER = 1.5
 DEFAULT_RANK_ERROR = 0.0005
 
+Blend = Sequence[tuple[float, Fraction]]
+"""A quantile as the values that it lies between, each with its weight."""
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -50,35 +53,41 @@ class Summary:
             return None, None
         return self.q1 - multiplier * self.iqr, self.q3 + multiplier * self.iqr
 
-    def capped_range(self, multiplier: float = IQR_MULTIPLIER) -> tuple[float | None, float | None]:
-        """The minimum and maximum once the outliers are moved onto the fences."""
-        if not self.present:
-            return None, None
-        low, high = self.fences(multiplier)
-        return max(self.minimum, low), min(self.maximum, high)
-
 
 def quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of each column's values, interpolated at position ``(n - 1) * p``."""
-    return _quantiles(RankedColumns(df, columns), columns, probabilities, filled=())
+    found = _blends(RankedColumns(df, columns), probabilities, filled=())
+    return {name: [_mean(blend) for blend in blends] for name, blends in found.items()}
+
 
+def summarize(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
+    """The exact summary of each column."""
+    return summarize_cleaning(df, columns)[0]
 
-def summarize(
-    df: DataFrame, columns: Sequence[str], filled: Collection[str] = ()
-) -> dict[str, Summary]:
-    """Exact summaries. Columns in ``filled`` are described as if their nulls held the median.
 
-    Filling only shifts ranks, so a median and the quartiles after filling share their passes.
+def summarize_cleaning(
+    df: DataFrame,
+    columns: Sequence[str],
+    filled: Collection[str] = (),
+    capped: Collection[str] = (),
+    multiplier: float = IQR_MULTIPLIER,
+) -> tuple[dict[str, Summary], dict[str, Summary]]:
+    """Exact summaries once ``filled`` columns hold their median, and once ``capped`` are as well.
+
+    Filling only shifts ranks and capping keeps them, so all come from one search of the raw values.
     """
     if not columns:
-        return {}
+        return {}, {}
     ranked = RankedColumns(df, columns)
-    numbers = _quantiles(ranked, columns, (0, 0.25, 0.5, 0.75, 1), filled)
-    return {
-        name: Summary(ranked.counts[name], ranked.missing[name], *numbers[name]) for name in columns
-    }
+    after_filling, after_capping = {}, {}
+    for name, blends in _blends(ranked, (0, 0.25, 0.5, 0.75, 1), filled).items():
+        counts = ranked.counts[name], ranked.missing[name]
+        after_filling[name] = Summary(*counts, *map(_mean, blends))
+        bounds = after_filling[name].fences(multiplier) if name in capped else ()
+        after_capping[name] = Summary(*counts, *(_mean(blend, *bounds) for blend in blends))
+    return after_filling, after_capping
 
 
 def approx_quantiles(
@@ -130,29 +139,24 @@ def approx_filled_summary(
     return replace(summary, q1=q1, q3=q3)
 
 
-def _quantiles(
-    ranked: RankedColumns,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    filled: Collection[str],
-) -> dict[str, list[float | None]]:
-    blends = {
-        name: [
-            _rank_weights(p, ranked.counts[name], ranked.missing[name] if name in filled else 0)
-            for p in probabilities
-        ]
-        for name in columns
-        if ranked.counts[name]
-    }
-    values = ranked.values_at({name: set().union(*blend) for name, blend in blends.items()})
-    found = {
-        name: [
-            float(sum(Fraction(values[name, rank]) * weight for rank, weight in weights.items()))
-            for weights in blend
-        ]
-        for name, blend in blends.items()
+def _blends(
+    ranked: RankedColumns, probabilities: Sequence[float], filled: Collection[str]
+) -> dict[str, list[Blend]]:
+    weights = {}
+    for name, present in ranked.counts.items():
+        fills = ranked.missing[name] if name in filled else 0
+        weights[name] = [_rank_weights(p, present, fills) if present else {} for p in probabilities]
+    values = ranked.values_at({name: set().union(*ranks) for name, ranks in weights.items()})
+    return {
+        name: [[(values[name, rank], by_rank[rank]) for rank in by_rank] for by_rank in wanted]
+        for name, wanted in weights.items()
     }
-    return {name: found.get(name, [None] * len(probabilities)) for name in columns}
+
+
+def _mean(blend: Blend, low: float = -math.inf, high: float = math.inf) -> float | None:
+    """The weighted mean of the values, held within bounds, with a single rounding at the end."""
+    terms = [Fraction(min(max(value, low), high)) * weight for value, weight in blend]
+    return float(sum(terms)) if terms else None
 
 
 def _rank_weights(probability: float, present: int, fills: int) -> dict[int, Fraction]:

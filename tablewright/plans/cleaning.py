@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import double
 from tablewright.functions.text import normalize_text
 from tablewright.operators import distributions, outliers, profiling
-from tablewright.operators.quantiles import approx_filled_summary
+from tablewright.operators.quantiles import approx_filled_summary, summarize
 from tablewright.operators.rows import round_floats, union_all
 from tablewright.plans.employees import (
     CLEAN_SALARY,
@@ -20,7 +20,7 @@ from tablewright.plans.employees import (
     distinct_records,
     records,
 )
-from tablewright.preparation.recipe import Recipe
+from tablewright.preparation.recipe import Preparation, Recipe
 from tablewright.preparation.steps import Cap, Fill
 from tablewright.session import in_parallel
 from tablewright.sources.tables import EMPLOYEE_FIELDS
@@ -34,17 +34,12 @@ def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's records, mean salary and leavers, after cleaning."""
-    distinct = distinct_records(spark, data_dir, "city", SALARY, "attrition")
+    cleaned, _ = _cleaned(spark, data_dir, CLEAN_SALARY, "city", SALARY, "attrition")
     # Adding up per spelling first means tidying each spelling once rather than each row.
-    by_spelling = (
-        CLEAN_SALARY.fit(distinct)
-        .clean(distinct)
-        .groupBy("city")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(SALARY).alias("pay"),
-            F.count_if(F.col("attrition") == LEFT).alias("leavers"),
-        )
+    by_spelling = cleaned.groupBy("city").agg(
+        F.count("*").alias("rows"),
+        F.sum(SALARY).alias("pay"),
+        F.count_if(F.col("attrition") == LEFT).alias("leavers"),
     )
     return by_spelling.groupBy(normalize_text(F.col("city")).alias("city")).agg(
         F.sum("rows").alias("record_count"),
@@ -63,39 +58,40 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier fences of each filled number and the values beyond them, before capping."""
     distinct = distinct_records(spark, data_dir, *GAPPY_NUMBERS)
     preparation = Recipe(median_filled=GAPPY_NUMBERS).fit(distinct)
-    return outliers.fence_report(preparation.fills.transform(distinct), preparation.summaries)
+    return outliers.fence_report(preparation.fills.transform(distinct), preparation.after_filling)
 
 
 def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the "raw" and the "capped" salary."""
 
+    def raw_box() -> DataFrame:
+        raw = records(spark, data_dir)
+        return outliers.box_stats(raw, SALARY, summarize(raw, [SALARY])[SALARY])
+
     def capped_box() -> DataFrame:
-        distinct = distinct_records(spark, data_dir, SALARY)
-        return outliers.box_stats(CLEAN_SALARY.fit(distinct).clean(distinct), SALARY)
+        cleaned, preparation = _cleaned(spark, data_dir, CLEAN_SALARY, SALARY)
+        return outliers.box_stats(cleaned, SALARY, preparation.after_capping[SALARY])
 
-    raw, capped = in_parallel(
-        spark, lambda: outliers.box_stats(records(spark, data_dir), SALARY), capped_box
-    )
-    boxes = {"raw": raw, "capped": capped}
+    boxes = dict(zip(("raw", "capped"), in_parallel(spark, raw_box, capped_box)))
     return union_all([box.select(F.lit(stage).alias("stage"), "*") for stage, box in boxes.items()])
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the cleaned numbers, as scaling will find them."""
-    return profiling.describe(_clean_numbers(spark, data_dir), NUMBERS)
+    cleaned, preparation = _cleaned(spark, data_dir, SCALED_NUMBERS, *NUMBERS)
+    return profiling.describe(cleaned, preparation.after_capping)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the cleaned numbers, to two places."""
-    return round_floats(profiling.correlation_matrix(_clean_numbers(spark, data_dir), NUMBERS), 2)
+    cleaned, _ = _cleaned(spark, data_dir, SCALED_NUMBERS, *NUMBERS)
+    return round_floats(profiling.correlation_matrix(cleaned, NUMBERS), 2)
 
 
 def scale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum and mean of each cleaned number before and after scaling, to two places."""
-    distinct = distinct_records(spark, data_dir, *NUMBERS)
-    preparation = SCALED_NUMBERS.fit(distinct)
-    audit = profiling.scale_audit(preparation.clean(distinct), preparation.ranges.expressions())
-    return round_floats(audit, 2)
+    cleaned, preparation = _cleaned(spark, data_dir, SCALED_NUMBERS, *NUMBERS)
+    return round_floats(profiling.scale_audit(cleaned, preparation.ranges.expressions()), 2)
 
 
 def scaled_salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +114,13 @@ def approx_salary_capping(spark: SparkSession, data_dir: str) -> DataFrame:
     return capped.withColumns({name: double(value) for name, value in used.items()})
 
 
-def _clean_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = distinct_records(spark, data_dir, *NUMBERS)
-    return SCALED_NUMBERS.fit(distinct).clean(distinct)
+def _cleaned(
+    spark: SparkSession, data_dir: str, recipe: Recipe, *columns: str
+) -> tuple[DataFrame, Preparation]:
+    """These columns of the distinct records after cleaning, and what was fitted to clean them."""
+    distinct = distinct_records(spark, data_dir, *columns)
+    preparation = recipe.fit(distinct)
+    return preparation.clean(distinct), preparation
 
 
 def _scaled_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

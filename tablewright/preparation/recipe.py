@@ -8,7 +8,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.categories import frequencies, modes
-from tablewright.operators.quantiles import IQR_MULTIPLIER, Summary, summarize
+from tablewright.operators.quantiles import IQR_MULTIPLIER, Summary, summarize_cleaning
 from tablewright.preparation.estimators import OneHotEncoder
 from tablewright.preparation.steps import (
     Cap,
@@ -25,7 +25,10 @@ from tablewright.storage import local_table
 
 @dataclass(frozen=True)
 class Preparation:
-    """Everything that a :class:`Recipe` learned from a table, ready to apply to any other."""
+    """Everything that a :class:`Recipe` learned from a table, ready to apply to any other.
+
+    Besides the steps it keeps summaries of that table's numbers after filling and after capping.
+    """
 
     text: TextNormalizer
     medians: Fill
@@ -34,7 +37,8 @@ class Preparation:
     labels: LabelCodes
     indicators: Indicators
     ranges: Rescale
-    summaries: Mapping[str, Summary]
+    after_filling: Mapping[str, Summary]
+    after_capping: Mapping[str, Summary]
 
     @property
     def fills(self) -> Fill:
@@ -56,15 +60,19 @@ class Preparation:
         """The learned values as plain JSON data."""
         return {
             "steps": {role: step.learned for role, step in self._steps().items()},
-            "summaries": {name: asdict(summary) for name, summary in self.summaries.items()},
+            "after_filling": {name: asdict(found) for name, found in self.after_filling.items()},
+            "after_capping": {name: asdict(found) for name, found in self.after_capping.items()},
         }
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
         step_types = {role.name: role.type for role in fields(cls)}
         steps = {role: step_types[role](learned) for role, learned in document["steps"].items()}
-        summaries = {name: Summary(**values) for name, values in document["summaries"].items()}
-        return cls(**steps, summaries=summaries)
+        summaries = {
+            stage: {name: Summary(**values) for name, values in document[stage].items()}
+            for stage in ("after_filling", "after_capping")
+        }
+        return cls(**steps, **summaries)
 
     def state_table(self, spark: SparkSession) -> DataFrame:
         """One row per learned value, for review and for comparing fits."""
@@ -119,31 +127,30 @@ class Recipe:
         text = TextNormalizer(self.normalized)
         encoded = [*self.label_encoded, *self.one_hot]
         only_filled = [name for name in self.mode_filled if name not in encoded]
-        summaries, counts, commonest = in_parallel(
+        (filled, capped), counts, commonest = in_parallel(
             df.sparkSession,
-            lambda: summarize(df, numeric, filled=self.median_filled),
+            lambda: summarize_cleaning(
+                df, numeric, self.median_filled, self.capped, self.iqr_multiplier
+            ),
             lambda: frequencies(df, encoded, self.normalized),
             lambda: modes(text.transform(df), only_filled),
         )
         categories = {name: list(found) for name, found in counts.items()}
         for name, found in counts.items():
             commonest[name] = max(found, key=found.get, default=None)
+        ranges = {name: (capped[name].minimum, capped[name].maximum) for name in self.scaled}
         return Preparation(
             text=text,
-            medians=Fill({name: summaries[name].median for name in self.median_filled}),
+            medians=Fill({name: filled[name].median for name in self.median_filled}),
             modes=Fill({name: commonest[name] for name in self.mode_filled}),
-            fences=Cap({name: summaries[name].fences(self.iqr_multiplier) for name in self.capped}),
+            fences=Cap({name: filled[name].fences(self.iqr_multiplier) for name in self.capped}),
             labels=LabelCodes({name: categories[name] for name in self.label_encoded}),
             indicators=OneHotEncoder(self.one_hot, self.drop_first).with_categories(categories),
-            ranges=Rescale({name: self._range(name, summaries[name]) for name in self.scaled}),
-            summaries=summaries,
+            ranges=Rescale(ranges),
+            after_filling=filled,
+            after_capping=capped,
         )
 
-    def _range(self, name: str, summary: Summary) -> tuple[float | None, float | None]:
-        if name in self.capped:
-            return summary.capped_range(self.iqr_multiplier)
-        return summary.minimum, summary.maximum
-
 
 def _apply(df: DataFrame, *steps: ColumnStep) -> DataFrame:
     return reduce(lambda table, step: step.transform(table), steps, df)

@@ -27,18 +27,24 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(root, "tablewright", *parts)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new shared folder with a random name, which is removed when the application ends."""
+    folder = shared_path(spark, "scratch", uuid.uuid4().hex)
+    filesystem, path = _hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return a scan of that table.
 
     The copy outlives lost executors, cuts the lineage, and lets each later pass read only the
-    columns it needs. Its folder has a new random name and is removed when the application ends.
+    columns it needs.
     """
-    spark = df.sparkSession
-    folder = shared_path(spark, "scratch", uuid.uuid4().hex)
-    df.write.parquet(folder)
-    filesystem, path = _hadoop_path(spark, folder)
-    filesystem.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = posixpath.join(scratch_folder(df.sparkSession), "table")
+    df.write.parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
 
 
 @contextmanager

@@ -2,8 +2,8 @@
 
 Each job works through the files that have arrived, stops, and returns its table as it then stands.
 Call it again with the same ``work_dir`` to go on from there, also after a crash; no row is lost or
-counted twice. Without a ``work_dir`` it starts from the beginning in a new folder. Results do not
-depend on how rows fall into batches or in which order they come.
+counted twice. Without a ``work_dir`` it starts from the beginning in a scratch folder. Results do
+not depend on how rows fall into batches or in which order they come.
 """
 
 from dataclasses import asdict
@@ -28,7 +28,7 @@ from tablewright.streaming.tables import UpsertTable
 
 def stream_load_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load arriving CSV lines into "employees" or "quarantine", and return the tally per file."""
-    folder = StreamFolder.for_job(spark, "stream_load_csv", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     parsed = parse_lines(stream_table(spark, data_dir, "employee_csv_lines"), EMPLOYEE)
     tables = folder.append_to_tables(
         parsed,
@@ -44,14 +44,14 @@ def stream_deduplicate_feed(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Append each distinct record of the feed to "records" once, however late its copies come."""
-    folder = StreamFolder.for_job(spark, "stream_deduplicate_feed", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     arriving = stream_table(spark, data_dir, "employee_feed").select(*EMPLOYEE_FIELDS)
     return folder.append_to_table("records", first_arrivals(arriving, EMPLOYEE_FIELDS))
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each message to "cleaned" once, treated by values first fitted on the export."""
-    folder = StreamFolder.for_job(spark, "stream_clean_feed", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     fitted = folder.fit_once(
         "preparation", lambda: CLEANING.fit(distinct_records(spark, data_dir)).to_document()
     )
@@ -66,7 +66,7 @@ def stream_upsert_employees(
 
     The latest change wins, and on a tie the later message, so late arrivals never undo newer ones.
     """
-    folder = StreamFolder.for_job(spark, "stream_upsert_employees", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     changes = stream_table(spark, data_dir, "employee_feed").select(
         *EMPLOYEE_FIELDS, "message_id", "changed_at"
     )
@@ -82,7 +82,7 @@ def stream_daily_quality(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Missing values and lower-case cities among the feed's messages, by the day of the change."""
-    folder = StreamFolder.for_job(spark, "stream_daily_quality", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     defects = {
         "missing_age": F.col("age").isNull(),
         "missing_department": F.col("department").isNull(),
@@ -103,7 +103,7 @@ def stream_running_statistics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Count, mean, spread and range of each number over all the feed's messages so far."""
-    folder = StreamFolder.for_job(spark, "stream_running_statistics", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     messages = _messages(spark, data_dir, *NUMBERS)
     statistics = aggregate_columns(messages, NUMBERS, moments, "feature")
     return folder.keep_up_to_date("statistics", statistics, ["feature"])
@@ -116,7 +116,7 @@ def stream_score_attrition(
 
     Employees whose gender the model never saw go to "quarantine".
     """
-    folder = StreamFolder.for_job(spark, "stream_score_attrition", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
 
     def fit() -> dict[str, Any]:
         training = attrition_training_set(spark, data_dir)
@@ -145,7 +145,7 @@ def stream_daily_classifier_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each logged classifier's confusion counts and rates, by the day of the score."""
-    folder = StreamFolder.for_job(spark, "stream_daily_classifier_metrics", work_dir)
+    folder = StreamFolder.at(spark, work_dir)
     logged = stream_table(spark, data_dir, "attrition_scores")
     keys = ["model_name", "score_date"]
     dated = logged.withColumn("score_date", F.col("scored_at").cast("date"))

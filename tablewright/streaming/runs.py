@@ -1,7 +1,7 @@
 """Running a stream over all the input that has arrived, so that a later run can take over."""
 
 import posixpath
-import uuid
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.session import session_settings
 from tablewright.sources.outputs import OutputFolder
-from tablewright.storage import cached, shared_path
+from tablewright.storage import cached, scratch_folder
 from tablewright.streaming.tables import AppendTable, UpsertTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -22,6 +22,7 @@ _STATE_ON_DISK = {
     # Counting the keys for the progress report would cost a second lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,9 @@ class StreamFolder:
     root: str
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str, work_dir: str | None) -> Self:
-        """``work_dir``, to start or resume there; without one, a new shared folder."""
-        return cls(spark, work_dir or shared_path(spark, "streams", job, uuid.uuid4().hex))
+    def at(cls, spark: SparkSession, work_dir: str | None) -> Self:
+        """``work_dir``, to start or resume there; without one, a new scratch folder."""
+        return cls(spark, work_dir or scratch_folder(spark))
 
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
@@ -90,11 +91,12 @@ class StreamFolder:
         self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _run(self, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", self.path("checkpoint"))
         # No row is ever too late, so state only grows; keep it off the heap unless told otherwise.
-        settings = {} if self.spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
-        with session_settings(self.spark, settings):
-            checkpointed = writer.option("checkpointLocation", self.path("checkpoint"))
-            query = checkpointed.trigger(availableNow=True).start()
+        with _STARTING:
+            settings = {} if self.spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
+            with session_settings(self.spark, settings):
+                query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

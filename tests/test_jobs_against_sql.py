@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that SQL, on ordinary and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,16 +9,29 @@ import pytest
 from tablewright.catalog import all_jobs
 from tests.support import assert_matches_sql
 
+KINDS_OF_TABLES = ["sample", "awkward", "barren", "empty"]
+
 
 def jobs_with_sql():
     for name, job in all_jobs().items():
         beside = f"{job.__module__}_sql"
         if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
+            yield pytest.param((job, sql), id=name)
+
+
+@pytest.fixture(scope="module", params=list(jobs_with_sql()))
+def comparisons(request, spark):
+    """One job's comparisons on all kinds of tables, run side by side to save waiting."""
+    job, sql = request.param
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for tables in KINDS_OF_TABLES}
+
+    def compare(data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(compare, folder) for tables, folder in folders.items()}
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "barren", "empty"])
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("tables", KINDS_OF_TABLES)
+def test_job_matches_its_sql(comparisons, tables):
+    comparisons[tables].result()

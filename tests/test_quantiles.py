@@ -1,4 +1,5 @@
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import order_statistics
 from tablewright.operators.order_statistics import RankedColumns
-from tablewright.operators.quantiles import quantiles, summarize
+from tablewright.operators.quantiles import quantiles, summarize, summarize_cleaning
 from tablewright.storage import local_table
 from tests.support import column_of
 
@@ -42,13 +43,16 @@ def test_quantiles_are_exact_for_any_shape_of_data(spark, monkeypatch, buckets_p
         assert found[name][4] == np.median(values)
 
 
-def test_summaries_after_filling_equal_those_of_the_filled_column(spark):
-    rng, rows = np.random.default_rng(1), 14
+def test_summaries_after_cleaning_equal_those_of_the_cleaned_column(spark):
+    rng, rows, points = np.random.default_rng(1), 14, [0, 0.25, 0.5, 0.75, 1]
     columns = {f"gaps{n}": [*rng.random(rows - n), *[math.nan] * n] for n in range(rows)}
-    for name, found in summarize(table_of(spark, columns), list(columns), filled=columns).items():
-        filled = np.nan_to_num(columns[name], nan=np.nanmedian(columns[name]))
-        numbers = [found.minimum, found.q1, found.median, found.q3, found.maximum]
-        assert numbers == pytest.approx(np.quantile(filled, [0, 0.25, 0.5, 0.75, 1]), rel=1e-14)
+    columns["quartile_beside_outlier"] = [5.0] * 10 + [100.0] * 4
+    stages = summarize_cleaning(table_of(spark, columns), list(columns), columns, columns)
+    for name, values in columns.items():
+        filled = np.nan_to_num(values, nan=np.nanmedian(values))
+        for summaries, column in zip(stages, (filled, filled.clip(*stages[0][name].fences()))):
+            numbers = astuple(summaries[name])[2:]
+            assert numbers == pytest.approx(np.quantile(column, points), rel=1e-14)
 
 
 def test_integers_beyond_double_precision_keep_their_ranks(spark, monkeypatch):

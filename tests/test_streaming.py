@@ -70,6 +70,13 @@ def test_each_arriving_employee_is_scored_once_by_the_saved_model(spark, awkward
     assert_rows(stored(spark, tmp_path, "quarantine").select("employee_id"), [(103,)])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    settings = spark.conf.getAll
+    jobs.stream_deduplicate_feed(spark, awkward_dir, str(tmp_path))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_one_training_class_gives_no_scores(spark, barren_dir):
     assert jobs.stream_score_attrition(spark, barren_dir).isEmpty()
 
