@@ -73,10 +73,10 @@ class Choice:
     def draw(self, row: Column, purpose: str, seed: int) -> Column:
         if not self.values:
             return F.lit(None)
-        limits = list(accumulate(self.weights or [1] * len(self.values)))
-        point = uniform(row, purpose, seed) * limits[-1]
-        options = zip(self.values, limits, strict=True)
-        return F.coalesce(*(F.when(point < limit, value) for value, limit in options))
+        limits = [float(limit) for limit in accumulate(self.weights or [1] * len(self.values))]
+        point = (1 - uniform(row, purpose, seed)) * limits[-1]
+        place = F.array_position(F.sort_array(F.array_append(F.lit(limits), point)), point)
+        return F.element_at(F.lit(list(self.values)), place.cast("int"))
 
 
 def generate_table(
