@@ -90,7 +90,7 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         ("raw", EMPLOYEE_FIELDS, raw_rows),
         ("deduplicated", EMPLOYEE_FIELDS, kept_rows),
         ("selected", selected.columns, kept_rows),
-        ("encoded", indicators.spread(indicators.transform(selected)).columns, kept_rows),
+        ("encoded", indicators.spread_columns(indicators.transform(selected)), kept_rows),
     ]
     return local_table(
         spark,
@@ -140,8 +140,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact 80/20 split of labelled employees that keeps the share of leavers in both parts."""
     employees = materialize(outcomes(spark, data_dir))
     split = sampling.stratified_split(employees, "employee_id", "attrition")
-    return employees.withColumns(
-        {"class_train_rows": split.class_quota, "split_name": split.part_name}
+    return split.table.select(
+        *employees.columns,
+        split.class_quota.alias("class_train_rows"),
+        split.part_name.alias("split_name"),
     )
 
 

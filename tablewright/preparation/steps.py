@@ -135,13 +135,16 @@ class Indicators(ColumnStep):
             for learned in self.learned.values()
         }
 
+    def spread_columns(self, encoded: DataFrame) -> list[str]:
+        """The column names that :meth:`spread` gives an encoded table."""
+        return [*encoded.drop(*self.names).columns, *chain.from_iterable(self.names.values())]
+
     def spread(self, encoded: DataFrame) -> DataFrame:
         """Give each indicator of an encoded table a column of its own."""
         names = self.names
-        others = [name for name in encoded.columns if name not in names]
         cells = (f"{quoted(array)}[{n}]" for array in names for n in range(len(names[array])))
-        unpacked = encoded.selectExpr(*all_quoted(others), *cells)
-        return unpacked.toDF(*others, *chain.from_iterable(names.values()))
+        unpacked = encoded.selectExpr(*all_quoted(encoded.drop(*names).columns), *cells)
+        return unpacked.toDF(*self.spread_columns(encoded))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.learned:
