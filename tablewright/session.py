@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,8 +48,12 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
     The tail of one job then overlaps with the others instead of leaving executors idle. Each
-    action keeps the caller's job group and tags, so cancelling the caller cancels them all.
+    action keeps the caller's job group and tags, so cancelling the caller cancels them all, and
+    the caller's scope for scratch tables.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

@@ -3,11 +3,15 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,14 +20,17 @@ SMALL_TABLE_BYTES = 8 << 20
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path under ``spark.checkpoint.dir``, the folder that every executor can reach."""
+    """A path under ``spark.checkpoint.dir``, the folder that every executor can reach.
+
+    Only a session on one machine may leave the setting out. It gets the same folder every time,
+    so that a rerun replaces the outputs of the run before.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-        root = context.getCheckpointDir()
+        root = str(Path(tempfile.gettempdir(), f"spark-shared-{context.sparkUser()}"))
     return posixpath.join(root, "tablewright", *parts)
 
 
@@ -36,17 +43,68 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file into a new scratch folder and return its full address."""
+    filesystem, path = _hadoop_path(spark, posixpath.join(scratch_folder(spark), name))
+    stream = filesystem.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return filesystem.makeQualified(path).toString()
+
+
+_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("scratch_tables", default=None)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return a scan of that table.
 
     The copy outlives lost executors, cuts the lineage, and lets each later pass read only the
-    columns it needs.
+    columns it needs. It lasts as long as the :func:`scoped` function that asked for it.
     """
-    table = posixpath.join(scratch_folder(df.sparkSession), "table")
+    folder = scratch_folder(df.sparkSession)
+    if (made := _scope.get()) is not None:
+        made[folder] = df.sparkSession
+    table = posixpath.join(folder, "table")
     df.write.parquet(table)
     return df.sparkSession.read.schema(df.schema).parquet(table)
 
 
+def scoped[**P, R](function: Callable[P, R]) -> Callable[P, R]:
+    """Remove the scratch tables that a function makes as soon as it returns or fails.
+
+    If it returns a DataFrame, the tables which that scans stay and pass to the caller's scope.
+    """
+
+    @wraps(function)
+    def run(*arguments: P.args, **options: P.kwargs) -> R:
+        outer, made, result = _scope.get(), {}, None
+        entered = _scope.set(made)
+        try:
+            result = function(*arguments, **options)
+            return result
+        finally:
+            keep_only(*([result] if isinstance(result, DataFrame) else []))
+            _scope.reset(entered)
+            if outer is not None:
+                outer.update(made)
+
+    return run
+
+
+def keep_only(*needed: DataFrame) -> None:
+    """Remove the scratch tables of the current scope that none of ``needed`` scans."""
+    made = _scope.get()
+    if not made:
+        return
+    scanned = {part for df in needed for file in df.inputFiles() for part in file.split("/")[:-1]}
+    for folder in [folder for folder in made if posixpath.basename(folder) not in scanned]:
+        filesystem, path = _hadoop_path(made.pop(folder), folder)
+        filesystem.cancelDeleteOnExit(path)
+        filesystem.delete(path, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions inside the block only."""
@@ -74,6 +132,18 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute a table that is probably small: into memory if it is, else into a scratch table."""
+    small = fetch_if_small(df)
+    return materialize(df) if small is None else small
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The side of a join, marked for broadcast only if it has been measured to be small."""
+    small = fetch_if_small(df)
+    return df if small is None else F.broadcast(small)
+
+
 def replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier output, and marks the new one once it is complete."""
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
