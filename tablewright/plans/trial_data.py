@@ -1,4 +1,4 @@
-"""Test data with a known truth: samples, planted defects, planted targets and a synthetic twin."""
+"""Test data with a known truth: samples, planted defects and planted targets."""
 
 from fractions import Fraction
 
@@ -7,25 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import round_even
 from tablewright.operators import defects, targets
-from tablewright.operators.categories import frequencies
-from tablewright.operators.profiling import aggregate_columns, moments
 from tablewright.operators.sampling import mark_sample
-from tablewright.plans.employees import (
-    CATEGORIES,
-    CLEANING,
-    LEFT,
-    NUMBERS,
-    SALARY,
-    SCALED_NUMBERS,
-    STAYED,
-    distinct_records,
-    records,
-    records_with_offsets,
-)
-from tablewright.session import in_parallel
-from tablewright.sources import synthetic
+from tablewright.plans.employees import LEFT, SALARY, STAYED, records, records_with_offsets
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS
+from tablewright.sources.tables import EMPLOYEE_FIELDS
 
 # The share of rows that is sampled or gets each defect, and how far outliers are inflated.
 SAMPLE_SHARE = 0.05
@@ -99,34 +84,6 @@ def inject_all_defects(
     return dirty
 
 
-def synthesize_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many invented employees as the export has records, for tests that must not see real ones.
-
-    Every field is drawn on its own: text by its frequencies after cleaning, salary from a normal
-    distribution of the same mean and spread, and the other numbers evenly over their range.
-    """
-    distinct = distinct_records(spark, data_dir, *NUMBERS, *CATEGORIES)
-    cleaned = SCALED_NUMBERS.fit(distinct).clean(distinct)
-    rows, counts, statistics = in_parallel(
-        spark,
-        distinct.count,
-        lambda: frequencies(distinct, CATEGORIES, CLEANING.normalized),
-        aggregate_columns(cleaned, NUMBERS, moments).collect,
-    )
-    kinds = {"employee_id": synthetic.Sequential()}
-    for name, found in counts.items():
-        kinds[name] = synthetic.Choice(list(found), list(found.values()))
-    for name, count, mean, deviation, low, high in statistics:
-        if not count:
-            kinds[name] = synthetic.Choice([])
-        elif name == SALARY:
-            kinds[name] = synthetic.Normal(mean, deviation or 0.0, digits=2, floor=SALARY_FLOOR)
-        else:
-            kinds[name] = synthetic.UniformInteger(round(low), round(high) + 1)
-    invented = synthetic.generate_table(spark, rows, kinds)
-    return invented.select([F.col(field.name).cast(field.dataType) for field in EMPLOYEE])
-
-
 def derive_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant a length of service: a random part of the years since age 21, at most 35."""
     derived = targets.derive_bounded(

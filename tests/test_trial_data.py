@@ -1,12 +1,13 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
+from tablewright.operators import defects
 from tablewright.plans import trial_data
-from tablewright.plans.cleaning_sql import CLEAN_EMPLOYEES
 from tablewright.plans.employees_sql import RECORDS
-from tablewright.sources import synthetic
 from tablewright.sources.tables import EMPLOYEE_FIELDS
-from tests.support import assert_rows, read_csv_folder, run_sql
+from tests.support import read_csv_folder, run_sql
 
 
 @pytest.fixture
@@ -85,26 +86,6 @@ def test_attrition_follows_from_its_logit_and_the_shown_draws(spark, data_dir, r
     assert found.noise.std() == pytest.approx(0.65, rel=3 / len(raw) ** 0.5)
 
 
-def test_generated_columns_have_their_distributions(spark):
-    columns = {
-        "id": synthetic.Sequential(start=1001),
-        "whole": synthetic.UniformInteger(-2, 3),
-        "real": synthetic.Uniform(2, 4),
-        "pay": synthetic.Normal(100, 10, digits=1, floor=80),
-        "even": synthetic.Choice(["a", "b"]),
-        "weighted": synthetic.Choice(["rare", "never", "common"], weights=[1, 0, 4]),
-    }
-    table = synthetic.generate_table(spark, 50_000, columns).toArrow().to_pandas()
-    assert list(table.id) == list(range(1001, 51_001))
-    assert set(table.whole) == {-2, -1, 0, 1, 2}
-    assert table.real.quantile([0, 0.5, 1]).tolist() == pytest.approx([2, 3, 4], abs=0.02)
-    assert (table.pay.min(), table.pay.median()) == pytest.approx((80, 100), abs=0.2)
-    assert table.pay.equals(table.pay.round(1))
-    assert (table.even == "a").mean() == pytest.approx(0.5, abs=0.01)
-    shares = table.weighted.value_counts(normalize=True, dropna=False).to_dict()
-    assert shares == pytest.approx({"common": 0.8, "rare": 0.2}, abs=0.01)
-
-
 def test_all_defects_together_equal_their_parts(spark, sample_dir, tmp_path):
     dirty = by_row(trial_data.inject_all_defects(spark, sample_dir, str(tmp_path)))
     blanked = by_row(trial_data.inject_nulls(spark, sample_dir)).set_index("row_id")
@@ -114,28 +95,14 @@ def test_all_defects_together_equal_their_parts(spark, sample_dir, tmp_path):
     assert dirty[["age", "department", "city"]].equals(expected[["age", "department", "city"]])
     factors = (dirty.monthly_salary / expected.monthly_salary).round(9).value_counts()
     assert set(factors.index) == {1, 4.5}
-    assert factors[4.5] <= 3 * len(dirty) // 266
+    grown = trial_data.inject_duplicates(spark, sample_dir)
+    picks = defects.inject_outliers(grown, "row_id", "monthly_salary", Fraction(3, 266), 4.5)
+    picked = by_row(picks).picked
+    assert picked.sum() == 3 * len(dirty) // 266
+    assert factors[4.5] == (picked & expected.monthly_salary.notna()).sum()
     assert len(read_csv_folder(tmp_path / "dirty")[1]) == len(dirty)
 
 
-def test_invented_employees_resemble_the_cleaned_export(spark, sample_dir):
-    real = run_sql(sample_dir, CLEAN_EMPLOYEES).to_pandas()
-    invented = trial_data.synthesize_employees(spark, sample_dir).toArrow().to_pandas()
-    assert invented.dtypes.equals(real.dtypes.drop("row_id"))
-    assert invented.employee_id.nunique() == len(real)
-    assert set(invented.age) == set(real.age)
-    assert invented.monthly_salary.mean() == pytest.approx(real.monthly_salary.mean(), rel=0.01)
-    shares = [table.city.value_counts(normalize=True).to_dict() for table in (invented, real)]
-    assert shares[0] == pytest.approx(shares[1], abs=0.01)
-
-
-def test_fields_without_values_stay_empty_in_invented_employees(spark, barren_dir):
-    expected = [(number, None, "Male", None, "Ashton", None, None, 3, "No") for number in (1, 2)]
-    assert_rows(trial_data.synthesize_employees(spark, barren_dir), expected)
-
-
-@pytest.mark.parametrize(
-    "job", [trial_data.sample_exact, trial_data.inject_all_defects, trial_data.synthesize_employees]
-)
+@pytest.mark.parametrize("job", [trial_data.sample_exact, trial_data.inject_all_defects])
 def test_an_empty_export_stays_empty(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
