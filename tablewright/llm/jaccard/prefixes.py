@@ -124,14 +124,15 @@ def _postings(
         short = bucket << _BUCKET_SHIFT | ordinary & (1 << _BUCKET_SHIFT) - 1
         yield _pack(bucket, doc_ids[rows[~is_common]], short)
 
-        # Common shingles come last, so they matter only where the others don't fill the prefix.
+        # Common shingles come last. Of those beyond the prefix only the number is sent, negated.
         rows = rows[is_common]
         places = common_places[np.searchsorted(common_shingles, shingles[is_common])]
         held = np.bincount(rows, minlength=len(sizes))
         in_prefix = ranges(sizes - held, held) < similarity.prefix_length(sizes)[rows]
         ranks = _COMMON << _FREQUENCY_SHIFT | places[np.lexsort((places, rows))][in_prefix]
-        owners = doc_ids[rows[in_prefix]]
-        yield _pack(-1 - _home(owners, buckets), owners, ranks)
+        shortened, withheld = np.unique(rows[~in_prefix], return_counts=True)
+        owners = doc_ids[np.concatenate([rows[in_prefix], shortened])]
+        yield _pack(-1 - _home(owners, buckets), owners, np.concatenate([ranks, -withheld]))
 
 
 def _ranked(packets: pa.Table, is_ranked: bool, buckets: int) -> pa.Table:
@@ -153,11 +154,15 @@ def _prefix_entries(packets: pa.Table, sets: pa.Table, similarity: Similarity) -
     doc_ids, ranks = _unpack(packets)
     chosen = np.flatnonzero(np.isin(doc_ids, wanted))
     chosen = chosen[np.lexsort((ranks[chosen], doc_ids[chosen]))]
-    doc_ids, ranks = doc_ids[chosen], ranks[chosen]
-    sizes = sets["size"].to_numpy()[np.searchsorted(wanted, doc_ids)]
-    # The shingles that did not come back are unique, and stand before all of these.
-    starts, shared = run_lengths(doc_ids)
-    positions = ranges(sizes[starts] - shared, shared)
+    rows, ranks = np.searchsorted(wanted, doc_ids[chosen]), ranks[chosen]
+    withheld = np.zeros(len(wanted), np.int64)
+    withheld[rows[ranks < 0]] = -ranks[ranks < 0]
+    rows, ranks = rows[ranks >= 0], ranks[ranks >= 0]
+
+    # The shingles that are not accounted for are unique, and stand before all others.
+    shared, sizes = np.bincount(rows, minlength=len(wanted)), sets["size"].to_numpy()
+    positions = ranges(sizes - withheld - shared, shared)
+    doc_ids, sizes = wanted[rows], sizes[rows]
     entries = pa.table({"doc_id": doc_ids, "size": sizes, "position": positions, "rank": ranks})
     return entries.filter(positions < similarity.prefix_length(sizes))
 
