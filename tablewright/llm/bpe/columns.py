@@ -24,6 +24,7 @@ def encode(
     tokenizer: str | Path,
     *,
     packed: bool = False,
+    round_trip: bool = False,
     keep_text: bool = True,
     text: str = "text",
 ) -> DataFrame:
@@ -32,17 +33,20 @@ def encode(
     No special token is added, but one written in the text gets its id. The ids are an array of
     integers or, if ``packed``, bytes of little-endian unsigned 32-bit integers, as trainers read
     them. Every row comes back, and a null text has no tokens, like an empty one.
+
+    ``round_trip`` also adds what :func:`decode` would, without a second Python worker per task.
     """
     definition = _read(tokenizer)
 
     def encode_batch(texts: pa.Array) -> list[pa.Array]:
-        rows = list(map(load(definition).encode, texts.fill_null("").to_pylist()))
-        if packed:
-            return [pa.array(rows, pa.binary()), _counts(rows)]
-        ids = np.frombuffer(b"".join(rows), ID_TYPE).astype(np.int32)
-        return [list_array(ids, _counts(rows)), _counts(rows)]
+        loaded = load(definition)
+        rows = list(map(loaded.encode, texts.fill_null("").to_pylist()))
+        ids, counts = np.frombuffer(b"".join(rows), ID_TYPE), _counts(rows)
+        column = pa.array(rows, pa.binary()) if packed else list_array(ids.astype(np.int32), counts)
+        return [column, counts, loaded.decode(ids, counts)] if round_trip else [column, counts]
 
     added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    added += ", decoded string" if round_trip else ""
     return with_computed(docs, text, encode_batch, added, consume=not keep_text)
 
 

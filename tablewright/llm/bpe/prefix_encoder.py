@@ -6,9 +6,12 @@ token: among the tokens that end there, the only one compatible with the last to
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 
 import ahocorasick
 
+REMEMBERED_PAIRS = 50_000
+
 _FIRST_LETTER = 0x10000
 
 
@@ -45,16 +48,17 @@ class PrefixEncoder:
         for number, spelling in enumerate(spellings):
             self._suffixes.add_word(spelling, number)
         self._suffixes.make_automaton()
+        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._compatible)
 
     def encode(self, word: str) -> list[int]:
         """The ids of a word. Characters that the vocabulary lacks are skipped."""
         symbols = [*word[:-1], word[-1:] + self._word_end]
         spelling = "".join(filter(None, map(self._letters.get, symbols)))
-        lengths, last = self._lengths, []
+        lengths, may_follow, last = self._lengths, self._may_follow, []
         for end, token in self._suffixes.iter(spelling):
             if end == len(last):
                 before = end - lengths[token]
-                if before < 0 or self._compatible(last[before], token):
+                if before < 0 or may_follow(last[before], token):
                     last.append(token)
 
         ids, end = [], len(spelling) - 1

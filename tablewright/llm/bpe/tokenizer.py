@@ -19,7 +19,7 @@ from tablewright.llm.batches import list_array, offsets_of
 from tablewright.llm.bpe.prefix_encoder import PrefixEncoder
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()

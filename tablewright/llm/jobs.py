@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm import mixing
-from tablewright.llm.bpe.columns import decode, encode, tokenizer_file
+from tablewright.llm.bpe.columns import encode, tokenizer_file
 from tablewright.llm.expressions import word_count
 from tablewright.llm.html.extraction import extract_main_text, fit_block_classifier
 from tablewright.llm.jaccard.join import jaccard_join
@@ -43,7 +43,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Replace ``text`` by packed ``token_ids``, their number, and digests to audit both ways."""
-    decoded = decode(encode(docs, tokenizer, packed=True, keep_text=False), tokenizer)
+    decoded = encode(docs, tokenizer, packed=True, round_trip=True, keep_text=False)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("decoded")
 
