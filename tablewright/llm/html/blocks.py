@@ -26,6 +26,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{1,9})[0-9]*")
 @dataclass(eq=False, slots=True)
 class Element:
     tag: str
+    attributes: str = ""
     parent: "Element | None" = None
     role: markup.Role = markup.Role.PLAIN
     is_hidden: bool = False
@@ -106,7 +107,8 @@ class _Reader:
         role = markup.role_of(tag, attributes)
         is_hidden = outer.is_hidden or role is markup.Role.HIDDEN
         is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
-        element = Element(tag, container, role, is_hidden, is_link, outer.is_inline_boilerplate)
+        inherited = is_hidden, is_link, outer.is_inline_boilerplate
+        element = Element(tag, attributes, container, role, *inherited)
         if is_block and not is_hidden:
             self.end_block()
             self.page.elements.append(container := element)

@@ -11,9 +11,10 @@ from tablewright.llm.html.markup import Role
 
 MAIN_SHARE = 0.6
 """The share of an element's prose that a child must hold for the article to be sought there."""
-TITLED_WEIGHT = 4
-"""How many times prose counts when it comes with a title or is marked as content."""
+SIGN_WEIGHT = 4
+"""How many times prose counts for coming with a title, and again for being marked as content."""
 NOTICE_LENGTH = 300
+MENU_LINKS = 3
 
 # Phrases of legal notices and appeals, and headings under which the article is over.
 _NOTICE = re.compile(
@@ -50,10 +51,16 @@ class Evidence(NamedTuple):
 
 def weigh(page: Page) -> Evidence:
     marks = _marks(page)
-    block_marks = [-1 if block.is_boilerplate else marks[block.element] for block in page.blocks]
-    possible = [block for block, mark in zip(page.blocks, block_marks) if mark >= 0]
-    inside = {_main_element(page, possible, marks)}
-    inside.update(element for element in page.elements if element.parent in inside)
+    ruled_out = [block.is_boilerplate or marks[block.element] < 0 for block in page.blocks]
+    inside = {_main_element(page, ruled_out)}
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    # Teasers and whole columns are marked as content too, so that counts only in the main element.
+    block_marks = [
+        -1 if is_out else marks[block.element] * (block.element in inside)
+        for block, is_out in zip(page.blocks, ruled_out)
+    ]
     return Evidence([_features(b, b.element in inside) for b in page.blocks], block_marks)
 
 
@@ -93,6 +100,7 @@ def _marks(page: Page) -> dict[Element, int]:
         tag: _totals(page, [(element, 1) for element in page.elements if element.tag == tag])
         for tag in ("h1", "article", "main")
     }
+    content = _totals(page, [(one, 1) for one in page.elements if one.role is Role.CONTENT])
     afterwords = {
         block.element
         for block in page.blocks
@@ -101,13 +109,14 @@ def _marks(page: Page) -> dict[Element, int]:
     root, *others = page.elements
 
     def is_misleading(element: Element) -> bool:
-        """An article's own header, or a form or an unclosed menu around the whole article."""
+        """An article's own header, or a wrapper, form or unclosed menu around the article."""
         if element.tag in markup.HEADINGS | {"header"} and marks[element.parent] > 0:
             return True
         if element.tag == "form" and prose[element] > 0.9 * prose[root]:
             return prose[element] > 3 * NOTICE_LENGTH or element in holds["h1"]
         is_landmark = element.tag in markup.BOILERPLATE_TAGS - {"form"}
         has_article = element in holds["h1"] and (not is_landmark or element in holds["article"])
+        has_article |= not is_landmark and 0 < content[element] == content[root]
         is_within = marks[element.parent] > 0 or 2 * prose[element] > prose[root]
         return element in holds["main"] or (has_article and is_within)
 
@@ -124,24 +133,37 @@ def _marks(page: Page) -> dict[Element, int]:
     return marks
 
 
-def _main_element(page: Page, blocks: list[Block], marks: dict[Element, int]) -> Element:
+def _main_element(page: Page, ruled_out: list[bool]) -> Element:
     """Walk down from the root for as long as one container holds most of the prose."""
+    blocks = [block for block, is_out in zip(page.blocks, ruled_out) if not is_out]
     prose = _prose(page, blocks)
-    favoured = _totals(
-        page, [(b.element, 1) for b in blocks if b.element.tag == "h1" or marks[b.element] > 0]
-    )
+    counts = _totals(page, [(block.element, 1) for block in blocks])
+    links = _totals(page, [(block.element, 1) for block in page.blocks if block.link_share > 0.5])
+    titled = _totals(page, [(one, 1) for one in prose if one.tag == "h1"])
+    marked = _totals(page, [(one, 1) for one in prose if one.role is Role.CONTENT])
     children = defaultdict(dict)
     for element, amount in prose.items():
-        children[element.parent][element] = amount * (TITLED_WEIGHT if element in favoured else 1)
+        signs = (element in titled) + (element in marked)
+        children[element.parent][element] = amount * SIGN_WEIGHT**signs
+
+    def is_only_a_part(part: Element) -> bool:
+        """A paragraph or a list, one of several like sections, or the text beside a title."""
+        whole, others = part.parent, children[part.parent].keys() - {part}
+        tags = {other.tag for other in others}
+        if part.tag in markup.TEXT or (counts[part] == 1 and whole.tag not in markup.OUTERMOST):
+            return True
+        if "h1" in tags and ("p" in tags or links[whole] < MENU_LINKS):
+            return True
+        has_twin = any((o.tag, o.attributes) == (part.tag, part.attributes) for o in others)
+        return has_twin and links[whole] < MENU_LINKS and whole.tag not in markup.OUTERMOST
 
     main = page.elements[0]
     while main.tag != "article" and (weights := children[main]):
         own = prose[main] - sum(prose[child] for child in weights)
         heaviest = max(weights, key=weights.get)
-        tags = {child.tag for child in weights}
-        is_text = heaviest.tag in markup.PARAGRAPHS | markup.HEADINGS | {"ul", "ol", "dl"}
-        is_article = "h1" in tags and "p" in tags
-        if is_text or is_article or weights[heaviest] <= MAIN_SHARE * (own + sum(weights.values())):
+        if weights[heaviest] <= MAIN_SHARE * (own + sum(weights.values())):
+            break
+        if is_only_a_part(heaviest):
             break
         main = heaviest
     return main

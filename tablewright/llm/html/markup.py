@@ -24,6 +24,8 @@ BLOCK = HEADINGS | PARAGRAPHS | _set(
     "figure footer form header hgroup html legend li main menu nav ol search section summary "
     "table tbody td tfoot th thead tr ul"
 )
+TEXT = HEADINGS | PARAGRAPHS | _set("dl ol ul")
+OUTERMOST = _set("page html body")
 VOID = _set("area base br col embed hr img input link meta param source track wbr")
 RAW_TEXT = _set("iframe noembed noframes noscript script style textarea title")
 UNREAD = _set("audio button canvas datalist object select svg template video")

@@ -20,7 +20,7 @@ from tablewright.llm.html.min_cut import source_side
 from tablewright.storage import local_table
 from tests.llm.corpus import assert_clashes_survive, prose, sample_rows, with_clashes
 
-TITLE, FIRST, SHORT, LAST = "A title", prose(1, 60) + ".", "Yes.", prose(2, 45) + "."
+TITLE, FIRST, SHORT, LAST = "A title", prose(1, 110) + ".", "Yes.", prose(2, 45) + "."
 ARTICLE = "\n\n".join([TITLE, FIRST, SHORT, LAST])
 PARAGRAPHS = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 BODY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
@@ -46,6 +46,11 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{FIRST}<br><br>{SHORT}<br> <br>{LAST}",
     "sections": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div><p>{FIRST}</p><p>{SHORT}</p></div>"
     f"<div><p>{LAST}</p></div></div>",
+    "uneven sections": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><section><div>{FIRST}</div>"
+    f"<div>{SHORT}</div></section><section><div>{LAST}</div></section></div>",
+    "misnamed wrapper": f"<div class='content-sidebar-wrap'><div class=entry><h2>{TITLE}</h2>"
+    f"{PARAGRAPHS}</div><div class=sidebar>{BLURB}</div></div>",
+    "comments in main": f"<main><article>{BODY}</article><div class=x9>{CHATTER}</div></main>",
     "teasers": f"<article>{BODY}</article><div><article><h2><a href=/x>More</a></h2>{BLURB}",
 }
 
