@@ -62,8 +62,9 @@ def remove_boilerplate_lines(
 
     positions = F.col(removal)["positions"]
     shortened = F.when(positions.isNotNull(), _without_lines(named(text), positions))
+    # A hash join on the short list spares sorting the texts.
     return (
-        docs.join(removals, identity == F.col(removal)["document"], "left")
+        docs.join(removals.hint("shuffle_hash"), identity == F.col(removal)["document"], "left")
         .withColumn("n_lines_removed", F.coalesce(F.array_size(positions), F.lit(0)).cast("long"))
         .withColumn(text, shortened.otherwise(named(text)))
         .drop(removal)
