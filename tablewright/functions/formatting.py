@@ -1,5 +1,8 @@
 """Values as display text for reports, the same in every locale."""
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
@@ -9,6 +12,7 @@ AMOUNTS_ABOVE = 1000
 
 _LONG_LIMIT = 2.0**63
 _SIX_DIGITS = "0.#####E00"
+_GROUP = 10**9
 
 
 def format_cell(value: Column, data_type: DataType) -> Column:
@@ -18,6 +22,7 @@ def format_cell(value: Column, data_type: DataType) -> Column:
     number = value.cast("double")
     return (
         F.when(number.isNull() | F.isnan(number), MISSING_TEXT)
+        .when(F.abs(number) == math.inf, F.when(number > 0, "inf").otherwise("-inf"))
         .when(number > AMOUNTS_ABOVE, _format_amount(number))
         .otherwise(format_significant(number))
     )
@@ -35,9 +40,60 @@ def format_significant(number: Column) -> Column:
 
 def _scientific(number: Column) -> Column:
     # The JVM rounds ties in whole doubles upwards, but those in integers to even.
-    is_whole = (number == F.rint(number)) & (F.abs(number) < _LONG_LIMIT)
-    as_integer = _by_pattern(number.cast("long"), _SIX_DIGITS)
-    return F.when(is_whole, as_integer).otherwise(_by_pattern(number, _SIX_DIGITS))
+    is_extreme = (F.abs(number) >= _LONG_LIMIT) | (F.abs(number) < sys.float_info.min)
+    return (
+        F.when(is_extreme & (number != 0), _from_exact_digits(number))
+        .when(number == F.rint(number), _by_pattern(number.cast("long"), _SIX_DIGITS))
+        .otherwise(_by_pattern(number, _SIX_DIGITS))
+    )
+
+
+def _from_exact_digits(number: Column) -> Column:
+    def rounded(digits: Column) -> Column:
+        # Twelve digits and a thirteenth that stands for all the rest round like the whole number.
+        rest = F.when(F.substr(digits, F.lit(13)).rlike("[1-9]"), 1).otherwise(0)
+        leading = F.left(digits, F.lit(12)).cast("long") * 10 + rest
+        short = F.split(_by_pattern(leading * F.signum(number).cast("int"), _SIX_DIGITS), "E")
+        shift = F.length(digits) - 13 + F.least(_binary_exponent(number), F.lit(0))
+        return F.concat(short[0], F.lit("E"), (short[1].cast("int") + shift).cast("string"))
+
+    return F.transform(F.array(_exact_digits(number)), rounded)[0]
+
+
+def _binary_exponent(number: Column) -> Column:
+    """A power of two of which the number is a whole multiple, with under 60 bits."""
+    return F.greatest(F.floor(F.log2(F.abs(number))).cast("int") - 54, F.lit(-1074))
+
+
+def _exact_digits(number: Column) -> Column:
+    """All decimal digits of ``m * 2**e``, by long multiplication in groups of nine, lowest first.
+
+    For a negative ``e`` they are those of ``m * 5**-e``.
+    """
+    exponent = _binary_exponent(number)
+    power, base = F.abs(exponent), F.when(exponent < 0, 5).otherwise(2)
+    # The first step, by a factor of 1, only spreads the mantissa over two groups.
+    full_steps = F.array_repeat(F.pow(base, 12), (power / 12).cast("int"))
+    factors = F.concat(F.array(F.lit(1.0), F.pow(base, power % 12)), full_steps).cast("array<long>")
+    mantissa = (F.abs(number) / F.pow(2, exponent)).cast("long")
+    zero = F.lit(0).cast("long")
+
+    def overflow(value: Column) -> Column:
+        return F.call_function("div", value, F.lit(_GROUP))
+
+    def times(groups: Column, factor: Column) -> Column:
+        """Each group takes the overflow of the one below, but passes none of that on yet."""
+        own, below = F.array_append(groups, zero), F.array_prepend(groups, zero)
+        return F.zip_with(own, below, lambda a, b: a * factor % _GROUP + overflow(b * factor))
+
+    def write(state: Column, group: Column) -> Column:
+        total = group + state["carry"]
+        digits = F.concat(F.lpad((total % _GROUP).cast("string"), 9, "0"), state["digits"])
+        return F.struct(overflow(total).alias("carry"), digits.alias("digits"))
+
+    groups = F.array_append(F.aggregate(factors, F.array(mantissa), times), zero)
+    written = F.aggregate(groups, F.struct(zero.alias("carry"), F.lit("").alias("digits")), write)
+    return F.ltrim(written["digits"], F.lit("0"))
 
 
 def _shortest_form(scientific: Column) -> Column:
@@ -48,13 +104,14 @@ def _shortest_form(scientific: Column) -> Column:
 
 
 def _format_amount(amount: Column) -> Column:
-    """Thousands commas and two decimals; exact below 2**63, and to 17 digits from there on."""
+    """Thousands commas and two decimals."""
     # Above 1000 the fraction has so few bits that multiplying it by 100 loses none.
     cents = F.rint((amount - F.floor(amount)) * 100).cast("long")
     units = F.floor(amount) + (cents == 100).cast("long")
     decimals = F.lpad((cents % 100).cast("string"), 2, "0")
     exact = F.concat_ws(".", F.format_number(units, 0), decimals)
-    return F.when(amount < _LONG_LIMIT, exact).otherwise(F.format_number(amount, 2))
+    huge = F.regexp_replace(_exact_digits(amount), r"\B(?=(?:\d{3})+$)", ",")
+    return F.when(amount < _LONG_LIMIT, exact).otherwise(F.concat(huge, F.lit(".00")))
 
 
 def _by_pattern(number: Column, pattern: str) -> Column:

@@ -1,6 +1,7 @@
 import math
 import random
 import struct
+import sys
 from fractions import Fraction
 
 import numpy as np
@@ -51,8 +52,10 @@ def test_cells_are_formatted_from_the_exact_binary_value(spark):
     edges = [0.0, -0.0, 1000.0, 1000.001, 999.9999, 1999.999, 1e-4, 9.999996e-5, -1e100]
     ordinary = [round(rng.uniform(-3000, 3000), rng.randrange(6)) for _ in range(3000)]
     any_bits = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3000)]
-    extreme = [value for value in any_bits if value < 2**63 and abs(value) >= 1e-300]
-    values = [*ties, *edges, 2e15 + 0.25, *ordinary, *extreme]
+    huge = [2.0**63, -(2.0**63), 2.0**70 - 2.0**17, -1.234565e20, sys.float_info.max, math.inf]
+    tiny = [5e-324, -1e-320, 1.234565e-308, 9.999996e-310, sys.float_info.min]
+    numbers = [value for value in any_bits if not math.isnan(value)]
+    values = [*ties, *edges, 2e15 + 0.25, *ordinary, *numbers, *huge, *tiny]
     expected = [format(value, ",.2f" if value > 1000 else "g") for value in values]
     values += [None, math.nan]
     found = evaluate(spark, lambda value: format_cell(value, DoubleType()), values, "double")
