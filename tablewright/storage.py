@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import named
+
 SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_BYTES = 8 << 20
+SMALL_ROW_BYTES = 4096
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
@@ -126,10 +129,14 @@ def local_table(
 
 def fetch_if_small(df: DataFrame) -> DataFrame | None:
     """An in-memory copy of ``df`` if it is within the small-table limits, else None."""
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
+    # Long rows come back as nulls, so that even finding out fetches a bounded number of bytes.
+    fits = F.octet_length(F.to_json(F.struct("*"))) <= SMALL_ROW_BYTES
+    cells = (F.when(fits, named(name)).alias(name) for name in df.columns)
+    head = df.select(fits.alias("_fits"), *cells).limit(SMALL_TABLE_ROWS + 1).toArrow()
+    all_fit = all(head[0].unique().to_pylist())
+    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES or not all_fit:
         return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+    return df.sparkSession.createDataFrame(head.remove_column(0), df.schema)
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -156,6 +163,24 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(markers) or []]
 
 
+class OwnFolders:
+    """The folders that this object made, which are the only ones it will remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def make(self, folder: str) -> None:
+        filesystem, path = _hadoop_path(self._spark, folder)
+        if not filesystem.exists(path) and filesystem.mkdirs(path):
+            self._made.add(folder)
+
+    def remove(self, folder: str) -> None:
+        if folder in self._made:
+            self._made.remove(folder)
+            filesystem, path = _hadoop_path(self._spark, folder)
+            filesystem.delete(path, True)
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

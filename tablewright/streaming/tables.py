@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import named
 from tablewright.operators.duplicates import first_per_key
 from tablewright.operators.rows import select_columns
-from tablewright.storage import finished_folders, local_table, replacing
+from tablewright.storage import OwnFolders, finished_folders, local_table, replacing
+
+BROADCAST_CHANGES = 2_000_000
+"""The hashes of up to so many changed keys are broadcast; with more, all rows are merged."""
 
 _SEED_BATCH = -1
 
@@ -24,10 +28,10 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        replacing(select_columns(rows, self.schema.names)).parquet(self._folder(batch_id))
+        replacing(select_columns(rows, self.schema.names)).parquet(self.folder(batch_id))
 
     def batch_ids(self) -> list[int]:
-        folders = finished_folders(self.spark, self._folder("*"))
+        folders = finished_folders(self.spark, self.folder("*"))
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -35,9 +39,9 @@ class AppendTable:
         wanted = self.batch_ids() if batch_ids is None else batch_ids
         if not wanted:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, wanted))
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder, wanted))
 
-    def _folder(self, batch_id: int | str) -> str:
+    def folder(self, batch_id: int | str) -> str:
         return posixpath.join(self.path, f"batch_id={batch_id}")
 
 
@@ -45,8 +49,9 @@ class UpsertTable:
     """One row per key: that with the highest ``version`` columns, in whatever order rows came.
 
     Rewriting a large table for every small batch would cost more than the stream itself. So a batch
-    stores just its changes, which readers merge into the last snapshot, and only every
-    ``snapshot_every`` batches is that merge stored as a new snapshot.
+    stores just its changes, and readers merge only the changed keys; all other rows of the last
+    snapshot pass by without a shuffle. Every ``snapshot_every`` batches the result is stored as a
+    new snapshot. What that supersedes is removed, unless an earlier run wrote it.
     """
 
     def __init__(
@@ -63,28 +68,48 @@ class UpsertTable:
         self._keys = keys
         self._version = version
         self._snapshot_every = snapshot_every
+        self._own = OwnFolders(spark)
+        self._snapshot = self._snapshots.batch_ids()[-1:]
+        self._pending = {batch for batch in self._changes.batch_ids() if not self._is_merged(batch)}
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with these rows, one per key, unless it has been started before."""
-        if not self._snapshots.batch_ids():
-            self._snapshots.append(rows, _SEED_BATCH)
+        if not self._snapshot:
+            self._write(self._snapshots, rows, _SEED_BATCH)
+            self._snapshot = [_SEED_BATCH]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._changes.append(self._latest(rows), batch_id)
-        _, pending = self._live_batches()
-        if len(pending) >= self._snapshot_every:
-            self._snapshots.append(self.read(), batch_id)
+        if self._is_merged(batch_id):
+            return
+        self._write(self._changes, self._latest(rows), batch_id)
+        self._pending.add(batch_id)
+        if len(self._pending) >= self._snapshot_every:
+            self._write(self._snapshots, self.read(), batch_id)
+            for table, batches in (self._snapshots, self._snapshot), (self._changes, self._pending):
+                for batch in batches:
+                    self._own.remove(table.folder(batch))
+            self._snapshot, self._pending = [batch_id], set()
 
     def read(self) -> DataFrame:
-        snapshot, pending = self._live_batches()
-        stored = self._snapshots.read(snapshot)
-        return self._latest(stored.unionByName(self._changes.read(pending))) if pending else stored
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the changes that came after it."""
-        snapshot = self._snapshots.batch_ids()[-1:]
-        merged_up_to = max(snapshot, default=_SEED_BATCH)
-        return snapshot, [batch for batch in self._changes.batch_ids() if batch > merged_up_to]
+        stored = self._snapshots.read(self._snapshot)
+        if not self._pending:
+            return stored
+        changes = self._changes.read(sorted(self._pending))
+        if not self._snapshot or changes.count() > BROADCAST_CHANGES:
+            return self._latest(stored.unionByName(changes))
+        # A row whose key only shares a changed key's hash is merged with nothing, and stays.
+        key_hash = F.xxhash64(*map(named, self._keys))
+        changed = F.broadcast(changes.select(key_hash.alias("_changed")))
+        is_changed = key_hash == F.col("_changed")
+        merged = self._latest(stored.join(changed, is_changed, "left_semi").unionByName(changes))
+        return stored.join(changed, is_changed, "left_anti").unionByName(merged)
+
+    def _is_merged(self, batch_id: int) -> bool:
+        return batch_id <= max(self._snapshot, default=_SEED_BATCH)
+
+    def _write(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+        self._own.make(table.folder(batch_id))
+        table.append(rows, batch_id)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, [F.desc_nulls_last(name) for name in self._version])

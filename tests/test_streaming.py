@@ -110,3 +110,32 @@ def test_upserts_keep_the_highest_version_across_snapshots_and_replays(spark, tm
     table.seed(rows(("too late", None)))
     assert_rows(table.read(), [("a", 5), ("b", 3), ("kept", None)])
     assert (tmp_path / "snapshots" / "batch_id=1").exists()
+
+
+def test_a_small_batch_leaves_the_other_rows_unshuffled(spark, like_a_cluster, tmp_path, capsys):
+    seeded = spark.range(1000).selectExpr("id AS key", "0L AS version")
+    table = UpsertTable(spark, str(tmp_path), seeded.schema, ["key"], ["version"])
+    table.seed(seeded)
+    table.upsert(local_table(spark, [(7, 1), (None, 1)], "key long, version long"), 0)
+    assert_rows(table.read(), [(key, int(key in (7, None))) for key in [*range(1000), None]])
+    table.read().explain()
+    plan = capsys.readouterr().out
+    passing, merging = plan[: plan.index("Window")], plan[plan.index("Window") :]
+    assert "LeftAnti" in passing and "hashpartitioning" not in passing
+    assert merging.index("hashpartitioning") < merging.index("LeftSemi")
+
+
+def test_a_run_keeps_one_snapshot_and_leaves_those_of_earlier_runs(spark, tmp_path):
+    def rows(version):
+        return local_table(spark, [(version % 3, version)], "key long, version long")
+
+    def reopened():
+        return UpsertTable(spark, str(tmp_path), rows(0).schema, ["key"], ["version"], 8)
+
+    reopened().seed(rows(-1))
+    table = reopened()
+    for batch_id in range(50):
+        table.upsert(rows(batch_id), batch_id)
+    assert_rows(reopened().read(), [(0, 48), (1, 49), (2, 47)])
+    left = sorted(f"{path.parent.name} {path.name[9:]}" for path in tmp_path.glob("*/*"))
+    assert left == ["changes 48", "changes 49", "snapshots -1", "snapshots 47"]
