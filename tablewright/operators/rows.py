@@ -19,6 +19,11 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(all_quoted(columns))
 
 
+def by_position(df: DataFrame) -> DataFrame:
+    """The columns renamed "1", "2" and so on, for tables whose names Spark cannot tell apart."""
+    return df.toDF(*(str(place) for place in range(1, len(df.columns) + 1)))
+
+
 def float_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind in ("double", "float")]
 

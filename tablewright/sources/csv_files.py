@@ -1,9 +1,13 @@
 """CSV that survives a round trip: padding, quotes, line breaks and every digit are kept."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.session import session_settings
+from tablewright.operators.rows import by_position
 
 _DIALECT = {
     "header": True,
@@ -17,11 +21,27 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with a header. Null and empty text are empty fields."""
-    # Indicator columns are named after data values, which may differ in case only.
-    case_matters = len({name.lower() for name in df.columns}) < len(df.columns)
-    settings = {"spark.sql.caseSensitive": "true"} if case_matters else {}
-    with session_settings(df.sparkSession, settings):
-        df.write.csv(path, mode=mode, emptyValue="", lineSep="\n", **_DIALECT)
+    with _writable(df) as table:
+        table.write.csv(path, mode=mode, emptyValue="", lineSep="\n", **_DIALECT)
+
+
+@contextmanager
+def _writable(df: DataFrame) -> Iterator[DataFrame]:
+    """Names that differ only in case, as those of indicators may, need a case-sensitive session.
+
+    They get one of their own, since other jobs may be running in the caller's.
+    """
+    if len({name.lower() for name in df.columns}) == len(df.columns):
+        yield df
+        return
+    view, session = f"csv_{uuid.uuid4().hex}", df.sparkSession.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    by_position(df).createGlobalTempView(view)
+    try:
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        yield session.table(f"{database}.{view}").toDF(*df.columns)
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
