@@ -2,15 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from tablewright.catalog import all_jobs
 from tablewright.session import build_session
 from tablewright.sources.outputs import OutputFolder
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():

@@ -1,12 +1,14 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tablewright.plans import (
     cleaning,
+    decisions,
     experiments,
     exports,
     inspection,
@@ -28,17 +30,18 @@ _MODULES = (
     trial_data,
     training,
     experiments,
+    decisions,
     reports,
     monitoring,
     streams,
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start from a session."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

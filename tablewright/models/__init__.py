@@ -1,6 +1,6 @@
 """Supervised models.
 
-All learn from a table of examples with a unique integer ``id``, a numeric ``label`` and an array of
-``features``. A classifier's ``transform`` adds ``score``, its chance of label 1, and ``predicted``;
-a regressor's adds ``predicted``.
+All learn from a table of examples with a unique integer ``id``, a numeric ``label`` and dense or
+sparse ``features``. A classifier's ``transform`` adds ``score``, its chance of label 1, and
+``predicted``; a regressor's adds ``predicted``.
 """

@@ -1,53 +1,127 @@
-"""Turning a prepared table into the examples that models learn from."""
+"""Turning a prepared table into the examples that models learn from.
 
-from collections.abc import Collection, Mapping
+``features`` is either an array of numbers or sparse: a struct of its ``size`` and of the
+``indices`` and ``values`` that may differ from zero. Every model takes both.
+"""
+
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import wraps
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.functions.columns import named
 from tablewright.preparation.steps import Indicators
+from tablewright.storage import local_table
+
+
+class NoExamplesError(ValueError):
+    def __init__(self) -> None:
+        super().__init__("there are no examples to learn from")
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """Which columns make up the feature vector: plain ``numbers``, then ``packed`` indicators."""
+    """Which columns make up the features: plain ``numbers``, then the groups of ``indicators``."""
 
     numbers: tuple[str, ...]
-    packed: Mapping[str, list[str]]
+    indicators: Indicators
 
     @classmethod
     def of(cls, prepared: DataFrame, indicators: Indicators, exclude: Collection[str]) -> Self:
         """Every column of a prepared table, in table order, but for its key and its target."""
-        packed = indicators.names
-        numbers = (name for name in prepared.columns if name not in packed and name not in exclude)
-        return cls(tuple(numbers), packed)
+        others = {*indicators.widths, *exclude}
+        return cls(tuple(name for name in prepared.columns if name not in others), indicators)
 
     @property
     def names(self) -> list[str]:
-        return [*self.numbers, *(name for group in self.packed.values() for name in group)]
+        return [*self.numbers, *self.indicators.names]
 
     def vector(self) -> Column:
-        parts = [F.array([named(name) for name in self.numbers]), *map(named, self.packed)]
+        """All features as one array, from a table with packed indicators."""
+        numbers = F.array([named(name) for name in self.numbers])
+        parts = [numbers, *map(named, self.indicators.widths)]
         return F.concat(*(part.cast("array<double>") for part in parts))
 
     def examples(self, prepared: DataFrame, key: str, label: Column | None = None) -> DataFrame:
-        """``(id, features)``, and ``label`` if one is given.
+        """``(id, features)``, and ``label`` if one is given. A group of indicators takes one entry.
 
         After filling, only a column that had no values at all can be null. It says nothing about
         any row and counts as 0.
         """
-        columns = [named(key).alias("id"), self.vector().alias("features")]
-        if label is not None:
-            columns.append(label.cast("double").alias("label"))
-        zeroed = {name: F.coalesce(named(name), F.lit(0)) for name in self.numbers}
-        return prepared.withColumns(zeroed).select(columns)
+        indices = [F.lit(axis) for axis in range(len(self.numbers))]
+        values = [F.coalesce(named(name).cast("double"), F.lit(0.0)) for name in self.numbers]
+        size = len(self.numbers)
+        for group, width in self.indicators.widths.items():
+            if width:
+                place = _place_of_one(prepared, group)
+                indices.append(size + F.greatest(place, F.lit(0)))
+                values.append((place >= 0).cast("double"))
+                size += width
+        features = _sparse(F.lit(size), F.array(indices), F.array(values))
+        labels = [] if label is None else [label.cast("double").alias("label")]
+        return prepared.select(named(key).alias("id"), features.alias("features"), *labels)
+
+
+def sparse_features(examples: DataFrame) -> Column:
+    features = F.col("features")
+    if not _is_array(examples, "features"):
+        return features
+    return _sparse(F.size(features), F.sequence(F.lit(0), F.size(features) - 1), features)
+
+
+def dense_features(examples: DataFrame) -> Column:
+    features = F.col("features")
+    if _is_array(examples, "features"):
+        return features
+
+    def value_at(zero: Column, axis: Column) -> Column:
+        entry = F.array_position(features["indices"], axis).cast("int") - 1
+        return F.coalesce(F.get(features["values"], entry), zero)
+
+    return F.transform(F.array_repeat(F.lit(0.0), features["size"]), value_at)
+
+
+def feature_count(examples: DataFrame) -> int:
+    return examples.select(sparse_features(examples)["size"]).first()[0]
 
 
 def count_examples(examples: DataFrame) -> int:
-    """The number of examples to learn from; having none is an error."""
-    if not (count := examples.count()):
-        raise ValueError("there are no examples to learn from")
+    """The number of labelled examples; having none is an error."""
+    if not (count := examples.agg(F.count("label")).first()[0]):
+        raise NoExamplesError
     return count
+
+
+def empty_without_examples[Job: Callable[..., DataFrame]](schema: str) -> Callable[[Job], Job]:
+    """Make a job return no rows, in this schema, if its model has nothing to learn from."""
+
+    def decorate(job: Job) -> Job:
+        @wraps(job)
+        def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return job(spark, *arguments, **options)
+            except NoExamplesError:
+                return local_table(spark, [], schema)
+
+        return run
+
+    return decorate
+
+
+def _sparse(size: Column, indices: Column, values: Column) -> Column:
+    parts = F.struct(size, indices, values)
+    return parts.cast("struct<size: int, indices: array<int>, values: array<double>>")
+
+
+def _is_array(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, ArrayType)
+
+
+def _place_of_one(prepared: DataFrame, group: str) -> Column:
+    if _is_array(prepared, group):
+        return F.array_position(named(group), 1).cast("int") - 1
+    return named(group)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named, quoted
 from tablewright.functions.numeric import percentage
 from tablewright.functions.text import normalize_text
+from tablewright.operators.joins import join_small
 from tablewright.operators.ordering import with_rank
 from tablewright.operators.rows import drop_missing, stack_columns
 
-MAX_VOCABULARY = 100_000
-
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, category, row_count)`` for every value that is not null."""
@@ -28,48 +27,37 @@ def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_rank(value_counts(df, columns), commonest_first, "count_rank", "column_name")
 
 
+def tidy_value_counts(
+    df: DataFrame, columns: Sequence[str], normalized: Collection[str]
+) -> DataFrame:
+    """The value counts, with the ``normalized`` columns tidied once for each spelling."""
+    counts, category = value_counts(df, columns), F.col("category")
+    if not normalized:
+        return counts
+    tidy = F.when(F.col("column_name").isin(*normalized), normalize_text(category))
+    merged = counts.groupBy("column_name", tidy.otherwise(category).alias("category"))
+    return merged.agg(F.sum("row_count").alias("row_count"))
+
+
 def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, category, code)``: the 0-based rank of any number of distinct values."""
-    distinct = value_counts(df, columns).drop("row_count")
-    ranked = with_rank(distinct, ["category"], "code", "column_name")
+    return with_codes(value_counts(df, columns).drop("row_count"))
+
+
+def with_codes(counts: DataFrame) -> DataFrame:
+    ranked = with_rank(counts, ["category"], "code", "column_name")
     return ranked.withColumn("code", F.col("code") - 1)
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """The commonest value of each text column, the smallest on ties; None if it has no values."""
-    if not columns:
-        return {}
-    commonest = F.min_by("category", F.struct(-F.col("row_count"), "category"))
-    found = dict(value_counts(df, columns).groupBy("column_name").agg(commonest).collect())
-    return {name: found.get(name) for name in columns}
-
-
-def frequencies(
-    df: DataFrame, columns: Sequence[str], normalized: Collection[str] = ()
-) -> dict[str, dict[str, int]]:
-    """Each column's values in sorted order with their counts; if ``normalized``, after tidying.
+    return commonest(value_counts(df, columns), columns) if columns else {}
 
-    These become part of a fitted model, so a column that looks like a list of identifiers is
-    refused rather than cut short.
-    """
-    if not columns:
-        return {}
-    counts = value_counts(df, columns)
-    if normalized:
-        category = F.col("category")
-        tidy = F.when(F.col("column_name").isin(*normalized), normalize_text(category))
-        counts = counts.groupBy("column_name", tidy.otherwise(category)).sum("row_count")
-    found = sorted(counts.limit(MAX_VOCABULARY + 1).collect())
-    if len(found) > MAX_VOCABULARY:
-        raise ValueError(f"{', '.join(columns)} hold more than {MAX_VOCABULARY} distinct values")
-    return {name: {value: n for owner, value, n in found if owner == name} for name in columns}
 
-
-def vocabularies(
-    df: DataFrame, columns: Sequence[str], normalized: Collection[str] = ()
-) -> dict[str, list[str]]:
-    """The sorted distinct values of each column, within the same limit."""
-    return {name: list(counts) for name, counts in frequencies(df, columns, normalized).items()}
+def commonest(counts: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
+    mode = F.min_by("category", F.struct(-F.col("row_count"), "category"))
+    found = dict(counts.groupBy("column_name").agg(mode).collect())
+    return {name: found.get(name) for name in columns}
 
 
 def spellings(df: DataFrame, column: str) -> DataFrame:
@@ -77,7 +65,7 @@ def spellings(df: DataFrame, column: str) -> DataFrame:
     counted = df.groupBy(named(column).alias("raw")).agg(F.count("*").alias("row_count"))
     raw = with_rank(counted.withColumn("clean", normalize_text(F.col("raw"))), ["raw"], "raw_rank")
     clean = with_rank(raw.select("clean").distinct(), ["clean"], "clean_rank")
-    return raw.join(clean, "clean", "left").select(
+    return join_small(raw, clean, "clean", spread_by="raw").select(
         "raw", "clean", "row_count", "raw_rank", "clean_rank"
     )
 

@@ -1,15 +1,17 @@
 """Row numbers and order-keeping operations that never put a large table in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import all_quoted, named, quoted
+from tablewright.functions.columns import all_quoted, constant, named, quoted
 from tablewright.operators.joins import join_large, join_small
 from tablewright.session import in_parallel
-from tablewright.storage import fetch_if_small, local_table, materialize
+from tablewright.storage import broadcast_if_small, fetch_if_small, materialize
+
+RANGES_PER_PARTITION = 4
 
 
 def with_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -29,20 +31,39 @@ def number_runs(df: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """
     # Serial numbers hold for one evaluation only, and a sort's ranges come from a random sample.
     stored = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
-    sizes = stored.groupBy(all_quoted(run)).agg(F.count("*"), F.min("_serial")).collect()
-    shifts, next_number = [], 1
-    for *run_id, size, first_serial in sorted(sizes):
-        shifts.append((*run_id, next_number - first_serial))
-        next_number += size
-    schema = StructType([df.schema[column] for column in run]).add("_shift", "long")
-    one_row_per_run = local_table(df.sparkSession, shifts, schema)
+    runs = stored.groupBy(all_quoted(run)).agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    # This window sees one row per run, and no row of the table.
+    before = F.sum("_rows").over(Window.partitionBy(F.lit(0)).orderBy(*all_quoted(run)))
+    shift = before - F.col("_rows") + 1 - F.col("_first")
+    shifts = runs.select(*all_quoted(run), shift.alias("_shift"))
     return (
-        stored.join(F.broadcast(one_row_per_run), list(run))
+        stored.join(broadcast_if_small(shifts), list(run))
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_serial", "_shift")
     )
 
 
+def range_number(df: DataFrame, column: str) -> Column:
+    """Which of several rising ranges, with similar numbers of rows, a row's value lies in.
+
+    The edges come from a sketch of the column. They affect the balance of tasks and nothing else.
+    """
+    ranges = RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = constant([step / ranges for step in range(1, ranges)], "array<double>")
+    sketch = F.percentile_approx(named(column).cast("double"), shares, 2 * ranges)
+    edges = sorted({edge for edge in df.agg(sketch).first()[0] or [] if math.isfinite(edge)})
+    table = constant(edges, "array<double>")
+    halvings = constant([1 << bit for bit in range(len(edges).bit_length())][::-1], "array<int>")
+
+    def advance(found: Column, step: Column) -> Column:
+        is_past = F.get(table, found + step - 1) < named(column)
+        return F.when(is_past, found + step).otherwise(found)
+
+    return F.aggregate(halvings, F.lit(0), advance)
+
+
 def with_rank(
     df: DataFrame, order_by: Sequence[Column | str], name: str, group: str | None = None
 ) -> DataFrame:

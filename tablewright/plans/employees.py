@@ -77,9 +77,8 @@ def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorable_employees(
     spark: SparkSession, data_dir: str, preparation: Preparation, output: OutputFolder
 ) -> DataFrame:
-    """Current employees, prepared like the labelled ones. Those without a code are quarantined."""
-    for_scoring = preparation.without("attrition")
+    """Current employees, once each. Those with a value that has no code are quarantined."""
     current = read_table(spark, data_dir, "current_employees")
-    encodable = for_scoring.labels.all_known()
-    output.write_table("quarantine", current.where(~encodable).distinct())
-    return for_scoring.transform(current.where(encodable).distinct())
+    known, unknown = preparation.labels.without("attrition").split_off_unknown(current)
+    output.write_table("quarantine", unknown.distinct())
+    return known.distinct()

@@ -1,16 +1,18 @@
-"""Judging deployed models by the scores and estimates that they logged."""
+"""Judging deployed models by what they logged, and by how their inputs have changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation import classification, regression, roc
 from tablewright.evaluation.comparison import best_model
+from tablewright.evaluation.drift import drift
 from tablewright.functions.text import normalize_text
 from tablewright.operators.joins import join_large
 from tablewright.operators.rows import union_all
-from tablewright.plans.employees import first_records
+from tablewright.plans.employees import CLEANING, NUMBERS, first_records
 from tablewright.preparation.estimators import LabelEncoder
 from tablewright.sources.tables import read_table
+from tablewright.storage import scoped
 
 BY_MODEL = ["model_name"]
 
@@ -43,30 +45,47 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.approx_roc_auc(_scores(spark, data_dir))
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off that gives each logged classifier its best F1, and the F1 at one half."""
+    best = roc.best_thresholds(_scores(spark, data_dir))
+    rates = "precision_pct", "recall_pct", "f1_pct", "default_f1_pct"
+    return best.select("model_name", "threshold", *classification.CELLS, *rates)
+
+
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged score as a class, with the actual and the predicted class by name."""
     codes = LabelEncoder(["attrition"]).fit(read_table(spark, data_dir, "employee_outcomes"))
-    predicted = classification.predicted_class(F.col("score"))
-    return _scores(spark, data_dir).select(
-        "score_id",
-        "model_name",
-        predicted.alias("predicted"),
-        codes.decode("attrition", F.col("actual")).alias("actual_label"),
-        codes.decode("attrition", predicted).alias("predicted_label"),
+    decode = codes.learned["attrition"].decode
+    return (
+        read_table(spark, data_dir, "attrition_scores")
+        .withColumn("predicted", classification.predicted_class(F.col("score")))
+        .transform(decode, F.col("actual"), "actual_label")
+        .transform(decode, F.col("predicted"), "predicted_label")
+        .select("score_id", "model_name", "predicted", "actual_label", "predicted_label")
     )
 
 
 def classifier_metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each classifier works and fails. Employees without a record share a null city."""
-    scores = classification.usable_scores(_scores(spark, data_dir))
+    # Counting first leaves one row per employee and model, so no employee can skew the join.
+    counts = classification.confusion_counts(_scores(spark, data_dir), ["employee_id", *BY_MODEL])
     cities = first_records(spark, data_dir).select("employee_id", "city")
-    located = join_large(scores, cities, "employee_id", spread_by="score_id")
     groups = ["model_name", "city"]
-    by_spelling = classification.confusion_counts(located, groups)
+    by_spelling = classification.merge_counts(counts.join(cities, "employee_id", "left"), groups)
     tidied = by_spelling.withColumn("city", normalize_text(F.col("city")))
     return classification.with_rates(classification.merge_counts(tidied, groups))
 
 
+@scoped
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of current employees has moved from that of the labelled ones."""
+    labelled, current = (
+        read_table(spark, data_dir, name).distinct()
+        for name in ("employee_outcomes", "current_employees")
+    )
+    return drift(labelled, current, NUMBERS, ("gender", "department", "city"), CLEANING.normalized)
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE and R-squared of every logged salary model."""
     return regression.error_metrics(_estimates(spark, data_dir), BY_MODEL)
@@ -103,8 +122,10 @@ def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "attrition_scores")
+    is_filled = F.col("actual").isNotNull() & F.col("score").isNotNull()
+    return read_table(spark, data_dir, "attrition_scores", is_filled)
 
 
 def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "salary_estimates")
+    is_filled = F.col("actual").isNotNull() & F.col("predicted").isNotNull()
+    return read_table(spark, data_dir, "salary_estimates", is_filled)

@@ -1,6 +1,14 @@
 """The results of the monitoring jobs, in DuckDB's SQL."""
 
-from tablewright.plans.employees_sql import FIRST_RECORDS, ratio, rounded, tidy
+from tablewright.plans.employees_sql import (
+    FIRST_RECORDS,
+    NUMBERS,
+    ratio,
+    rounded,
+    tidy,
+    union_each,
+    without_nan,
+)
 
 SCORES = """(
     SELECT *, (actual = 1)::INT AS truth, (score > 0.5)::INT AS guess
@@ -128,3 +136,68 @@ BEST_MODELS = f"""
         PARTITION BY task ORDER BY metric_value DESC, model_order NULLS LAST, model_name
     ) = 1
 """
+
+DECISION_THRESHOLDS = f"""
+    WITH steps AS (
+        SELECT model_name, score AS threshold, sum(1 - truth) AS across, sum(truth) AS up
+        FROM {SCORES} GROUP BY ALL
+    ),
+    candidates AS (
+        SELECT model_name, threshold,
+            (sum(across) OVER model - sum(across) OVER falling)::BIGINT AS tn,
+            sum(across) OVER falling::BIGINT AS fp,
+            (sum(up) OVER model - sum(up) OVER falling)::BIGINT AS fn,
+            sum(up) OVER falling::BIGINT AS tp
+        FROM steps
+        WINDOW model AS (PARTITION BY model_name),
+            falling AS (PARTITION BY model_name ORDER BY threshold DESC)
+    )
+    SELECT model_name, threshold, tn, fp, fn, tp,
+        {ratio("100 * tp", "tp + fp", 1)} AS precision_pct,
+        coalesce({ratio("100 * tp", "tp + fn", 1)}, 0) AS recall_pct,
+        {ratio("200 * tp", "2 * tp + fp + fn", 1)} AS f1_pct, default_f1_pct
+    FROM candidates
+    JOIN (SELECT model_name, f1_pct AS default_f1_pct FROM ({CLASSIFICATION_METRICS}))
+        USING (model_name)
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name ORDER BY tp / (2 * tp + fp + fn) DESC, threshold DESC
+    ) = 1
+"""
+
+
+def _drift(unseen: str, distance: str, accumulated: str) -> str:
+    return f"""(
+        WITH counts AS (
+            SELECT @ AS value, count(*) FILTER (NOT is_current) AS old,
+                count(*) FILTER (is_current) AS new
+            FROM employees WHERE @ IS NOT NULL GROUP BY @
+        ),
+        gaps AS (
+            SELECT *, {unseen} AS is_unseen,
+                sum(old) OVER ({accumulated}) / nullif(sum(old) OVER (), 0)
+                - sum(new) OVER ({accumulated}) / nullif(sum(new) OVER (), 0) AS gap
+            FROM counts
+        )
+        SELECT '@' AS feature, coalesce(sum(old), 0)::BIGINT AS labelled_count,
+            coalesce(sum(new), 0)::BIGINT AS current_count,
+            (SELECT count(*) FROM employees WHERE NOT is_current AND @ IS NULL) AS labelled_missing,
+            (SELECT count(*) FROM employees WHERE is_current AND @ IS NULL) AS current_missing,
+            coalesce(sum(new) FILTER (is_unseen), 0)::BIGINT AS unseen_count, {distance} AS distance
+        FROM gaps
+    )"""
+
+
+_OUT_OF_RANGE = "0 IN (sum(old) OVER (ORDER BY value), sum(old) OVER (ORDER BY value DESC))"
+_NUMBER_DRIFT = _drift(_OUT_OF_RANGE, "max(abs(gap))", "ORDER BY value")
+_TEXT_DRIFT = _drift("old = 0", "sum(abs(gap)) / 2", "PARTITION BY value")
+FEATURE_DRIFT = f"""
+    WITH employees AS (
+        SELECT * REPLACE ({tidy("city")} AS city) FROM (
+            SELECT * EXCLUDE (attrition), false AS is_current
+            FROM {without_nan("employee_outcomes")}
+            UNION SELECT *, true FROM {without_nan("current_employees")}
+        )
+    )
+    {union_each(_NUMBER_DRIFT, NUMBERS)}
+    UNION ALL {union_each(_TEXT_DRIFT, ["gender", "department", "city"])}
+"""

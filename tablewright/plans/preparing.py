@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.columns import constant
 from tablewright.operators import sampling
-from tablewright.operators.categories import vocabularies
 from tablewright.operators.duplicates import drop_duplicates
-from tablewright.operators.rows import preview
+from tablewright.operators.rows import by_position, preview
 from tablewright.plans.employees import (
     ATTRITION_INPUTS,
     MODEL_READY,
@@ -22,13 +24,15 @@ from tablewright.plans.employees import (
     scorable_employees,
 )
 from tablewright.plans.tasks import salary_task
-from tablewright.preparation.estimators import OneHotEncoder
+from tablewright.preparation.estimators import ModeImputer, OneHotEncoder
 from tablewright.preparation.recipe import Preparation, Recipe
+from tablewright.preparation.steps import TextNormalizer
+from tablewright.preparation.vocabulary import fit_vocabularies
 from tablewright.session import in_parallel
 from tablewright.sources.csv_lines import good_rows, rejected_lines
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS
-from tablewright.storage import local_table, materialize
+from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS, read_table
+from tablewright.storage import local_table, materialize, scoped
 
 PREVIEW_COLUMNS = (*NUMBERS, "gender", "attrition")
 
@@ -78,21 +82,21 @@ def preview_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and the columns after each stage of preparing the export."""
     raw = records(spark, data_dir)
-    raw_rows, kept_rows, categories = in_parallel(
+    raw_rows, kept_rows, (vocabularies, _) = in_parallel(
         spark,
         raw.count,
         drop_duplicates(raw, "row_id").count,
-        lambda: vocabularies(raw, list(SCALED.one_hot), SCALED.normalized),
+        lambda: fit_vocabularies(raw, list(SCALED.one_hot), SCALED.normalized),
     )
     selected = raw.drop("row_id", "employee_id")
-    indicators = OneHotEncoder(SCALED.one_hot).with_categories(categories)
+    numbers = selected.drop(*SCALED.one_hot).columns
     stages = [
         ("raw", EMPLOYEE_FIELDS, raw_rows),
         ("deduplicated", EMPLOYEE_FIELDS, kept_rows),
         ("selected", selected.columns, kept_rows),
-        ("encoded", indicators.spread_columns(indicators.transform(selected)), kept_rows),
+        ("encoded", numbers, kept_rows),
     ]
-    return local_table(
+    fixed = local_table(
         spark,
         [
             (stage, place, name, rows)
@@ -101,6 +105,10 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "stage string, column_no int, column_name string, row_count long",
     )
+    indicators = OneHotEncoder(SCALED.one_hot).with_vocabularies(vocabularies)
+    added = indicators.name_table(spark, first_place=len(numbers) + 1)
+    place = F.col("place").cast("int")
+    return fixed.union(added.select(F.lit("encoded"), place, "name", F.lit(kept_rows)))
 
 
 def fit_preparation_state(
@@ -116,7 +124,42 @@ def apply_saved_preparation(
 ) -> DataFrame:
     """Prepare current employees with saved values that come from the labelled ones alone."""
     output = OutputFolder.for_job(spark, "apply_saved_preparation", data_dir, output_dir)
-    return scorable_employees(spark, data_dir, _fit_and_reload(spark, data_dir, output), output)
+    preparation = _fit_and_reload(spark, data_dir, output)
+    current = scorable_employees(spark, data_dir, preparation, output)
+    return preparation.without("attrition").transform(current)
+
+
+@scoped
+def encode_named_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which named department and city column a saved pipeline sets for each message of the feed.
+
+    The pipeline is fitted on the export, saved to "pipeline" and applied as loaded back. A value
+    that the export lacks sets no column, and has no name or place.
+    """
+    output = OutputFolder.for_job(spark, "encode_named_indicators", data_dir, output_dir)
+    steps = [
+        TextNormalizer(SCALED.normalized),
+        ModeImputer(SCALED.mode_filled),
+        OneHotEncoder(SCALED.one_hot, spread=True),
+    ]
+    fitted = Pipeline(stages=steps).fit(distinct_records(spark, data_dir, *SCALED.one_hot))
+    fitted.write().overwrite().save(output.path("pipeline"))
+    feed = read_table(spark, data_dir, "employee_feed").select("message_id", *SCALED.one_hot)
+    encoded = PipelineModel.load(output.path("pipeline")).transform(feed.distinct())
+
+    names, numbered = encoded.columns[1:], by_position(encoded)
+    message_id, *cells = map(F.col, numbered.columns)
+    columns = [message_id.alias("message_id"), F.lit(len(names)).alias("indicator_count")]
+    for prefix in SCALED.one_hot.values():
+        own = [n for n, name in enumerate(names) if name.startswith(f"{prefix}_")]
+        flags = F.array([cells[n] for n in own]).cast("array<int>")
+        place = F.nullifzero(F.array_position(flags, 1)).cast("int") + min(own, default=0)
+        name = F.get(constant(names, "array<string>"), place - 1)
+        label = f"{prefix.lower()}_column"
+        columns += [name.alias(label), place.alias(f"{label}_no")]
+    return numbered.select(columns)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +209,7 @@ def _prepare_and_write(
     return prepared
 
 
+@scoped
 def _fit_and_reload(spark: SparkSession, data_dir: str, output: OutputFolder) -> Preparation:
-    fitted = ATTRITION_INPUTS.fit(labelled_employees(spark, data_dir))
-    output.write_json("preparation", fitted.to_document())
-    return Preparation.from_document(output.read_json("preparation"))
+    ATTRITION_INPUTS.fit(labelled_employees(spark, data_dir)).save(output)
+    return Preparation.load(output)

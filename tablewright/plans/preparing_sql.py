@@ -105,3 +105,17 @@ ASSEMBLE_FEATURES = f"""
         )::DOUBLE[] AS features
     FROM ({PREPARE_MODEL_READY})
 """
+
+ENCODE_NAMED_INDICATORS = f"""
+    WITH {CLEANED_RECORDS}
+    SELECT DISTINCT message_id, (len(departments) + len(cities))::INT AS indicator_count,
+        'Dept_' || departments[list_position(departments, department)] AS dept_column,
+        list_position(departments, department) AS dept_column_no,
+        'City_' || cities[list_position(cities, city)] AS city_column,
+        (len(departments) + list_position(cities, city))::INT AS city_column_no
+    FROM (
+        SELECT *, coalesce({categories("department")}, []) AS departments,
+            coalesce({categories("city")}, []) AS cities
+        FROM {filled("employee_feed")}
+    )
+"""

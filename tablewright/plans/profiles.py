@@ -7,7 +7,7 @@ from tablewright.operators import categories, distributions, profiling, quantile
 from tablewright.operators.duplicates import repeated_records
 from tablewright.operators.outliers import outlier_rows
 from tablewright.plans.employees import CATEGORIES, NUMBERS, SALARY, SCALED, outcomes, records
-from tablewright.sources.tables import EMPLOYEE_FIELDS
+from tablewright.sources.tables import EMPLOYEE_FIELDS, read_table
 from tablewright.storage import local_table
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -87,5 +87,8 @@ def age_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows whose salary lies beyond a box-plot fence, to be checked by hand."""
-    outliers = outlier_rows(records(spark, data_dir), SALARY)
+    low, high = quantiles.summarize(records(spark, data_dir), [SALARY])[SALARY].fences()
+    beyond = (F.col(SALARY) < low) | (F.col(SALARY) > high)
+    suspects = read_table(spark, data_dir, "employee_records", beyond)
+    outliers = outlier_rows(suspects, SALARY, (low, high))
     return outliers.select("row_id", "employee_id", SALARY, "side", "fence")

@@ -1,6 +1,7 @@
-"""The headline figures of the preparation report, in DuckDB's SQL."""
+"""The figures that the preparation reports return, in DuckDB's SQL."""
 
 from tablewright.plans.employees_sql import CLEANED_RECORDS, FIELDS, each, rounded
+from tablewright.plans.preparing_sql import PREPARE_SCALED, STAGE_SHAPES
 
 _NULL_CELLS = each("count(*) - count(@)", FIELDS, " + ")
 
@@ -29,3 +30,20 @@ PREPARATION_REPORT = f"""
         (SELECT 6 + count(DISTINCT department) + count(DISTINCT city) FROM cleaned) AS final_cols
     FROM fences
 """
+
+PREPARE_AND_REPORT = f"""
+    WITH cells AS (
+        SELECT unnest(row) AS value, generate_subscripts(row, 1) AS column_no FROM (
+            SELECT list_concat(
+                [age, gender, years_experience, monthly_salary, performance_score, attrition],
+                dept_flags, city_flags
+            ) AS row FROM ({PREPARE_SCALED})
+        )
+    )
+    SELECT column_no::INT AS column_no, column_name, count(value) AS value_count,
+        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+        stddev_samp(value) AS std_value,
+        raw_rows, rows_after_dedup, missing_before_total, n_outliers
+    FROM ({STAGE_SHAPES}) LEFT JOIN cells USING (column_no), ({PREPARATION_REPORT})
+    WHERE stage = 'encoded' GROUP BY ALL
+"""

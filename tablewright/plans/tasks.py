@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tablewright.plans.employees import (
     labelled_employees,
 )
 from tablewright.preparation.recipe import Preparation, Recipe
+from tablewright.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class Task:
 def attrition_task(prepared: DataFrame, preparation: Preparation) -> Task:
     """Predict whether an employee left."""
     layout = FeatureLayout.of(prepared, preparation.indicators, ("employee_id", "attrition"))
-    return Task(layout, preparation.labels.decode("attrition", F.col("attrition")) == LEFT)
+    left = preparation.labels.learned["attrition"].code_of(LEFT)
+    return Task(layout, F.col("attrition").eqNullSafe(left))
 
 
 def salary_task(prepared: DataFrame, preparation: Preparation) -> Task:
@@ -45,29 +48,28 @@ def salary_task(prepared: DataFrame, preparation: Preparation) -> Task:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """All labelled employees as examples, with the preparation and the task that made them."""
+    """Labelled employees as stored examples, with the preparation and the task that made them."""
 
     preparation: Preparation
     task: Task
     examples: DataFrame
 
+    @classmethod
+    def of(
+        cls,
+        labelled: DataFrame,
+        recipe: Recipe,
+        define_task: Callable[[DataFrame, Preparation], Task],
+    ) -> Self:
+        preparation = recipe.fit(labelled)
+        prepared = preparation.for_models(labelled)
+        task = define_task(prepared, preparation)
+        return cls(preparation, task, materialize(task.labelled(prepared)))
+
 
 def attrition_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return _training_set(spark, data_dir, ATTRITION_INPUTS, attrition_task)
+    return TrainingSet.of(labelled_employees(spark, data_dir), ATTRITION_INPUTS, attrition_task)
 
 
 def salary_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return _training_set(spark, data_dir, SALARY_INPUTS, salary_task)
-
-
-def _training_set(
-    spark: SparkSession,
-    data_dir: str,
-    recipe: Recipe,
-    define_task: Callable[[DataFrame, Preparation], Task],
-) -> TrainingSet:
-    labelled = labelled_employees(spark, data_dir)
-    preparation = recipe.fit(labelled)
-    prepared = preparation.transform(labelled)
-    task = define_task(prepared, preparation)
-    return TrainingSet(preparation, task, task.labelled(prepared))
+    return TrainingSet.of(labelled_employees(spark, data_dir), SALARY_INPUTS, salary_task)

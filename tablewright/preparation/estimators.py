@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.operators.categories import modes, vocabularies
+from tablewright.operators.categories import modes
 from tablewright.operators.quantiles import IQR_MULTIPLIER, quantiles, summarize
-from tablewright.preparation.steps import Cap, Fill, Indicators, LabelCodes, Rescale
+from tablewright.preparation.steps import (
+    Cap,
+    Fill,
+    Indicators,
+    LabelCodes,
+    NamedIndicators,
+    Rescale,
+)
+from tablewright.preparation.vocabulary import Vocabulary, fit_vocabularies
 
 
 class ColumnEstimator(Estimator):
@@ -54,28 +62,31 @@ class LabelEncoder(ColumnEstimator):
     """Learns the sorted values of text columns."""
 
     def _fit(self, dataset: DataFrame) -> LabelCodes:
-        return LabelCodes(vocabularies(dataset, self.columns))
+        return LabelCodes(fit_vocabularies(dataset, self.columns)[0])
 
 
 class OneHotEncoder(ColumnEstimator):
-    """Learns one indicator per value of text columns. ``prefixes`` names each column's group."""
+    """Learns one indicator per value of text columns. ``prefixes`` names each column's group.
 
-    def __init__(self, prefixes: Mapping[str, str], drop_first: bool = False):
+    With ``spread``, each indicator is a column ``<prefix>_<value>``; else a group is one array.
+    """
+
+    def __init__(self, prefixes: Mapping[str, str], drop_first: bool = False, spread: bool = False):
         super().__init__(list(prefixes))
         self.prefixes = dict(prefixes)
         self.drop_first = drop_first
+        self.spread = spread
 
-    def with_categories(self, categories: Mapping[str, Sequence[str]]) -> Indicators:
-        """The fitted step for categories that are already known."""
-        return Indicators(
-            {
-                name: dict(prefix=prefix, categories=categories[name], drop_first=self.drop_first)
-                for name, prefix in self.prefixes.items()
-            }
-        )
+    def with_vocabularies(self, vocabularies: Mapping[str, Vocabulary]) -> Indicators:
+        """The fitted step for values that are already known."""
+        learned = {
+            name: dict(prefix=prefix, vocabulary=vocabularies[name], drop_first=self.drop_first)
+            for name, prefix in self.prefixes.items()
+        }
+        return NamedIndicators(learned) if self.spread else Indicators(learned)
 
     def _fit(self, dataset: DataFrame) -> Indicators:
-        return self.with_categories(vocabularies(dataset, self.columns))
+        return self.with_vocabularies(fit_vocabularies(dataset, self.columns)[0])
 
 
 class MinMaxScaler(ColumnEstimator):

@@ -6,20 +6,25 @@ from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators.categories import frequencies, modes
+from tablewright.operators.categories import modes
 from tablewright.operators.quantiles import IQR_MULTIPLIER, Summary, summarize_cleaning
 from tablewright.preparation.estimators import OneHotEncoder
 from tablewright.preparation.steps import (
     Cap,
-    ColumnStep,
     Fill,
     Indicators,
     LabelCodes,
     Rescale,
+    Step,
     TextNormalizer,
+    from_document,
+    to_document,
 )
+from tablewright.preparation.vocabulary import fit_vocabularies
 from tablewright.session import in_parallel
+from tablewright.sources.outputs import OutputFolder
 from tablewright.storage import local_table
 
 
@@ -52,36 +57,46 @@ class Preparation:
         """Clean, encode and scale."""
         return _apply(self.clean(df), self.labels, self.indicators, self.ranges)
 
+    def for_models(self, df: DataFrame) -> DataFrame:
+        """The same with one number for each group of indicators, however many values it has."""
+        located = self.indicators.locate(self.labels.transform(self.clean(df)))
+        return self.ranges.transform(located)
+
     def without(self, column: str) -> Self:
         """The same preparation for tables that lack a column, such as the outcome to predict."""
         return replace(self, **{role: step.without(column) for role, step in self._steps().items()})
 
-    def to_document(self) -> dict[str, Any]:
-        """The learned values as plain JSON data."""
-        return {
-            "steps": {role: step.learned for role, step in self._steps().items()},
+    def save(self, folder: OutputFolder) -> None:
+        """Write "preparation", a JSON document, and beside it a table per large vocabulary."""
+        document = {
+            "steps": to_document({r: step.learned for r, step in self._steps().items()}, folder),
             "after_filling": {name: asdict(found) for name, found in self.after_filling.items()},
             "after_capping": {name: asdict(found) for name, found in self.after_capping.items()},
         }
+        folder.write_json("preparation", document)
 
     @classmethod
-    def from_document(cls, document: Mapping[str, Any]) -> Self:
-        step_types = {role.name: role.type for role in fields(cls)}
-        steps = {role: step_types[role](learned) for role, learned in document["steps"].items()}
+    def load(cls, folder: OutputFolder) -> Self:
+        document, kinds = folder.read_json("preparation"), {f.name: f.type for f in fields(cls)}
+        learned = from_document(document["steps"], folder)
         summaries = {
             stage: {name: Summary(**values) for name, values in document[stage].items()}
             for stage in ("after_filling", "after_capping")
         }
-        return cls(**steps, **summaries)
+        return cls(**{role: kinds[role](learned[role]) for role in learned}, **summaries)
 
     def state_table(self, spark: SparkSession) -> DataFrame:
         """One row per learned value, for review and for comparing fits."""
-        return local_table(
+        state = local_table(
             spark,
             self._state_rows(),
             "column_name string, statistic string, item_no int,"
             " number_value double, text_value string",
         )
+        for name, vocabulary in (self.labels.learned | self.indicators.vocabularies).items():
+            row = F.lit(name), F.lit("category"), F.col("code").cast("int"), F.lit(None), "category"
+            state = state.union(vocabulary.table(spark).select(*row))
+        return state
 
     def _state_rows(self) -> Iterator[tuple]:
         for name, median in self.medians.learned.items():
@@ -94,12 +109,9 @@ class Preparation:
         for name, (low, high) in self.ranges.learned.items():
             yield name, "min", 0, low, None
             yield name, "max", 0, high, None
-        for name, categories in (self.labels.learned | self.indicators.categories).items():
-            for rank, category in enumerate(categories):
-                yield name, "category", rank, None, category
 
-    def _steps(self) -> dict[str, ColumnStep]:
-        return {role: step for role, step in vars(self).items() if isinstance(step, ColumnStep)}
+    def _steps(self) -> dict[str, Step]:
+        return {role: step for role, step in vars(self).items() if isinstance(step, Step)}
 
 
 @dataclass(frozen=True)
@@ -127,30 +139,28 @@ class Recipe:
         text = TextNormalizer(self.normalized)
         encoded = [*self.label_encoded, *self.one_hot]
         only_filled = [name for name in self.mode_filled if name not in encoded]
-        (filled, capped), counts, commonest = in_parallel(
+        (filled, capped), (vocabularies, commonest), other_modes = in_parallel(
             df.sparkSession,
             lambda: summarize_cleaning(
                 df, numeric, self.median_filled, self.capped, self.iqr_multiplier
             ),
-            lambda: frequencies(df, encoded, self.normalized),
+            lambda: fit_vocabularies(df, encoded, self.normalized),
             lambda: modes(text.transform(df), only_filled),
         )
-        categories = {name: list(found) for name, found in counts.items()}
-        for name, found in counts.items():
-            commonest[name] = max(found, key=found.get, default=None)
+        commonest |= other_modes
         ranges = {name: (capped[name].minimum, capped[name].maximum) for name in self.scaled}
         return Preparation(
             text=text,
             medians=Fill({name: filled[name].median for name in self.median_filled}),
             modes=Fill({name: commonest[name] for name in self.mode_filled}),
             fences=Cap({name: filled[name].fences(self.iqr_multiplier) for name in self.capped}),
-            labels=LabelCodes({name: categories[name] for name in self.label_encoded}),
-            indicators=OneHotEncoder(self.one_hot, self.drop_first).with_categories(categories),
+            labels=LabelCodes({name: vocabularies[name] for name in self.label_encoded}),
+            indicators=OneHotEncoder(self.one_hot, self.drop_first).with_vocabularies(vocabularies),
             ranges=Rescale(ranges),
             after_filling=filled,
             after_capping=capped,
         )
 
 
-def _apply(df: DataFrame, *steps: ColumnStep) -> DataFrame:
+def _apply(df: DataFrame, *steps: Step) -> DataFrame:
     return reduce(lambda table, step: step.transform(table), steps, df)

@@ -1,27 +1,34 @@
-"""Fitted preparation steps.
+"""Fitted preparation steps, as ``pyspark.ml`` models that work on batches and on streams.
 
-Each is a ``pyspark.ml`` model whose learned values enter the plan as literals. Applying any number
-of them is one projection without a shuffle, on a batch or on a stream.
+Learned values enter the plan as literals, so applying any number of steps is one projection without
+a shuffle. Only a large vocabulary is joined instead.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import chain
+from itertools import count
 from typing import Any, Self
 
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_quoted, constant, named, quoted
+from tablewright.functions.columns import all_quoted, named, quoted
 from tablewright.functions.numeric import clip, double, or_unknown_key_error
 from tablewright.functions.text import normalize_text
+from tablewright.operators.rows import union_all
+from tablewright.preparation.vocabulary import Vocabulary, load_vocabulary
+from tablewright.sources.outputs import OutputFolder
 
 
-class ColumnStep(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces columns in place, each by an expression of what was learned about it."""
+class Step(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """What was learned about some columns, by their names."""
 
     state = Param(Params._dummy(), "state", "the learned values, by column name")
 
@@ -36,6 +43,50 @@ class ColumnStep(Model, DefaultParamsReadable, DefaultParamsWritable):
     def without(self, column: str) -> Self:
         return type(self)({name: known for name, known in self.learned.items() if name != column})
 
+    def write(self) -> DefaultParamsWriter:
+        return _StepWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _StepReader(cls)
+
+
+def to_document(learned: Mapping[str, Any], folder: OutputFolder) -> dict[str, Any]:
+    """Learned values as JSON data. Large vocabularies are written to tables in the folder."""
+    numbers = count(1)
+
+    def plain(value: Any) -> Any:
+        if isinstance(value, Vocabulary):
+            return {"$vocabulary": value.save(folder, f"vocabulary_{next(numbers)}")}
+        return {key: plain(value[key]) for key in value} if isinstance(value, Mapping) else value
+
+    return plain(learned)
+
+
+def from_document(saved: Any, folder: OutputFolder) -> Any:
+    if not isinstance(saved, Mapping):
+        return saved
+    if "$vocabulary" in saved:
+        return load_vocabulary(saved["$vocabulary"], folder)
+    return {key: from_document(value, folder) for key, value in saved.items()}
+
+
+class _StepWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        state = to_document(self.instance.learned, OutputFolder(self.sparkSession, path))
+        self.saveMetadata(self.instance, path, self.sparkSession, paramMap={"state": state})
+
+
+class _StepReader(DefaultParamsReader):
+    def load(self, path: str) -> Step:
+        step = super().load(path)
+        step.set(step.state, from_document(step.learned, OutputFolder(self.sparkSession, path)))
+        return step
+
+
+class ColumnStep(Step):
+    """Replaces columns in place, each by an expression of what was learned about it."""
+
     def expression(self, value: Column, learned: Any) -> Column:
         raise NotImplementedError
 
@@ -81,86 +132,96 @@ class Rescale(ColumnStep):
         return double(None) if low is None else (value - low) / (high - low or 1.0)
 
 
-class LabelCodes(ColumnStep):
-    """Replaces text by its 0-based place in the column's sorted values.
+class LabelCodes(Step):
+    """Replaces text by its code in the column's vocabulary.
 
-    An unseen value fails the job; use :meth:`all_known` to set such rows aside first.
+    An unseen value fails the job; use :meth:`split_off_unknown` to set such rows aside first.
     """
 
-    def expression(self, value: Column, learned: Sequence[str]) -> Column:
-        return or_unknown_key_error(F.nullif(_place(learned, value), F.lit(0)) - 1, value)
-
-    def all_known(self) -> Column:
-        """Whether each of a row's encoded values is null or was seen in fitting."""
-        known = (
-            F.coalesce(_place(values, named(name)) > 0, F.lit(True))
-            for name, values in self.learned.items()
-        )
-        return reduce(Column.__and__, known, F.lit(True))
-
-    def mapping(self, column: str) -> dict[str, int]:
-        return {value: code for code, value in enumerate(self.learned[column])}
+    def split_off_unknown(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose encoded values are all null or were seen in fitting, and the others."""
+        marked = df.withColumn("_known", F.lit(True))
+        for name, vocabulary in self.learned.items():
+            is_known = F.col("_known") & (F.col("_code").isNotNull() | named(name).isNull())
+            marked = vocabulary.encode(marked, named(name), "_code").withColumn("_known", is_known)
+        known, unknown = marked.where("_known"), marked.where("NOT _known")
+        return known.drop("_known", "_code"), unknown.drop("_known", "_code")
 
-    def decode(self, column: str, code: Column) -> Column:
-        """The value of ``column`` that has this code; null for an unknown code."""
-        return F.get(constant(self.learned[column], "array<string>"), code.try_cast("int"))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for name, vocabulary in self.learned.items():
+            coded = vocabulary.encode(dataset, named(name), "_code")
+            dataset = coded.withColumn(name, or_unknown_key_error(F.col("_code"), named(name)))
+        return dataset.drop("_code")
 
 
-class Indicators(ColumnStep):
+class Indicators(Step):
     """Replaces text columns by 0/1 indicators at the end of the table.
 
-    Per column it holds a ``prefix``, the sorted ``categories`` and whether to ``drop_first``. Null,
-    unseen and dropped values give all zeros. The indicators of a column stay packed in one array,
+    Per column it holds a ``prefix``, a ``vocabulary`` and whether to ``drop_first``. Null, unseen
+    and dropped values give all zeros. The indicators of a column stay packed in one array,
     ``<prefix>_flags``, so that the schema does not depend on the data; :meth:`spread` unpacks them.
     """
 
-    def expression(self, value: Column, learned: Mapping[str, Any]) -> Column:
-        shown = _shown(learned)
-        place = _place(shown, value).cast("int")
-        return F.concat(
-            F.array_repeat(F.lit(0), F.greatest(place - 1, F.lit(0))),
-            F.array_repeat(F.lit(1), F.coalesce(F.signum(place).cast("int"), F.lit(0))),
-            F.array_repeat(F.lit(0), len(shown) - F.coalesce(place, F.lit(0))),
-        )
-
     @property
-    def categories(self) -> dict[str, list[str]]:
-        return {name: learned["categories"] for name, learned in self.learned.items()}
+    def vocabularies(self) -> dict[str, Vocabulary]:
+        return {name: learned["vocabulary"] for name, learned in self.learned.items()}
 
     @property
-    def names(self) -> dict[str, list[str]]:
-        """The name ``<prefix>_<value>`` of each indicator, by the array that holds it."""
+    def widths(self) -> dict[str, int]:
+        """How many indicators each array holds."""
         return {
-            _array_name(learned): [f"{learned['prefix']}_{value}" for value in _shown(learned)]
-            for learned in self.learned.values()
+            f"{one['prefix'].lower()}_flags": max(one["vocabulary"].size - one["drop_first"], 0)
+            for one in self.learned.values()
         }
 
-    def spread_columns(self, encoded: DataFrame) -> list[str]:
-        """The column names that :meth:`spread` gives an encoded table."""
-        return [*encoded.drop(*self.names).columns, *chain.from_iterable(self.names.values())]
+    @property
+    def names(self) -> list[str]:
+        """The name ``<prefix>_<value>`` of each indicator, in order."""
+        return [
+            name
+            for known in self.learned.values()
+            for name in known["vocabulary"].column_names(known["prefix"])[known["drop_first"] :]
+        ]
+
+    def name_table(self, spark: SparkSession, first_place: int) -> DataFrame:
+        """The same names as a table of ``(place, name)``, for when there are too many to list."""
+        parts = []
+        for known, width in zip(self.learned.values(), self.widths.values()):
+            place = F.col("code") - int(known["drop_first"])
+            name = F.concat(F.lit(f"{known['prefix']}_"), "category").alias("name")
+            shown = known["vocabulary"].table(spark).where(place >= 0)
+            parts.append(shown.select((first_place + place).alias("place"), name))
+            first_place += width
+        return union_all(parts)
+
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Like ``transform``, but instead of each array only the place of its 1, or else -1."""
+        for (name, known), group in zip(self.learned.items(), self.widths):
+            place = F.coalesce(named(group) - int(known["drop_first"]), F.lit(-1)).cast("int")
+            df = known["vocabulary"].encode(df, named(name), group).withColumn(group, place)
+        return df.drop(*self.learned)
 
     def spread(self, encoded: DataFrame) -> DataFrame:
         """Give each indicator of an encoded table a column of its own."""
-        names = self.names
-        cells = (f"{quoted(array)}[{n}]" for array in names for n in range(len(names[array])))
-        unpacked = encoded.selectExpr(*all_quoted(encoded.drop(*names).columns), *cells)
-        return unpacked.toDF(*self.spread_columns(encoded))
+        others = encoded.drop(*self.widths).columns
+        cells = (f"{quoted(name)}[{n}]" for name, size in self.widths.items() for n in range(size))
+        return encoded.selectExpr(*all_quoted(others), *cells).toDF(*others, *self.names)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if not self.learned:
-            return dataset
-        arrays = dict(zip(self.names, self.expressions().values(), strict=True))
-        return dataset.withColumns(arrays).drop(*self.learned)
+        arrays = {group: _flags(named(group), width) for group, width in self.widths.items()}
+        return self.locate(dataset).withColumns(arrays)
 
 
-def _place(values: Sequence[str], value: Column) -> Column:
-    """The value's place in the list, from 1; 0 if it is not there, and null if it is null."""
-    return F.array_position(constant(values, "array<string>"), value)
+class NamedIndicators(Indicators):
+    """Indicators that come out as one named column each."""
 
-
-def _shown(learned: Mapping[str, Any]) -> list[str]:
-    return learned["categories"][1:] if learned["drop_first"] else learned["categories"]
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.spread(super()._transform(dataset))
 
 
-def _array_name(learned: Mapping[str, Any]) -> str:
-    return f"{learned['prefix'].lower()}_flags"
+def _flags(place: Column, width: int) -> Column:
+    return F.concat(
+        F.array_repeat(F.lit(0), place),
+        F.array_repeat(F.lit(1), (place >= 0).cast("int")),
+        F.array_repeat(F.lit(0), width - place - 1),
+    )

@@ -4,16 +4,40 @@ import hashlib
 import json
 import posixpath
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.session import in_parallel
 from tablewright.sources.csv_files import write_csv
 from tablewright.storage import finished_folders, local_table, replacing, shared_path
 
 
+@dataclass(frozen=True)
+class Listing:
+    """A JSON array or object of any length, whose entries are the rows of a table.
+
+    The columns are ``(place, value)`` or ``(place, key, value)``, with places counted from 0.
+    """
+
+    entries: DataFrame
+
+    @property
+    def brackets(self) -> str:
+        return "[]" if len(self.entries.columns) == 2 else "{}"
+
+    def lines(self) -> DataFrame:
+        if self.brackets == "[]":
+            rows, entry = self.entries.toDF("place", "value"), F.array("value")
+        else:
+            rows, entry = self.entries.toDF("place", "key", "value"), F.create_map("key", "value")
+        bare = F.regexp_extract(F.to_json(entry), r"(?s)\A.(.*).\z", 1)
+        indent = F.when(F.col("place") == 0, "    ").otherwise("  , ")
+        return rows.select("place", F.concat(indent, bare))
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """Each output is a subfolder that the job names; nothing else in the folder is touched.
@@ -54,10 +78,31 @@ class OutputFolder:
         write_csv(df, self.path(name), mode="overwrite")
 
     def write_json(self, name: str, document: dict[str, Any]) -> None:
-        """Write one nested JSON document, as the only data file of its subfolder."""
-        text = json.dumps(document, indent=2, ensure_ascii=False)
-        single_row = local_table(self.spark, [(text,)], "value string").coalesce(1)
-        replacing(single_row).text(self.path(name))
+        """Write one nested JSON document, as the only data file of its subfolder.
+
+        The entries of a :class:`Listing` go from their table to the file as rows, one to a line.
+        """
+        listed = {key: value for key, value in document.items() if isinstance(value, Listing)}
+        plain = {key: value for key, value in document.items() if key not in listed}
+        text, separator = _json(plain).removesuffix("}").rstrip(), "," if plain else ""
+        fixed, entries = [], []
+        for part, (key, listing) in enumerate(listed.items()):
+            fixed.append((part, -1, f"{text}{separator}\n  {_json(key)}: {listing.brackets[0]}"))
+            entries.append(listing.lines().select(F.lit(part), "*"))
+            text, separator = f"  {listing.brackets[1]}", ","
+        fixed.append((len(listed), -1, text + "\n}"))
+        lines = local_table(self.spark, fixed, "part int, place long, value string")
+        if entries:
+            lines = reduce(lambda a, b: a.union(b), entries, lines).repartition(1)
+        in_order = lines.coalesce(1).sortWithinPartitions("part", "place")
+        replacing(in_order.select("value")).text(self.path(name))
 
     def read_json(self, name: str) -> dict[str, Any]:
         return json.loads(self.spark.read.text(self.path(name), wholetext=True).first().value)
+
+    def read_table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+
+def _json(value: Any) -> str:
+    return json.dumps(value, indent=2, ensure_ascii=False)

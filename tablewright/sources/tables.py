@@ -5,7 +5,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -76,10 +76,16 @@ _TABLE_FIELDS = {
 SCHEMAS = {name: StructType(fields) for name, fields in _TABLE_FIELDS.items()}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, with NaN turned into null."""
-    path = posixpath.join(data_dir, f"{name}.parquet")
-    return nans_to_nulls(spark.read.schema(SCHEMAS[name]).parquet(path))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, where: Column | None = None
+) -> DataFrame:
+    """A table under its declared schema, with NaN turned into null.
+
+    That step hides later filters on doubles from the scan. ``where`` comes before it and reaches
+    the scan, but sees NaN as the largest number.
+    """
+    stored = spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return nans_to_nulls(stored if where is None else stored.where(where))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,21 +6,21 @@ counted twice. Without a ``work_dir`` it starts from the beginning in a scratch
 not depend on how rows fall into batches or in which order they come.
 """
 
-from dataclasses import asdict
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation.classification import confusion_counts, with_rates
 from tablewright.functions.text import is_lower
-from tablewright.models.linear import LogisticClassifier, LogisticModel
+from tablewright.models.linear import LogisticClassifier
+from tablewright.models.saving import load_model, save_model
 from tablewright.operators.profiling import aggregate_columns, moments
 from tablewright.plans.employees import CLEANING, NUMBERS, distinct_records, first_records
 from tablewright.plans.tasks import attrition_task, attrition_training_set
 from tablewright.preparation.recipe import Preparation
 from tablewright.sources.csv_lines import good_rows, parse_lines, rejected_lines, tally_by_file
+from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import EMPLOYEE, EMPLOYEE_FIELDS, stream_table
+from tablewright.storage import scoped
 from tablewright.streaming.deduplication import first_arrivals
 from tablewright.streaming.runs import StreamFolder
 from tablewright.streaming.tables import UpsertTable
@@ -49,14 +49,15 @@ def stream_deduplicate_feed(
     return folder.append_to_table("records", first_arrivals(arriving, EMPLOYEE_FIELDS))
 
 
+@scoped
 def stream_clean_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each message to "cleaned" once, treated by values first fitted on the export."""
     folder = StreamFolder.at(spark, work_dir)
-    fitted = folder.fit_once(
-        "preparation", lambda: CLEANING.fit(distinct_records(spark, data_dir)).to_document()
+    saved = folder.fit_once(
+        "preparation", lambda output: CLEANING.fit(distinct_records(spark, data_dir)).save(output)
     )
     messages = _messages(spark, data_dir, *EMPLOYEE_FIELDS)
-    return folder.append_to_table("cleaned", Preparation.from_document(fitted).clean(messages))
+    return folder.append_to_table("cleaned", Preparation.load(saved).clean(messages))
 
 
 def stream_upsert_employees(
@@ -118,26 +119,26 @@ def stream_score_attrition(
     """
     folder = StreamFolder.at(spark, work_dir)
 
-    def fit() -> dict[str, Any]:
+    def fit(output: OutputFolder) -> None:
         training = attrition_training_set(spark, data_dir)
-        fitted = LogisticClassifier().fit(training.examples)
-        return {"preparation": training.preparation.to_document(), "logistic": asdict(fitted)}
+        training.preparation.save(output)
+        save_model(LogisticClassifier().fit(training.examples), output)
 
-    saved = folder.fit_once("model", fit)
-    preparation = Preparation.from_document(saved["preparation"])
-    model = LogisticModel(**saved["logistic"])
+    saved = folder.fit_once("model", scoped(fit))
+    preparation, model = Preparation.load(saved), load_model(saved)
     for_scoring = preparation.without("attrition")
-    encodable = for_scoring.labels.all_known()
 
     def scores(employees: DataFrame) -> DataFrame:
-        prepared = for_scoring.transform(employees.where(encodable & F.lit(model.saw_both_classes)))
+        known, _ = for_scoring.labels.split_off_unknown(employees)
+        prepared = for_scoring.for_models(known.where(F.lit(model.saw_both_classes)))
         scored = model.transform(attrition_task(prepared, preparation).unlabelled(prepared))
         return scored.select(F.col("id").alias("employee_id"), "score")
 
+    def quarantine(employees: DataFrame) -> DataFrame:
+        return for_scoring.labels.split_off_unknown(employees)[1]
+
     arriving = first_arrivals(stream_table(spark, data_dir, "current_employees"), ["employee_id"])
-    tables = folder.append_to_tables(
-        arriving, scores=scores, quarantine=lambda employees: employees.where(~encodable)
-    )
+    tables = folder.append_to_tables(arriving, scores=scores, quarantine=quarantine)
     return tables["scores"]
 
 

@@ -4,7 +4,7 @@ import posixpath
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +40,12 @@ class StreamFolder:
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
-    def fit_once(self, name: str, fit: Callable[[], dict[str, Any]]) -> dict[str, Any]:
-        """Load a saved JSON document. Only a first run calls ``fit`` to make it."""
+    def fit_once(self, last_output: str, fit: Callable[[OutputFolder], None]) -> OutputFolder:
+        """The folder of the fitted values, which ``fit`` fills unless it has ``last_output``."""
         saved = OutputFolder(self.spark, self.root)
-        if not saved.holds(name):
-            saved.write_json(name, fit())
-        return saved.read_json(name)
+        if not saved.holds(last_output):
+            fit(saved)
+        return saved
 
     def append_to_table(self, name: str, stream: DataFrame) -> DataFrame:
         """Append the stream to a Parquet table exactly once, and return the whole table."""

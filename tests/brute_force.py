@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tablewright.plans.employees_sql import CLEANED_OUTCOMES
 from tablewright.plans.preparing_sql import APPLY_SAVED_PREPARATION, PREPARE_MODEL_READY
 from tests.support import run_sql
 
@@ -25,15 +26,23 @@ def salary_examples(data_dir: str) -> Examples:
     return _examples(data_dir, PREPARE_MODEL_READY, numbers, "monthly_salary", scaled=[0, 2, 3])
 
 
+def salary_feature_names(data_dir: str) -> list[str]:
+    cleaned = run_sql(data_dir, f"WITH {CLEANED_OUTCOMES} SELECT department, city FROM cleaned")
+    departments, cities = (sorted(set(column.to_pylist()))[1:] for column in cleaned.columns)
+    numbers = ["age", "gender", "years_experience", "performance_score", "attrition"]
+    return numbers + [f"Dept_{name}" for name in departments] + [f"City_{name}" for name in cities]
+
+
 def current_examples(data_dir: str) -> Examples:
     numbers = "age, gender, years_experience, monthly_salary, performance_score"
     return _examples(data_dir, APPLY_SAVED_PREPARATION, numbers, "0", scaled=[])
 
 
-def logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def logistic_weights(features: np.ndarray, labels: np.ndarray, loss_weight=1.0) -> np.ndarray:
     """The coefficients and then the intercept, by Newton's method."""
     design = np.column_stack([features, np.ones(len(features))])
-    penalty, weights = np.diag([1.0] * features.shape[1] + [0.0]), np.zeros(design.shape[1])
+    penalty = np.diag([1 / loss_weight] * features.shape[1] + [0.0])
+    weights = np.zeros(design.shape[1])
     for _ in range(30):
         chance = logistic_scores(weights, features)
         curvature = design.T @ (design * (chance * (1 - chance))[:, None]) + penalty

@@ -46,6 +46,19 @@ def test_an_employees_rows_are_cut_to_one_before_the_shuffle(spark, awkward_dir,
     assert re.search(r"Exchange hashpartitioning\(employee_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_distinct_scores_are_shuffled_only_twice(spark, awkward_dir, capsys):
+    plan = plan_of(monitoring.roc_auc(spark, awkward_dir), capsys, "simple")
+    below_range_totals = plan[plan.rindex("Window ") :]
+    assert below_range_totals.count("Exchange") == 2
+
+
+def test_filters_on_doubles_reach_the_scan(spark, awkward_dir, capsys):
+    plan = plan_of(profiles.salary_outlier_rows(spark, awkward_dir), capsys)
+    assert "PushedFilters: [Or(LessThan(monthly_salary" in plan
+    plan = plan_of(monitoring.regression_metrics(spark, awkward_dir), capsys)
+    assert "PushedFilters: [IsNotNull(actual)" in plan
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

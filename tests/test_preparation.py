@@ -1,13 +1,11 @@
-import json
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from tablewright.operators import categories
-from tablewright.plans import preparing
+from tablewright.plans import preparing, preparing_sql
 from tablewright.plans.employees import SCALED, distinct_records
+from tablewright.preparation import vocabulary
 from tablewright.preparation.estimators import (
     IqrCapper,
     LabelEncoder,
@@ -18,7 +16,15 @@ from tablewright.preparation.estimators import (
 )
 from tablewright.preparation.recipe import Preparation
 from tablewright.preparation.steps import TextNormalizer
-from tests.support import assert_rows, column_of, in_key_order, read_csv_folder, rows_of
+from tablewright.sources.outputs import OutputFolder
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    column_of,
+    in_key_order,
+    read_csv_folder,
+    rows_of,
+)
 
 
 def fit_and_apply(spark, estimator, data_type, fitted_on, applied_to=None):
@@ -48,14 +54,17 @@ def test_scaling_may_leave_the_unit_range_and_maps_a_constant_to_zero(spark):
     assert fit_and_apply(spark, scaler, "long", [4, 4], [4, 6]) == [0, 2]
 
 
-def test_label_codes_follow_sorted_order_and_decode_again(spark):
+@pytest.mark.parametrize("listed_values", [256, 0])
+def test_label_codes_follow_sorted_order_and_decode_again(spark, monkeypatch, listed_values):
+    monkeypatch.setattr(vocabulary, "LISTED_VALUES", listed_values)
     values = ["b", "b", "Z", None, "a"]
     table = column_of(spark, values, "string")
     codes = LabelEncoder(["value"]).fit(table)
-    encoded = codes.transform(table)
-    assert codes.mapping("value") == {"Z": 0, "a": 1, "b": 2}
+    encoded, known = codes.transform(table), codes.learned["value"]
+    assert_rows(known.table(spark), [("Z", 0), ("a", 1), ("b", 2)])
+    assert (known.code_of("a"), known.code_of("A")) == (1, None)
     assert in_key_order(encoded, "value") == [2, 2, 0, None, 1]
-    assert in_key_order(encoded, codes.decode("value", F.col("value"))) == values
+    assert in_key_order(known.decode(encoded, F.col("value"), "name"), "name") == values
 
 
 def test_an_unseen_label_is_an_error(spark):
@@ -70,10 +79,30 @@ def test_dropped_unseen_and_null_values_have_no_indicator(spark):
     assert_rows(spread, [(0, 0, 0), (1, 1, 0), (2, 0, 1), (3, 0, 0), (4, 0, 0)])
 
 
-def test_identifiers_are_refused_as_categories(spark, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_VOCABULARY", 2)
-    with pytest.raises(ValueError, match="more than 2 distinct values"):
-        LabelEncoder(["value"]).fit(column_of(spark, "abc", "string"))
+def test_any_number_of_values_is_label_encoded_by_a_join(spark):
+    table = spark.range(120_000).selectExpr("id", "format_string('v%06d', id) AS value")
+    codes = LabelEncoder(["value"]).fit(table)
+    assert isinstance(codes.learned["value"], vocabulary.StoredVocabulary)
+    assert codes.transform(table).where("value = id").count() == 120_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [preparing.apply_saved_preparation, preparing.encode_named_indicators, preparing.stage_shapes],
+)
+def test_stored_vocabularies_give_the_same_results(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(vocabulary, "LISTED_VALUES", 0)
+    sql = getattr(preparing_sql, job.__name__.upper())
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
+
+
+def test_a_saved_pipeline_yields_named_indicator_columns(spark, tmp_path):
+    table = column_of(spark, ["qa", "R.D", "QA"], "string")
+    encoder = OneHotEncoder({"value": "Dept"}, spread=True)
+    Pipeline(stages=[encoder]).fit(table).save(str(tmp_path / "pipeline"))
+    encoded = PipelineModel.load(str(tmp_path / "pipeline")).transform(table)
+    assert encoded.columns == ["key", "Dept_QA", "Dept_R.D", "Dept_qa"]
+    assert sorted(map(tuple, encoded.collect())) == [(0, 0, 0, 1), (1, 0, 1, 0), (2, 1, 0, 0)]
 
 
 def test_a_recipe_equals_a_saved_pipeline_of_its_steps(spark, awkward_dir, tmp_path):
@@ -89,8 +118,9 @@ def test_a_recipe_equals_a_saved_pipeline_of_its_steps(spark, awkward_dir, tmp_p
     ]
     Pipeline(stages=steps).fit(table).save(str(tmp_path / "pipeline"))
     step_by_step = PipelineModel.load(str(tmp_path / "pipeline")).transform(table)
-    document = json.loads(json.dumps(SCALED.fit(table).to_document()))
-    assert_rows(Preparation.from_document(document).transform(table), rows_of(step_by_step))
+    folder = OutputFolder(spark, str(tmp_path))
+    SCALED.fit(table).save(folder)
+    assert_rows(Preparation.load(folder).transform(table), rows_of(step_by_step))
 
 
 @pytest.mark.parametrize(
