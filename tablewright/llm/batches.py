@@ -1,6 +1,7 @@
 """Running Python over a table in Arrow batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -30,7 +31,7 @@ def supply_executors(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in sorted(package.rglob("*.py")):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        address = scratch_file(spark, "tablewright-source.zip", archive.getvalue())
+        address = scratch_file(spark, f"tablewright-{uuid.uuid4().hex}.zip", archive.getvalue())
         spark.sparkContext.addPyFile(address)
     _supplied.add(spark.sparkContext)
 

@@ -73,7 +73,7 @@ CHECKED_DETECTORS = (
     ),
     Detector(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[\w+/=\s\\]++-----END [A-Z ]{0,12}PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[\w+/=\s\\]++-----END [A-Z ]{0,23}-----",
         keywords=("-----begin ",),
         is_genuine=checksums.has_key_structure,
     ),

@@ -43,14 +43,14 @@ def by_replaying_merges(word: str, merges: list[tuple[str, str]]) -> list[str]:
 def test_last_tokens_of_prefixes_give_what_replaying_the_merges_gives(seed):
     generator, tokens, merges = random.Random(seed), ["a", "b", "c"], []
     while len(merges) < 25:
-        pair = generator.choice(tokens), generator.choice(tokens[:6])[:: generator.choice([1, -1])]
-        if pair[1] in tokens and "".join(pair) not in tokens:
+        pair = tuple(generator.sample([generator.choice(tokens), generator.choice(tokens[:6])], 2))
+        if "".join(pair) not in tokens:
             merges.append(pair)
             tokens.append("".join(pair))
     encoder = PrefixEncoder({token: place for place, token in enumerate(tokens)}, merges)
     for _ in range(200):
         word = "".join(generator.choices(tokens, k=generator.randint(0, 6)))
-        assert [tokens[found] for found in encoder.encode(word)] == by_replaying_merges(word, merges)
+        assert [tokens[n] for n in encoder.encode(word)] == by_replaying_merges(word, merges)
 
 
 @settings(max_examples=1000, deadline=None, derandomize=True)
@@ -69,7 +69,8 @@ def test_the_job_digests_the_ids_and_the_decoded_text(spark, sample_dir, library
     for row in sample_rows(sample_dir, "documents"):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(map(tuple, jobs.bpe_round_trip(spark, sample_dir).collect())) == sorted(expected)
 
 

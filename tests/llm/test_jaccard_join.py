@@ -48,7 +48,7 @@ def edited(text: str, edits: int, generator: random.Random) -> str:
 
 
 def tangled_texts(seed: int) -> list[str]:
-    """A crowd of near copies, a chain that drifts apart, shared passages, copies and short texts."""
+    """A crowd of near copies, a drifting chain, shared passages, copies and short texts."""
     generator, crowd, passage = random.Random(seed), prose(seed, 160), prose(seed + 1, 60)
     texts = [edited(crowd, generator.choice([0, 1, 1, 1, 2, 3, 5]), generator) for _ in range(160)]
     texts.append(prose(seed + 2, 90))
@@ -71,8 +71,8 @@ def test_skipping_finds_the_partners_that_comparing_all_sets_finds(percent):
     index = BlockIndex(np.array([e for one in sets for e in one]), np.array(list(map(len, sets))))
     found = {probe: near.tolist() for probe, near in partners(index, np.ones(200, bool), percent)}
     assert found == {
-        probe: [n for n, other in enumerate(sets) if 100 * len(one & other) >= percent * len(one | other)]
-        for probe, one in enumerate(sets)
+        probe: [n for n, b in enumerate(sets) if 100 * len(a & b) >= percent * len(a | b)]
+        for probe, a in enumerate(sets)
     }
 
 
@@ -97,7 +97,8 @@ def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity,
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{tag}{n}" for n in range(count)) for tag, count in zip("aabb", (20, 17, 21, 17))]
+    lengths = [("a", 20), ("a", 17), ("b", 21), ("b", 17)]
+    texts = [" ".join(f"{letter}{n}" for n in range(count)) for letter, count in lengths]
     found = jaccard_join(texts_table(spark, texts), Similarity(1, 85))
     assert_rows(found, [(0, 20, 0, 1), (1, 17, 0, 1), (2, 21, 2, 0), (3, 17, 3, 0)])
 

@@ -49,10 +49,8 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     sizes = [("a", 10), ("B", 100), ("é", 40), (None, 50), ("z", 0)]
     sources = local_table(spark, sizes, "source string, source_size long")
     found = share_out(with_repeating_weights(sources, [3, 1, 2]), 1.5, 2).drop("source_size")
-    assert_rows(
-        found,
-        [("B", 3.0, 150.0), ("a", 1.0, 20.0), ("z", 2.0, 0.0), ("é", 3.0, 80.0), (None, 1.0, 50.0)],
-    )
+    full = [("a", 1.0, 20.0), ("z", 2.0, 0.0), ("é", 3.0, 80.0)]
+    assert_rows(found, [*full, ("B", 3.0, 150.0), (None, 1.0, 50.0)])
 
 
 def test_rates_are_exponential_in_the_size_and_copies_meet_the_targets(spark):
@@ -81,7 +79,8 @@ def test_lengths_can_be_kept_and_sources_need_not_fit_in_memory(spark, monkeypat
 
 def test_the_job_mixes_one_and_a_half_times_the_corpus(spark, sample_dir):
     rows = jobs.source_mix(spark, sample_dir).collect()
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in sample_rows(sample_dir, "documents")}
+    docs = sample_rows(sample_dir, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in docs}
     assert {row.doc_id: row.size for row in rows} == sizes
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))

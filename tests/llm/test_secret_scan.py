@@ -20,10 +20,17 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_SEARCHES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
-PARTS = [*"""=:"' \né😀aA0""", *"Token secret secretoken API_KEY apikey passwd toKen AKIA akia".split()]
-PARTS += ["password=", "0123456789abcdef", "ABCDEF123456"]
+NAME = "password|passwd|secret|token|api_?key"
+PLAIN_SEARCHES = [
+    ("assign", rf"""(?i)({NAME})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
+PARTS = [
+    *"=:\"' \né😀aA0",
+    *"Token secret secretoken API_KEY apikey passwd to\N{KELVIN SIGN}en AKIA akia".split(),
+    *"password= 0123456789abcdef ABCDEF123456".split(),
+]
 
 
 def by_searching_everywhere(text: str) -> list[tuple[str, int, int]]:

@@ -69,8 +69,8 @@ def test_mined_rules_are_the_shortest_frequent_and_reliable_combinations(spark):
     labelled, reliable = examples(0, 600), {}
     baskets = []
     for url, blocked in labelled:
-        first, second, domain, path = re.findall("[a-z]+", url)[1:]
-        baskets.append(({f"host:{first}", f"host:{second}", f"host:{domain}", f"path:{path}"}, blocked))
+        _, *host, path = re.findall("[a-z]+", url)
+        baskets.append(({*(f"host:{word}" for word in host), f"path:{path}"}, blocked))
     for size in (1, 2, 3):
         for tokens in combinations(sorted(set().union(*(held for held, _ in baskets))), size):
             verdicts = [blocked for held, blocked in baskets if held.issuperset(tokens)]
@@ -79,7 +79,7 @@ def test_mined_rules_are_the_shortest_frequent_and_reliable_combinations(spark):
                 reliable[tokens] = sum(verdicts) / 600, sum(verdicts) / len(verdicts)
     mining = Mining(min_support=0.01, min_confidence=0.3)
     found = mine_associations(local_table(spark, labelled * 2, EXAMPLE_SCHEMA), mining)
-    assert_rows(found.drop("anchor"), [(list(tokens), *rates) for tokens, rates in reliable.items()])
+    assert_rows(found.drop("anchor"), [(list(rule), *rates) for rule, rates in reliable.items()])
 
 
 def test_unseen_urls_are_judged_by_combinations_of_tokens(spark):
