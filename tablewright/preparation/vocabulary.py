@@ -120,6 +120,6 @@ def _joined(df: DataFrame, key: Column, pairs: DataFrame, name: str) -> DataFram
     if df.isStreaming:
         joined = keyed.join(broadcast_if_small(lookup), "_key", "left")
     else:
-        spread = keyed.withColumn("_row", F.monotonically_increasing_id())
+        spread = keyed.withColumn("_row", F.xxhash64(F.to_json(F.struct("*"))))
         joined = join_small(spread, lookup, "_key", spread_by="_row")
     return joined.withColumn(name, F.col("_found")).drop("_key", "_found", "_row")
