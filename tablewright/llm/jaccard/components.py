@@ -11,8 +11,8 @@ from tablewright.storage import keep_only, materialize, scoped
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its component, its ``root``; roots have no row.
 
-    ``edges`` has two columns of ids. The rounds grow with the logarithm of the longest path, the
-    edges never multiply, and each round is stored, so a lost executor costs at most one.
+    ``edges`` has two columns of ids. The steps grow with the logarithm of the longest path, the
+    edges never multiply, and each step is stored, so a lost executor costs at most one.
     """
     stars = materialize(_downward(edges))
     while not _is_star_forest(stars):

@@ -17,7 +17,7 @@ from tablewright.functions.columns import named
 from tablewright.llm.batches import list_array, with_computed
 from tablewright.llm.grouping import look_up, look_up_small, shuffle_partitions, with_totals
 from tablewright.llm.jaccard.components import connected_components
-from tablewright.llm.jaccard.prefixes import shared_prefixes, survey
+from tablewright.llm.jaccard.prefixes import describe_sets, shared_prefixes
 from tablewright.llm.jaccard.shingles import Similarity, shingle_sets
 from tablewright.llm.jaccard.skipping import TILE_RESULT, join_tile
 from tablewright.storage import materialize, scoped
@@ -47,7 +47,7 @@ def jaccard_join(
     order, and rows without a key are left out.
     """
     docs = _one_text_per_key(docs, key, text)
-    described, common = survey(docs, similarity.shingle_words)
+    described, common = describe_sets(docs, similarity.shingle_words)
     doc_id = F.col("doc_id")
     described = materialize(
         with_totals(described, "digest", doc_id, original=F.min(doc_id), copies=F.count("*"))

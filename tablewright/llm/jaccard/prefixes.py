@@ -3,20 +3,19 @@
 Linked sets share a shingle within their prefixes in any common order. With the rarest first, the
 prefix of most documents consists of shingles that occur nowhere else, and they drop out at once.
 
-As one Spark row each, the (document, shingle) postings would be several times the size of the text.
-They travel in compressed packets instead, one per batch and bucket, with shortened hashes. Shingles
-that a short hash confuses only look commoner than they are, which changes no result. The commonest
-shingles are found beforehand and never sent to a bucket of their own, so no bucket runs hot.
+Shingles are counted by shortened hashes. Those that a short hash confuses only look commoner than
+they are, which changes no result. The commonest shingles are found beforehand and never sent to a
+bucket of their own, so no bucket runs hot.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from tablewright.llm.batches import map_slices, offsets_of, ranges, run_lengths
 from tablewright.llm.grouping import shuffle_partitions
+from tablewright.llm.jaccard.packets import PACKETS, Route, unpack
 from tablewright.llm.jaccard.shingles import Sets, Similarity, shingle_sets
 from tablewright.storage import materialize
 
@@ -37,10 +37,9 @@ COMMON_IN_BATCH = 4
 _FREQUENCY_SHIFT, _BUCKET_SHIFT = 56, 32
 _COMMON = 127
 _MAX_BUCKETS = 1 << (_FREQUENCY_SHIFT - _BUCKET_SHIFT)
-_PACKETS = "bucket long, packet binary"
 
 
-def survey(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Each document's set ``size`` and ``digest``, and the commonest shingles, rarest first."""
     schema = "doc_id long, size long, digest binary, shingle long, count long"
     found = materialize(map_slices(docs, partial(_describe, width=width), schema))
@@ -63,16 +62,27 @@ def shared_prefixes(
     order = np.argsort(common)
     table = docs.sparkSession.sparkContext.broadcast((common[order], order))
 
+    def counting_bucket(doc_ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What needs no counting passes through a second set of buckets, by document."""
+        is_uncounted = values >> _FREQUENCY_SHIFT == 0
+        return np.where(is_uncounted, values >> _BUCKET_SHIFT, buckets + _home(doc_ids, buckets))
+
+    outward = Route(2 * buckets, counting_bucket)
+    homeward = Route(buckets, lambda doc_ids, _: _home(doc_ids, buckets))
+
     def count(key: tuple, packets: pa.Table) -> pa.Table:
-        return _ranked(packets, key[0].as_py() < 0, buckets)
+        pairs = unpack(packets)
+        return pa.table(homeward.pack(*(_ranked(*pairs) if key[0].as_py() < buckets else pairs)))
 
     def cut(packets: pa.Table, sets: pa.Table) -> pa.Table:
-        return _prefix_entries(packets, sets, similarity)
+        return _prefix_entries(*unpack(packets), sets, similarity)
+
+    def send(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return starmap(outward.pack, _postings(slices, table, buckets, similarity))
 
-    send = partial(_postings, common=table, buckets=buckets, similarity=similarity)
-    ranked = map_slices(docs, send, _PACKETS).groupBy("bucket").applyInArrow(count, _PACKETS)
+    ranked = outward.deliver(map_slices(docs, send, PACKETS)).applyInArrow(count, PACKETS)
     sets = wanted.select(_home(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "size")
-    together = ranked.groupBy("bucket").cogroup(sets.groupBy("bucket"))
+    together = homeward.deliver(ranked).cogroup(sets.groupBy("bucket"))
     return together.applyInArrow(cut, "doc_id long, size long, position long, rank long")
 
 
@@ -111,8 +121,8 @@ def _describe(slices: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 
 def _postings(
     slices: Iterator[pa.RecordBatch], common: Broadcast, buckets: int, similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    """Ordinary shingles go to be counted; common ones, already ranked, to negative buckets."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents beside the short hashes of their ordinary shingles and the ranks of common ones."""
     common_shingles, common_places = common.value
     lookup = pa.array(common_shingles)
     for doc_ids, (shingles, sizes) in _in_batches(slices, similarity.shingle_words):
@@ -122,7 +132,7 @@ def _postings(
         ordinary = shingles[~is_common]
         bucket = (ordinary >> _BUCKET_SHIFT) % buckets
         short = bucket << _BUCKET_SHIFT | ordinary & (1 << _BUCKET_SHIFT) - 1
-        yield _pack(bucket, doc_ids[rows[~is_common]], short)
+        yield doc_ids[rows[~is_common]], short
 
         # Common shingles come last. Of those beyond the prefix only the number is sent, negated.
         rows = rows[is_common]
@@ -132,26 +142,24 @@ def _postings(
         ranks = _COMMON << _FREQUENCY_SHIFT | places[np.lexsort((places, rows))][in_prefix]
         shortened, withheld = np.unique(rows[~in_prefix], return_counts=True)
         owners = doc_ids[np.concatenate([rows[in_prefix], shortened])]
-        yield _pack(-1 - _home(owners, buckets), owners, np.concatenate([ranks, -withheld]))
+        yield owners, np.concatenate([ranks, -withheld])
 
 
-def _ranked(packets: pa.Table, is_ranked: bool, buckets: int) -> pa.Table:
-    """Count one bucket's shingles and address those that occur twice or more to their documents."""
-    doc_ids, ranks = _unpack(packets)
-    if not is_ranked:
-        order = np.argsort(ranks)
-        _, counts = run_lengths(ranks[order])
-        frequency = np.empty_like(ranks)
-        frequency[order] = np.repeat(np.minimum(counts, _COMMON - 1), counts)
-        shared = frequency > 1
-        doc_ids, ranks = doc_ids[shared], frequency[shared] << _FREQUENCY_SHIFT | ranks[shared]
-    return pa.table(_pack(_home(doc_ids, buckets), doc_ids, ranks))
+def _ranked(doc_ids: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count one bucket's shingles, and rank those that occur twice or more."""
+    order = np.argsort(shingles)
+    _, counts = run_lengths(shingles[order])
+    frequency = np.empty_like(shingles)
+    frequency[order] = np.repeat(np.minimum(counts, _COMMON - 1), counts)
+    shared = frequency > 1
+    return doc_ids[shared], frequency[shared] << _FREQUENCY_SHIFT | shingles[shared]
 
 
-def _prefix_entries(packets: pa.Table, sets: pa.Table, similarity: Similarity) -> pa.Table:
+def _prefix_entries(
+    doc_ids: np.ndarray, ranks: np.ndarray, sets: pa.Table, similarity: Similarity
+) -> pa.Table:
     sets = sets.sort_by("doc_id")
     wanted = sets["doc_id"].to_numpy()
-    doc_ids, ranks = _unpack(packets)
     chosen = np.flatnonzero(np.isin(doc_ids, wanted))
     chosen = chosen[np.lexsort((ranks[chosen], doc_ids[chosen]))]
     rows, ranks = np.searchsorted(wanted, doc_ids[chosen]), ranks[chosen]
@@ -165,27 +173,3 @@ def _prefix_entries(packets: pa.Table, sets: pa.Table, similarity: Similarity) -
     doc_ids, sizes = wanted[rows], sizes[rows]
     entries = pa.table({"doc_id": doc_ids, "size": sizes, "position": positions, "rank": ranks})
     return entries.filter(positions < similarity.prefix_length(sizes))
-
-
-def _pack(buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One packet per bucket. Stored byte by byte, gaps between ids and unused bits shrink away."""
-    order = pc.sort_indices(buckets).to_numpy()
-    starts, counts = run_lengths(buckets[order])
-    compressor, packets = zstandard.ZstdCompressor(level=1), []
-    for start, count in zip(starts, counts):
-        rows = order[start : start + count]
-        pairs = np.column_stack([np.diff(doc_ids[rows], prepend=0), values[rows]])
-        packets.append(compressor.compress(pairs.view(np.uint8).T.tobytes()))
-    columns = {"bucket": buckets[order[starts]], "packet": pa.array(packets, pa.binary())}
-    return pa.record_batch(columns)
-
-
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((0, 2), np.int64)]
-    for packet in packets["packet"].to_pylist():
-        planes = np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(16, -1)
-        pairs = planes.T.copy().view(np.int64)
-        pairs[:, 0] = np.cumsum(pairs[:, 0])
-        parts.append(pairs)
-    doc_ids, values = np.concatenate(parts).T.copy()
-    return doc_ids, values

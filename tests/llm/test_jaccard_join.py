@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm import jobs, jobs_sql
-from tablewright.llm.jaccard import join
+from tablewright.llm.jaccard import join, packets
 from tablewright.llm.jaccard.components import connected_components
 from tablewright.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from tablewright.llm.jaccard.shingles import Similarity
@@ -91,6 +91,7 @@ def test_close_sets_derive_their_answers_from_one_search(monkeypatch):
 def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity, block_sets):
     monkeypatch.setattr(join, "BLOCK_SETS", block_sets)
     monkeypatch.setattr(join, "BROADCAST_IDS", block_sets)
+    monkeypatch.setattr(packets, "FAN_OUT", block_sets // 5)
     texts = tangled_texts(block_sets)
     found = jaccard_join(texts_table(spark, texts).repartition(3), similarity)
     assert_rows(found, by_all_pairs(dict(enumerate(texts)), similarity))
