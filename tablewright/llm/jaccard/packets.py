@@ -49,8 +49,10 @@ class Route:
         """The packets, grouped by their final bucket."""
         partitions = shuffle_partitions(packets.sparkSession)
         for hop, span in enumerate(self._spans[:-1], start=1):
-            salt = F.pmod(F.hash("packet"), F.lit(math.ceil(partitions * span / self._buckets)))
-            nearer = packets.repartition("bucket", salt).sortWithinPartitions("bucket")
+            # A retried task may order its pairs differently, so the salt ignores a packet's bytes.
+            salt = F.spark_partition_id() % math.ceil(partitions * span / self._buckets)
+            salted = packets.withColumn("salt", salt)
+            nearer = salted.repartition("bucket", "salt").sortWithinPartitions("bucket")
             packets = map_slices(nearer, partial(self._repack, hop=hop), PACKETS)
         return packets.groupBy("bucket")
 
