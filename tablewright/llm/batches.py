@@ -46,6 +46,8 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(part for batch in batches for part in _slices(batch))
+        # Workers outlive their tasks, and would each hold on to the most that Arrow ever needed.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -6,6 +6,7 @@ depend on the exact Unicode tables it was built with. It never sees the vocabula
 
 import json
 import re
+import string
 import struct
 from collections.abc import Callable
 from functools import lru_cache
@@ -19,11 +20,14 @@ from tablewright.llm.batches import list_array, offsets_of
 from tablewright.llm.bpe.prefix_encoder import PrefixEncoder
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 130_000
 LONGEST_REMEMBERED = 64
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_WORD_ENDINGS = string.punctuation.replace("'", "")
+_PLAIN_CHUNK = re.compile(f"([{_LATIN_LETTERS}]++)([{re.escape(_WORD_ENDINGS)}]*+)")
 # Byte-level vocabularies write these bytes as themselves, and all others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -56,8 +60,11 @@ class Tokenizer:
         splitter = tokenizers.Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
         self._word_ids = _Memo(lambda word: _packed(encoder.encode(word)))
-        self._chunk_ids = _Memo(self._encode_plain)
+        self._chunk_ids = _Memo(self._encode_chunk)
         self._drops_blanks = self._words(" a  b\n. . 1 1 ") == ["a", "b", ".", ".", "1", "1"]
+        self._letters = {ord(letter): "".join(self._words(letter)) for letter in _LATIN_LETTERS}
+        as_one_word = [_LATIN_LETTERS.translate(self._letters), _WORD_ENDINGS]
+        self._keeps_letter_runs = self._words(_LATIN_LETTERS + _WORD_ENDINGS) == as_one_word
 
         self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -96,6 +103,12 @@ class Tokenizer:
             return [text] if text else []
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """Most chunks are letters and then punctuation, which need no call to the splitter."""
+        if self._keeps_letter_runs and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
+            return self._word_ids[plain[1].translate(self._letters)] + self._chunk_ids[plain[2]]
+        return self._encode_plain(chunk)
+
     def _encode_plain(self, text: str) -> bytes:
         return b"".join(map(self._word_ids.__getitem__, self._words(text)))
 

@@ -18,6 +18,7 @@ from tablewright.storage import local_table
 from tests.llm.corpus import ODD_DOCUMENTS, assert_clashes_survive, sample_rows, with_clashes
 
 TRICKY = ["<|endoftext|>", "<|STARTOFTEXT|>", " ", "  ", "\n", "'s", "'LL", "</w>", "\u0301", "aaa"]
+TRICKY += ["Straße", "ÉTÉ", "µª", "?!", "_"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
