@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewright.llm.batches import list_array, with_computed
+from tablewright.llm.batches import list_array, offsets_of, with_computed
 from tablewright.llm.bpe.tokenizer import ID_TYPE, load, parse_definition
 
 
@@ -40,9 +40,12 @@ def encode(
 
     def encode_batch(texts: pa.Array) -> list[pa.Array]:
         loaded = load(definition)
-        rows = list(map(loaded.encode, texts.fill_null("").to_pylist()))
-        ids, counts = np.frombuffer(b"".join(rows), ID_TYPE), _counts(rows)
-        column = pa.array(rows, pa.binary()) if packed else list_array(ids.astype(np.int32), counts)
+        ids, counts = loaded.encode(texts)
+        if packed:
+            rows = np.split(ids, offsets_of(counts)[1:-1])
+            column = pa.array([row.tobytes() for row in rows], pa.binary())
+        else:
+            column = list_array(ids.astype(np.int32), counts)
         return [column, counts, loaded.decode(ids, counts)] if round_trip else [column, counts]
 
     added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
@@ -64,7 +67,8 @@ def decode(encoded: DataFrame, tokenizer: str | Path, *, token_ids: str = "token
             counts = column.value_lengths().fill_null(0).to_numpy()
         else:
             rows = column.fill_null(b"").to_pylist()
-            ids, counts = np.frombuffer(b"".join(rows), ID_TYPE), _counts(rows)
+            ids = np.frombuffer(b"".join(rows), ID_TYPE)
+            counts = np.array([len(row) // ID_TYPE.itemsize for row in rows])
         return [load(definition).decode(ids, counts)]
 
     return with_computed(encoded, token_ids, decode_batch, "decoded string")
@@ -74,7 +78,3 @@ def _read(tokenizer: str | Path) -> str:
     definition = Path(tokenizer).read_text(encoding="utf-8")
     parse_definition(definition)
     return definition
-
-
-def _counts(rows: list[bytes]) -> np.ndarray:
-    return np.array([len(row) for row in rows], np.int64) // ID_TYPE.itemsize

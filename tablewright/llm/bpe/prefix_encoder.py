@@ -1,18 +1,46 @@
-"""Byte-pair encoding of one word in a single pass, without replaying the merges.
+"""Byte-pair encoding of words in a single pass, without replaying the merges.
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are compatible,
 that is, if encoding just those two gives them back. Hence every prefix of a word has one last
 token: among the tokens that end there, the only one compatible with the last token before it.
+
+An automaton gives the tokens that end at each letter. Its state is the longest suffix, of what it
+has read, that begins some token. All words of a batch advance together, one letter at a time.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
 
-import ahocorasick
+from tablewright.llm.batches import offsets_of
 
-REMEMBERED_PAIRS = 50_000
+REMEMBERED_PAIRS = 400_000
 
 _FIRST_LETTER = 0x10000
+_FEW_WORDS = 32
+
+
+class _PairMemo(dict):
+    """A function of two numbers that remembers its results, and starts afresh when it is full."""
+
+    def __init__(self, function: Callable[[int, int], int]) -> None:
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, pair: int) -> int:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        value = self[pair] = self._function(*divmod(pair, 1 << 32))
+        return value
+
+    def one(self, first: int, second: int) -> int:
+        return self[int(first) << 32 | int(second)]
+
+    def many(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pairs = pa.array(first << 32 | second).dictionary_encode()
+        distinct = map(self.__getitem__, pairs.dictionary.to_numpy().tolist())
+        return np.fromiter(distinct, np.int64)[pairs.indices.to_numpy()]
 
 
 class PrefixEncoder:
@@ -23,14 +51,16 @@ class PrefixEncoder:
     ) -> None:
         symbols = [token for token in vocabulary if len(token.removesuffix(word_end)) == 1]
         numbers = {symbol: number for number, symbol in enumerate(symbols)}
+        characters = list(map(chr, range(max(ord(symbol[0]) for symbol in symbols) + 1)))
+        self._inner, self._final = (
+            np.array([*(numbers.get(character + suffix, -1) for character in characters), -1])
+            for suffix in ("", word_end)
+        )
         # One letter per symbol, so that a character at the end of a word is a letter of its own.
         spellings = [chr(_FIRST_LETTER + number) for number in range(len(symbols))]
-        self._letters, self._word_end = dict(zip(symbols, spellings)), word_end
-        self._ids = [vocabulary[symbol] for symbol in symbols]
+        ids, made = [vocabulary[symbol] for symbol in symbols], set(symbols)
         self._halves: list[tuple[int, int] | None] = [None] * len(symbols)
         self._merged: dict[tuple[int, int], int] = {}
-
-        made = set(symbols)
         for left, right in merges:
             if left not in made or right not in made:
                 raise ValueError(f"the merge {left!r} + {right!r} comes before one of its parts")
@@ -38,34 +68,72 @@ class PrefixEncoder:
             pair = numbers.get(left), numbers.get(right)
             # A merge whose parts an earlier merge would join differently never happens.
             if None not in pair and self._compatible(*pair):
-                numbers[left + right] = self._merged[pair] = len(self._ids)
-                self._ids.append(vocabulary[left + right])
+                numbers[left + right] = self._merged[pair] = len(ids)
+                ids.append(vocabulary[left + right])
                 self._halves.append(pair)
                 spellings.append(spellings[pair[0]] + spellings[pair[1]])
+        self._ids, self._lengths = np.array(ids), np.array(list(map(len, spellings)))
+        self._may_follow = _PairMemo(self._compatible)
+        self._build_automaton(spellings)
 
-        self._lengths = [len(spelling) for spelling in spellings]
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelling in enumerate(spellings):
-            self._suffixes.add_word(spelling, number)
-        self._suffixes.make_automaton()
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._compatible)
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word. Characters that the vocabulary lacks are skipped."""
-        symbols = [*word[:-1], word[-1:] + self._word_end]
-        spelling = "".join(filter(None, map(self._letters.get, symbols)))
-        lengths, may_follow, last = self._lengths, self._may_follow, []
-        for end, token in self._suffixes.iter(spelling):
-            if end == len(last):
-                before = end - lengths[token]
-                if before < 0 or may_follow(last[before], token):
-                    last.append(token)
-
-        ids, end = [], len(spelling) - 1
-        while end >= 0:
-            ids.append(self._ids[last[end]])
-            end -= lengths[last[end]]
-        return ids[::-1]
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has. Unknown characters are skipped."""
+        letters, offsets = self._letters(words)
+        last = self._last_tokens(letters, offsets)
+        is_chosen, starts, ends = np.zeros(len(last), bool), offsets[:-1], offsets[1:] - 1
+        while len(unfinished := np.flatnonzero(ends >= starts)):
+            starts, ends = starts[unfinished], ends[unfinished]
+            is_chosen[ends] = True
+            ends -= self._lengths[last[ends]]
+        return self._ids[last[is_chosen]], np.diff(offsets_of(is_chosen)[offsets])
+
+    def _build_automaton(self, spellings: list[str]) -> None:
+        tokens = {spelling: number for number, spelling in enumerate(spellings)} | {"": -1}
+        prefixes = list(dict.fromkeys(s[:end] for s in spellings for end in range(len(s) + 1)))
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+
+        def next_state(state: int, letter: int) -> int:
+            return states[_longest_suffix(prefixes[state] + chr(_FIRST_LETTER + letter), states)]
+
+        self._next_state = _PairMemo(next_state)
+        self._longest = np.array([tokens[_longest_suffix(prefix, tokens)] for prefix in prefixes])
+        self._shorter = np.array([tokens[_longest_suffix(s[1:], tokens)] for s in spellings])
+
+    def _letters(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        offsets = offsets_of(list(map(len, words)))
+        letters, ends = self._inner.take(characters, mode="clip"), offsets[offsets > 0] - 1
+        letters[ends] = self._final.take(characters[ends], mode="clip")
+        return letters[letters >= 0], offsets_of(letters >= 0)[offsets]
+
+    def _last_tokens(self, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For every letter, the last token of its word up to there."""
+        last, depth = np.empty_like(letters), 0
+        places, ends, states = offsets[:-1], offsets[1:], np.zeros(len(offsets) - 1, np.int64)
+        while len(unfinished := np.flatnonzero(places < ends)) > _FEW_WORDS:
+            places, ends = places[unfinished], ends[unfinished]
+            states = self._next_state.many(states[unfinished], letters[places])
+            doubtful, tokens = places, self._longest[states]
+            while len(doubtful):
+                last[doubtful] = tokens
+                follows = self._lengths[tokens] <= depth
+                doubtful, tokens = doubtful[follows], tokens[follows]
+                wrong = self._may_follow.many(last[doubtful - self._lengths[tokens]], tokens) == 0
+                doubtful, tokens = doubtful[wrong], self._shorter[tokens[wrong]]
+            places, depth = places + 1, depth + 1
+
+        # Whole arrays do not pay for the few longest words.
+        for word in unfinished:
+            start, state = places[word] - depth, states[word]
+            for place in range(places[word], ends[word]):
+                state = self._next_state.one(state, letters[place])
+                token = self._longest[state]
+                while (before := place - self._lengths[token]) >= start:
+                    if self._may_follow.one(last[before], token):
+                        break
+                    token = self._shorter[token]
+                last[place] = token
+        return last
 
     def _compatible(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first; none across it may have been due sooner."""
@@ -82,3 +150,9 @@ class PrefixEncoder:
                 # Of two equal merges the one further left goes first.
                 deadline, right = right + 1, halves[right][0]
         return False
+
+
+def _longest_suffix(spelling: str, among: Container[str]) -> str:
+    while spelling not in among:
+        spelling = spelling[1:]
+    return spelling

@@ -7,21 +7,21 @@ depend on the exact Unicode tables it was built with. It never sees the vocabula
 import json
 import re
 import string
-import struct
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from tablewright.llm.batches import list_array, offsets_of
+from tablewright.llm.batches import list_array, offsets_of, ranges
 from tablewright.llm.bpe.prefix_encoder import PrefixEncoder
+from tablewright.llm.expressions import WHITE_SPACE
+from tablewright.llm.word_arrays import Words, split_words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 130_000
-LONGEST_REMEMBERED = 64
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
@@ -32,22 +32,6 @@ _PLAIN_CHUNK = re.compile(f"([{_LATIN_LETTERS}]++)([{re.escape(_WORD_ENDINGS)}]*
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-class _Memo(dict):
-    """Remembers a function's results for short strings, and starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._function(key)
-        if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class Tokenizer:
     """Encodes without adding special tokens, truncating or padding, and decodes all tokens."""
 
@@ -55,16 +39,10 @@ class Tokenizer:
         parts = parse_definition(definition)
         model = parts["model"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         without_model = parts | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         splitter = tokenizers.Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
-        self._word_ids = _Memo(lambda word: _packed(encoder.encode(word)))
-        self._chunk_ids = _Memo(self._encode_chunk)
-        self._drops_blanks = self._words(" a  b\n. . 1 1 ") == ["a", "b", ".", ".", "1", "1"]
-        self._letters = {ord(letter): "".join(self._words(letter)) for letter in _LATIN_LETTERS}
-        as_one_word = [_LATIN_LETTERS.translate(self._letters), _WORD_ENDINGS]
-        self._keeps_letter_runs = self._words(_LATIN_LETTERS + _WORD_ENDINGS) == as_one_word
 
         self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -72,17 +50,22 @@ class Tokenizer:
         self._is_byte_level = parts["decoder"] is not None
         self._spellings = self._spell(model["vocab"] | self._added)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, packed as ``ID_TYPE``."""
-        parts = []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                parts.append(_packed([self._added[part]]))
-            elif self._drops_blanks:
-                parts += map(self._chunk_ids.__getitem__, part.replace("\n", " ").split(" "))
-            else:
-                parts.append(self._encode_plain(part))
-        return b"".join(parts)
+        self._letters = {ord(letter): "".join(self._words(letter)) for letter in _LATIN_LETTERS}
+        self._splits_by_word = self._probe_splitting()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has. Each distinct word is encoded once."""
+        chunks = split_words(texts) if self._splits_by_word else _as_one_chunk_each(texts)
+        by_chunk = list(map(self._pieces, chunks.vocabulary.to_numpy(zero_copy_only=False)))
+        pieces = list(chain.from_iterable(by_chunk))
+        added = list(self._added.values())
+        places = dict(zip(dict.fromkeys(added + pieces), count()))
+        ids, lengths = self._encoder.encode(list(places)[len(added) :])
+
+        runs = np.append(added, ids).astype(ID_TYPE), np.append(np.ones(len(added), int), lengths)
+        codes = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
+        runs = _joined(*runs, codes, list(map(len, by_chunk)))
+        return _joined(*runs, chunks.codes, chunks.counts)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The texts of several runs of ids. Ids that the vocabulary lacks are skipped."""
@@ -103,14 +86,25 @@ class Tokenizer:
             return [text] if text else []
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Most chunks are letters and then punctuation, which need no call to the splitter."""
-        if self._keeps_letter_runs and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
-            return self._word_ids[plain[1].translate(self._letters)] + self._chunk_ids[plain[2]]
-        return self._encode_plain(chunk)
-
-    def _encode_plain(self, text: str) -> bytes:
-        return b"".join(map(self._word_ids.__getitem__, self._words(text)))
+    def _pieces(self, chunk: str) -> list[str | int]:
+        """The words of a chunk of text, and the ids of the added tokens between them."""
+        if self._splits_by_word and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
+            word = plain[1].translate(self._letters)
+            return [word, plain[2]] if plain[2] else [word]
+        pieces = []
+        for place, part in enumerate(self._added_pattern.split(chunk)):
+            pieces += [self._added[part]] if place % 2 else self._words(part)
+        return pieces
+
+    def _probe_splitting(self) -> bool:
+        """Whether white space is dropped, and runs of letters and of punctuation stay whole.
+
+        Texts can then be cut at white space first, and most chunks need no call to the splitter.
+        """
+        runs = [_LATIN_LETTERS.translate(self._letters), _WORD_ENDINGS]
+        sample = WHITE_SPACE.join(["", *"ab..11", _LATIN_LETTERS + _WORD_ENDINGS])
+        overlooked = (_PLAIN_CHUNK.fullmatch(f"a{t}") or t.split() != [t] for t in self._added)
+        return self._words(sample) == [*"ab..11", *runs] and not any(overlooked)
 
     def _spell(self, vocabulary: dict[str, int]) -> pa.Array:
         hidden = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
@@ -139,9 +133,17 @@ def parse_definition(definition: str) -> dict:
 
 @lru_cache(maxsize=1)
 def load(definition: str) -> Tokenizer:
-    """The process's tokenizer, so that its tables and remembered words outlast a task."""
+    """The process's tokenizer, so that its tables and remembered pairs outlast a task."""
     return Tokenizer(definition)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _as_one_chunk_each(texts: pa.Array) -> Words:
+    return Words(texts.fill_null(""), np.arange(len(texts)), np.ones(len(texts), int))
+
+
+def _joined(
+    ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray, counts: Sequence[int] | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Longer runs of ids, each of which strings together so many of the runs named by ``codes``."""
+    starts, chosen = offsets_of(lengths)[codes], lengths[codes]
+    return ids[ranges(starts, chosen)], np.diff(offsets_of(chosen)[offsets_of(counts)])

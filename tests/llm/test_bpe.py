@@ -4,7 +4,7 @@ import random
 import struct
 from itertools import pairwise
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tablewright.llm import jobs
 from tablewright.llm.bpe.columns import decode, encode, tokenizer_file
 from tablewright.llm.bpe.prefix_encoder import PrefixEncoder
-from tablewright.llm.bpe.tokenizer import ID_TYPE, Tokenizer
+from tablewright.llm.bpe.tokenizer import Tokenizer
 from tablewright.storage import local_table
 from tests.llm.corpus import ODD_DOCUMENTS, assert_clashes_survive, sample_rows, with_clashes
 
@@ -49,9 +49,11 @@ def test_last_tokens_of_prefixes_give_what_replaying_the_merges_gives(seed):
             merges.append(pair)
             tokens.append("".join(pair))
     encoder = PrefixEncoder({token: place for place, token in enumerate(tokens)}, merges)
-    for _ in range(200):
-        word = "".join(generator.choices(tokens, k=generator.randint(0, 6)))
-        assert [tokens[n] for n in encoder.encode(word)] == by_replaying_merges(word, merges)
+    words = ["".join(generator.choices(tokens, k=generator.randint(0, 6))) for _ in range(200)]
+    expected = [by_replaying_merges(word, merges) for word in words]
+    ids, counts = encoder.encode(words)
+    assert [tokens[n] for n in ids] == [token for word in expected for token in word]
+    assert counts.tolist() == list(map(len, expected))
 
 
 @settings(max_examples=1000, deadline=None, derandomize=True)
@@ -59,9 +61,9 @@ def test_last_tokens_of_prefixes_give_what_replaying_the_merges_gives(seed):
 def test_any_text_is_encoded_and_decoded_as_by_the_tokenizers_library(both, parts):
     ours, theirs = both
     expected = theirs.encode("".join(parts), add_special_tokens=False).ids
-    ids = np.frombuffer(ours.encode("".join(parts)), ID_TYPE)
+    ids, counts = ours.encode(pa.array(["".join(parts)]))
     assert ids.tolist() == expected
-    decoded = ours.decode(ids, np.array([len(ids)]))
+    decoded = ours.decode(ids, counts)
     assert decoded.to_pylist() == [theirs.decode(expected, skip_special_tokens=False)]
 
 
