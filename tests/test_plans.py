@@ -3,10 +3,16 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
+from tablewright.evaluation.comparison import compare_regressors
+from tablewright.models.features import sparse_features
+from tablewright.models.mllib import in_fixed_layout
+from tablewright.models.trees import TreeRegressor
 from tablewright.plans import inspection, monitoring, preparing, profiles, trial_data
 from tablewright.storage import materialize, shared_path
+from tests.support import examples_table
 
 
 def plan_of(df, capsys, mode="formatted"):
@@ -59,6 +65,19 @@ def test_filters_on_doubles_reach_the_scan(spark, awkward_dir, capsys):
     assert "PushedFilters: [IsNotNull(actual)" in plan
 
 
+def test_compared_learners_share_one_layout_until_they_are_done(spark):
+    dense = examples_table(spark, np.eye(20), np.arange(20))
+    examples, was_shared = dense.withColumn("features", sparse_features(dense)), []
+
+    def fit(train):
+        was_shared.append(in_fixed_layout(train).storageLevel.useDisk)
+        return TreeRegressor().fit(train)
+
+    compare_regressors(dict.fromkeys("ab", SimpleNamespace(fit=fit)), examples, examples)
+    assert was_shared == [True, True]
+    assert not in_fixed_layout(examples).storageLevel.useDisk
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
