@@ -9,8 +9,20 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
 }
+ROW_GROUP_BYTES = 128 << 20
+"""A Parquet file up to this size is usually one row group, which only one task can read."""
+MIN_TASK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``, which has at least the columns listed in ``SCHEMAS``."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return _spread(spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")))
+
+
+def _spread(scan: DataFrame) -> DataFrame:
+    """Deal a table of one small file out to the cores, as moving texts costs less than parsing."""
+    if len(scan.inputFiles()) != 1:
+        return scan
+    (size,) = scan.select(scan.metadataColumn("_metadata")["file_size"]).first() or (0,)
+    tasks = min(size // MIN_TASK_BYTES, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else scan
