@@ -20,9 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.batches import map_slices, offsets_of
+from tablewright.llm.grouping import shuffle_partitions
 from tablewright.llm.word_arrays import hash_strings, split_words
 
 DIMENSIONS = 32
@@ -33,6 +35,7 @@ ROWS = WORD_ROWS + SHAPE_ROWS
 POOLED_WIDTH = 2 * DIMENSIONS + 5
 
 _SLAB_ROWS = 256
+_SLAB_COUNT = ROWS // _SLAB_ROWS
 _SLABS = "slab int, sums binary"
 _WORDS_AT_ONCE = 8192
 
@@ -44,9 +47,8 @@ def fit_word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     the one result, of ``ROWS`` by ``DIMENSIONS``, is fetched.
     """
     per_task = map_slices(docs.select(named(text).alias("text")), _sum_contexts, _SLABS)
-    slabs = map_slices(per_task.repartition("slab"), _sum_slabs, _SLABS).toArrow()
-    contexts = np.zeros((ROWS // _SLAB_ROWS, _SLAB_ROWS * DIMENSIONS))
-    for slab, sums in _read_slabs(slabs):
+    contexts = np.zeros((_SLAB_COUNT, _SLAB_ROWS * DIMENSIONS))
+    for slab, sums in _read_slabs(_add_up(per_task).toArrow()):
         contexts[slab] = sums
     # The word's own index vector keeps words apart whose company is the same.
     vectors = _unit(contexts.reshape(ROWS, DIMENSIONS))
@@ -115,6 +117,16 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _write_slabs({slab: values for slab, values in slabs if values.any()})
 
 
+def _add_up(slabs: DataFrame) -> DataFrame:
+    """One row per slab. If there are more partitions than slabs, each is first summed in lanes."""
+    lanes = shuffle_partitions(slabs.sparkSession) // _SLAB_COUNT
+    if lanes > 1:
+        # A task that is run again has the same number, and sends its sums the same way.
+        in_lanes = slabs.withColumn("lane", F.spark_partition_id() % lanes)
+        slabs = map_slices(in_lanes.repartition("slab", "lane"), _sum_slabs, _SLABS)
+    return map_slices(slabs.repartition("slab"), _sum_slabs, _SLABS)
+
+
 def _sum_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(int)
     for batch in batches:

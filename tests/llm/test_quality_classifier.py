@@ -10,10 +10,12 @@ from tablewright.llm.quality.classifier import fit_quality_model
 from tablewright.llm.quality.network import fit_network, fit_temperature
 from tablewright.llm.quality.word_vectors import DIMENSIONS, fit_word_vectors, pool
 from tablewright.llm.tables import read_table
+from tablewright.session import session_settings
 from tablewright.storage import local_table
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     assert_clashes_survive,
+    prose,
     sample_rows,
     texts_table,
     with_clashes,
@@ -47,6 +49,13 @@ def test_scores_ignore_held_out_labels_other_columns_and_partitioning(
     assert {row.doc_id: row for row in again} == scores
 
 
+def test_word_vectors_are_the_same_when_summed_in_lanes(spark):
+    docs = texts_table(spark, [prose(n, 200) for n in range(24)]).repartition(6)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        in_lanes = fit_word_vectors(docs)
+    assert np.array_equal(in_lanes, fit_word_vectors(docs))
+
+
 def test_words_in_the_same_company_get_similar_vectors(spark):
     texts = ["the cat sleeps", "the dog sleeps", "buy pills now"] * 20
     vectors = fit_word_vectors(texts_table(spark, texts))
