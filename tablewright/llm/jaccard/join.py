@@ -4,7 +4,8 @@
 2. Every shingle in some prefix has a list of sets. Lists with the same smallest id form a group,
    so a set is sent to a few groups rather than once for each shingle.
 3. In a crowded group, the sets close to the group's consensus form a family. By the triangle
-   inequality they are all linked, so their links are counted and never compared.
+   inequality they are all linked, so their links are counted and never compared. If no counts are
+   wanted, the family also takes in every set that is linked to its most central member.
 4. Groups are cut into blocks, and pairs of blocks are joined in tiles by set-relation skipping.
 5. Tiles return spanning edges and counts, and connected components finish the job.
 """
@@ -34,6 +35,7 @@ def jaccard_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = True,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -42,6 +44,9 @@ def jaccard_join(
     ``component_id`` is the smallest key that links lead to, and ``n_links`` the number of other
     documents linked directly. No link is missed; shingles are compared by 64-bit hashes.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, and the many near
+    copies of one text need not be compared with each other.
+
     A text of too few words is one shingle. Null, empty and blank texts have none and link to
     nothing. Rows that share a key are one document, with the first of their texts in code point
     order, and rows without a key are left out.
@@ -56,19 +61,20 @@ def jaccard_join(
 
     groups = _groups(shared_prefixes(docs, sets, common, similarity), similarity)
     members = groups.join(sets.select("doc_id", "copies"), "doc_id")
-    links = _links(_with_shingles(members, docs, similarity), similarity)
+    links = _links(_with_shingles(members, docs, similarity), similarity, count_links)
 
     roots = connected_components(links.select("doc_id", "linked_to")).toDF("doc_id", "root")
     totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     found = look_up(described, F.col("original"), totals.join(roots, "doc_id", "left"), doc_id)
     is_empty = F.col("size") == 0
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    return found.select(
+    result = found.select(
         doc_id.alias(key),
         F.col("size").alias("n_shingles"),
         F.when(is_empty, doc_id).otherwise(F.coalesce("root", "original")).alias("component_id"),
         F.when(is_empty, 0).otherwise(n_links).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 @scoped
@@ -88,7 +94,7 @@ def drop_near_duplicates(
         first = F.min_by(row, F.struct(named(text).isNull(), named(text), F.to_json(row)))
         keyed = docs.where(named(key).isNotNull()).groupBy(named(key).alias("key"))
         docs = keyed.agg(first.alias("row")).select("row.*").union(docs.where(named(key).isNull()))
-    components = jaccard_join(docs, similarity, key=key, text=text)
+    components = jaccard_join(docs, similarity, count_links=False, key=key, text=text)
     surplus = components.where(named(key) != F.col("component_id")).select(named(key))
     kept = docs.join(_id_list(materialize(surplus)), key, "left_anti")
     return kept.select(*map(named, docs.columns))
@@ -147,9 +153,9 @@ def _load() -> Column:
 
 
 @scoped
-def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``TILE_RESULT`` that span the components and add up to each set's links."""
-    families = _families(members, similarity)
+def _links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows of ``TILE_RESULT`` that span the components and, if asked, sum to each set's links."""
+    families = _families(members, similarity, all_linked=count_links)
     totals = with_totals(
         families, "family", F.col("doc_id"), linked_to=F.min("doc_id"), total=F.sum("copies")
     )
@@ -175,8 +181,11 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 @scoped
-def _families(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets within half the allowed distance of the consensus of their most crowded group."""
+def _families(members: DataFrame, similarity: Similarity, all_linked: bool) -> DataFrame:
+    """The sets within half the allowed distance of the consensus of their most crowded group.
+
+    Unless a family has to be ``all_linked``, it is enough to be linked to its central set.
+    """
     doc_id, family = F.col("doc_id"), F.col("family")
     memberships = members.select("doc_id", "size", F.explode("groups").alias("group"))
     largest = F.max(F.struct("load", "group"))["group"].alias("family")
@@ -200,11 +209,38 @@ def _families(members: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy(family)
         .agg(F.collect_list("shingle").alias("consensus"))
     )
-    shared = F.size(F.array_intersect("shingles", "consensus")).cast("long")
-    both_sizes = F.col("size") + F.array_size("consensus")
+    shared, both_sizes = _compared_with("consensus")
     is_close = shared * (300 + similarity.percent) >= both_sizes * (100 + similarity.percent)
-    admitted = look_up(applicants, family, consensus, doc_id).where(is_close)
-    return materialize(admitted.select("doc_id", "copies", "family"))
+    rated = materialize(
+        look_up(applicants, family, consensus, doc_id)
+        .withColumns({"is_close": is_close, "likeness": shared / both_sizes})
+        .fillna({"is_close": False, "likeness": 0.0})
+        .select("doc_id", "copies", "family", "is_close", "likeness")
+    )
+    core = rated.where("is_close").select("doc_id", "copies", "family")
+    return core if all_linked else core.union(_fringe(applicants, rated, similarity))
+
+
+def _fringe(applicants: DataFrame, rated: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets too far from the consensus that are linked to the one set that is nearest to it."""
+
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        return applicants.join(_id_list(chosen.select("doc_id")), "doc_id", "left_semi")
+
+    nearest = F.max(F.struct("is_close", "likeness", "doc_id"))["doc_id"].alias("doc_id")
+    central = sets_of(rated.groupBy("family").agg(nearest))
+    centres = materialize(central.select("family", F.col("shingles").alias("centre")))
+    outer = sets_of(rated.where(~F.col("is_close")))
+    shared, both_sizes = _compared_with("centre")
+    is_linked = shared * (100 + similarity.percent) >= both_sizes * similarity.percent
+    linked = look_up(outer, F.col("family"), centres, F.col("doc_id")).where(is_linked)
+    return materialize(linked.select("doc_id", "copies", "family"))
+
+
+def _compared_with(other: str) -> tuple[Column, Column]:
+    """How many shingles a set shares with the array ``other``, and the sum of both sizes."""
+    shared = F.size(F.array_intersect("shingles", other)).cast("long")
+    return shared, F.col("size") + F.array_size(other)
 
 
 def _places(members: DataFrame) -> DataFrame:

@@ -97,6 +97,28 @@ def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity,
     assert_rows(found, by_all_pairs(dict(enumerate(texts)), similarity))
 
 
+def test_groups_are_the_same_without_counting_links(spark, monkeypatch):
+    monkeypatch.setattr(join, "BLOCK_SETS", 16)
+    texts = tangled_texts(7)
+    found = jaccard_join(texts_table(spark, texts), count_links=False)
+    assert_rows(found, [row[:3] for row in by_all_pairs(dict(enumerate(texts)), Similarity())])
+
+
+def test_copies_linked_only_to_their_original_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(join, "BLOCK_SETS", 16)
+    places, sent_to_tiles = join._places, []
+
+    def counted_places(members):
+        sent_to_tiles.append(places(members).count())
+        return places(members)
+
+    monkeypatch.setattr(join, "_places", counted_places)
+    generator, original = random.Random(0), prose(0, 200)
+    texts = [*(edited(original, 4, generator) for _ in range(300)), original]
+    assert_rows(drop_near_duplicates(texts_table(spark, texts)), [(0, texts[0])])
+    assert sent_to_tiles == [0]
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     lengths = [("a", 20), ("a", 17), ("b", 21), ("b", 17)]
     texts = [" ".join(f"{letter}{n}" for n in range(count)) for letter, count in lengths]
