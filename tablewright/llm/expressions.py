@@ -38,9 +38,11 @@ def window_hashes(items: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` neighbouring items, in order; none if fewer."""
 
     def hash_windows(bound: Column) -> Column:
+        def hash_from(first: Column, start: Column) -> Column:
+            return F.xxhash64(first, *(bound[start + step] for step in range(1, width)))
+
         count = F.greatest(F.size(bound) - width + 1, F.lit(0))
-        starts = F.array_repeat(F.lit(0), count)
-        return F.transform(starts, lambda _, start: F.xxhash64(F.slice(bound, start + 1, width)))
+        return F.transform(F.slice(bound, 1, count), hash_from)
 
     return let(items, hash_windows)
 
