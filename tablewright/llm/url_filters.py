@@ -1,12 +1,16 @@
 """Judging URLs: first by explicit host and path rules, then by mined association rules.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked examples. Those
-that reliably mean "blocked" among all examples become rules, unless a shorter rule already says
-as much. An inverted index from one token of each rule finds the rules that may fit a URL.
+FP-growth finds the combinations of URL tokens that are frequent among blocked examples; in long
+URLs they are counted level by level. Those that reliably mean "blocked" among all examples become
+rules, unless a shorter rule already says as much. An inverted index from one token of each rule
+finds the rules that may fit a URL.
 """
 
+import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.expressions import let, or_empty
-from tablewright.llm.grouping import look_up, look_up_small
+from tablewright.llm.grouping import look_up, look_up_small, shuffle_partitions
 from tablewright.storage import local_table, materialize, scoped, settle
 
 ALLOW, BLOCK = "allow", "block"
@@ -34,9 +38,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 class Mining:
     """Which token combinations become rules.
 
-    A rule must fit ``min_examples`` blocked examples and ``min_support`` of all examples. An
-    example proposes combinations of its ``basket_tokens`` most telling tokens, because n tokens
-    have 2**n combinations; support and confidence are then counted on all tokens.
+    A rule must fit ``min_examples`` blocked examples and ``min_support`` of all examples.
+    ``basket_tokens`` changes no result. FP-growth lists all 2**n combinations of n tokens, so it
+    gets the examples with at most that many; the others are counted up to ``max_rule_tokens``.
     """
 
     min_support: float = 0.001
@@ -134,15 +138,16 @@ def mine_associations(examples: DataFrame, mining: Mining = Mining()) -> DataFra
 
     postings = labelled.withColumn("token", F.explode(tokens_of(F.col("url"))))
     frequent = settle(_tally(postings, "token").where(F.col("blocks") >= needed))
-    baskets = materialize(_baskets(postings.where("blocked"), frequent, mining.basket_tokens))
-    if (filled := baskets.count()) < needed:
-        return local_table(examples.sparkSession, [], ASSOCIATION_SCHEMA)
-    growth = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / filled)
-    itemsets = growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens"))
-    short = itemsets.where(F.size("tokens") <= mining.max_rule_tokens)
+    confidence = F.col("blocks") / F.col("fits")
+    # A token that is a rule by itself is part of no other shortest rule.
+    weak = frequent.where(confidence < mining.min_confidence)
+    baskets = materialize(_baskets(postings.where("blocked"), weak))
+    singles = frequent.select(F.array("token").alias("tokens"))
+    candidates = _candidates(baskets, math.ceil(needed), mining)
+    itemsets = reduce(lambda a, b: a.union(b), candidates, singles)
+    short = itemsets.where(F.size("tokens") <= mining.max_rule_tokens).distinct()
 
     tested = _tally(_matches(labelled, _anchored(settle(short), frequent)), "tokens", "anchor")
-    confidence = F.col("blocks") / F.col("fits")
     reliable = tested.where((F.col("blocks") >= needed) & (confidence >= mining.min_confidence))
     rated = reliable.withColumns({"support": F.col("blocks") / total, "confidence": confidence})
     return _shortest(settle(rated.drop("fits", "blocks")))
@@ -181,17 +186,58 @@ def _tally(examples: DataFrame, *by: str) -> DataFrame:
     return examples.groupBy(*by).agg(*counts)
 
 
-def _baskets(postings: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    by_merit = F.struct(-F.col("blocks") / F.col("fits"), "token")
+def _baskets(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     return (
-        look_up_small(postings, F.col("token"), frequent, F.col("url"))
+        look_up_small(postings, F.col("token"), wanted, F.col("url"))
         .where(F.col("fits").isNotNull())
         .groupBy("url")
-        .agg(F.slice(F.sort_array(F.collect_list(by_merit)), 1, size)["token"].alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .drop("url")
     )
 
 
+def _candidates(baskets: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
+    """Tables of ``tokens`` that together hold every possible rule found in ``needed`` baskets.
+
+    Support may be split between short and long baskets. The two thresholds are such that a
+    combination which misses both is in fewer than ``needed`` baskets altogether.
+    """
+    is_short = F.size("tokens") <= mining.basket_tokens
+    n_short, n_long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    in_short = needed - min(n_long, needed // 2)
+    in_long = needed - min(n_short, in_short - 1)
+    if n_short >= in_short:
+        growth = FPGrowth(itemsCol="tokens", minSupport=(in_short - 0.5) / n_short)
+        itemsets = growth.fit(baskets.where(is_short)).freqItemsets
+        yield itemsets.select(F.sort_array("items").alias("tokens"))
+    if n_long >= in_long:
+        yield from _levels(baskets.where(~is_short), in_long, mining.max_rule_tokens)
+
+
+def _levels(baskets: DataFrame, needed: int, depth: int) -> Iterator[DataFrame]:
+    """The combinations of 1, 2, ... ``depth`` tokens that are in at least ``needed`` baskets.
+
+    Only frequent combinations grow, each by the tokens that follow it in its sorted basket.
+    """
+    growing = (
+        # A fixed number of partitions: merging them by bytes would ignore what a basket costs.
+        materialize(baskets.groupBy(F.col("tokens").alias("rest")).count())
+        .repartition(shuffle_partitions(baskets.sparkSession), "rest")
+        .withColumn("tokens", F.array().cast("array<string>"))
+    )
+    for _ in range(depth):
+        grown = growing.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "count",
+        )
+        counted = grown.groupBy("tokens").agg(F.sum("count").alias("blocks"))
+        level = settle(counted.where(F.col("blocks") >= needed))
+        yield level.select("tokens")
+        marked = look_up_small(grown, F.col("tokens"), level, F.col("rest"))
+        growing = marked.where(F.col("blocks").isNotNull())
+
+
 def _anchored(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
     members = itemsets.withColumn("token", F.explode("tokens"))
     counted = look_up_small(members, F.col("token"), frequent, F.col("tokens"))

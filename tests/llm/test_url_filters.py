@@ -2,8 +2,11 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tablewright.llm import jobs
 from tablewright.llm.url_filters import RULE_SCHEMA, Mining, judge_urls, mine_associations
 from tablewright.storage import local_table
@@ -12,6 +15,7 @@ from tests.support import assert_rows
 
 EXAMPLE_SCHEMA = "url string, blocked boolean"
 WORDS = "free win news shop prize blog cash help".split()
+TRACKING = "utm_source=feed&utm_medium=email&utm_campaign=spring&utm_term=sale&ref=partner&via=app"
 ODD_URLS = [
     None,
     "",
@@ -57,6 +61,25 @@ def examples(seed: int, count: int) -> list[tuple[str, bool]]:
     return made
 
 
+def mined_by_hand(labelled: list[tuple[str, bool]], mining: Mining) -> list[tuple]:
+    fits, blocks = Counter(), Counter()
+    for url, blocked in labelled:
+        parts = re.match(r"http://(?P<host>[^/]*)(?P<path>[^?]*)(?P<query>.*)", url).groupdict()
+        held = {f"{at}:{word}" for at, part in parts.items() for word in re.findall("[a-z]+", part)}
+        for size in range(1, mining.max_rule_tokens + 1):
+            for tokens in combinations(sorted(held), size):
+                fits[tokens] += 1
+                blocks[tokens] += blocked
+    needed = max(mining.min_support * len(labelled), mining.min_examples)
+    frequent = [rule for rule in blocks if blocks[rule] >= needed]
+    reliable = [rule for rule in frequent if blocks[rule] / fits[rule] >= mining.min_confidence]
+    return [
+        (list(rule), blocks[rule] / len(labelled), blocks[rule] / fits[rule])
+        for rule in reliable
+        if not any(set(shorter) < set(rule) for shorter in reliable)
+    ]
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = local_table(spark, [*jobs.URL_RULES, (None, "/", "block")], RULE_SCHEMA)
     judged = judge_urls(with_clashes(pages(spark, ODD_URLS), "host", "verdict"), rules)
@@ -82,6 +105,36 @@ def test_mined_rules_are_the_shortest_frequent_and_reliable_combinations(spark):
     assert_rows(found.drop("anchor"), [(list(rule), *rates) for rule, rates in reliable.items()])
 
 
+@pytest.mark.parametrize(("n_short", "n_long"), [(0, 6), (1, 5), (2, 4), (3, 3), (5, 1)])
+def test_tokens_that_are_weak_alone_make_a_rule_in_long_urls(spark, n_short, n_long):
+    labelled = [
+        *((f"http://bets.org/{n}", True) for n in range(n_short)),
+        *((f"http://bets.org/{n}?{TRACKING}", True) for n in range(n_long)),
+        *((f"http://cash.test/{n}?{TRACKING}", True) for n in range(10)),
+        *((f"http://news.test/{n}?{TRACKING}", False) for n in range(5)),
+        *((f"http://{host}/?{TRACKING}", False) for host in ("bets.test", "news.org")),
+        *((f"http://{host}/{n}", False) for host in ("bets.test", "news.org") for n in range(20)),
+    ]
+    table, rules = pages(spark, [url for url, _ in labelled]), local_table(spark, [], RULE_SCHEMA)
+    known = local_table(spark, labelled, EXAMPLE_SCHEMA)
+    judged = judge_urls(table, rules, known, Mining(min_examples=6)).collect()
+    assert {row.association for row in judged} == {None, "host:cash", "host:bets host:org"}
+    assert {row.url: row.verdict == "block" for row in judged} == dict(labelled)
+
+
+def test_urls_of_any_length_give_the_rules_of_trying_all_combinations(spark):
+    generator, labelled = random.Random(3), []
+    for number in range(400):
+        words = generator.sample(WORDS, 4)
+        blocked = {"free", "win", "prize"} <= set(words) or {"cash", "shop"} <= set(words)
+        query = TRACKING if generator.random() < (0.97 if blocked else 0.2) else ""
+        labelled.append((f"http://site.test/{'/'.join(words)}/{number}?{query}", blocked))
+    expected = mined_by_hand(labelled, mining := Mining(min_examples=12))
+    assert ["path:free", "path:prize", "path:win"] in [rule for rule, *_ in expected]
+    found = mine_associations(local_table(spark, labelled, EXAMPLE_SCHEMA), mining)
+    assert_rows(found.drop("anchor"), expected)
+
+
 def test_unseen_urls_are_judged_by_combinations_of_tokens(spark):
     crowded = "http://cash.test/" + "/".join(a + b for a, b in combinations(WORDS, 2))
     labelled = [*examples(1, 800), *((f"{crowded}/{n}", True) for n in range(9)), ("x", None)]
