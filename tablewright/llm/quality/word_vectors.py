@@ -4,9 +4,10 @@ Every word has a fixed, sparse, random index vector. Its context vector is the s
 vectors of its neighbours throughout the corpus, so words that keep the same company end up close.
 The sums are integers, and therefore the same under any partitioning.
 
-Words are hashed into a table of fixed size, whatever the vocabulary. Since rare words share rows
-there, each word also counts as its shape (case, length and final punctuation), with vectors made
-in the same way.
+Context vectors are summed in a table of fixed size, whatever the vocabulary, so rare words share
+them. A word's index vector comes from the rest of its hash, which keeps the words of one row apart.
+Each word also counts as its shape (case, length and final punctuation), with vectors made in the
+same way.
 """
 
 import string
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,19 @@ _SLAB_ROWS = 256
 _SLAB_COUNT = ROWS // _SLAB_ROWS
 _SLABS = "slab int, sums binary"
 _WORDS_AT_ONCE = 8192
+_STRETCH = DIMENSIONS // NONZEROS
+
+
+class _Entries(NamedTuple):
+    """Rows of the table, and index vectors with one nonzero in each stretch of the vector."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    signs: np.ndarray
 
 
 def fit_word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """A unit vector for each row of the table, from every word of every text.
+    """A unit context vector for each row of the table that is in use, from every word of every text.
 
     Each task adds up a table of its own. Those are summed in slabs across the cluster, and only
     the one result, of ``ROWS`` by ``DIMENSIONS``, is fetched.
@@ -50,11 +61,7 @@ def fit_word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     contexts = np.zeros((_SLAB_COUNT, _SLAB_ROWS * DIMENSIONS))
     for slab, sums in _read_slabs(_add_up(per_task).toArrow()):
         contexts[slab] = sums
-    # The word's own index vector keeps words apart whose company is the same.
-    vectors = _unit(contexts.reshape(ROWS, DIMENSIONS))
-    places, signs = _index_vectors()
-    vectors[np.arange(ROWS), places] += signs / np.sqrt(NONZEROS)
-    return _unit(vectors).astype(np.float32)
+    return _unit(contexts.reshape(ROWS, DIMENSIONS)).astype(np.float32)
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -64,7 +71,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     repetition whatever is repeated. The log of the word count comes last. No words give zeros.
     """
     words = split_words(texts)
-    table = np.hstack([vectors[rows] for rows in _table_rows(words.vocabulary)])
+    table = np.hstack([_vectors_of(entries, vectors) for entries in _entries(words.vocabulary)])
     sums, products = np.zeros((2, len(texts), 2 * DIMENSIONS))
     offsets = offsets_of(words.counts).tolist()
     for row, (first, end) in enumerate(pairwise(offsets)):
@@ -80,17 +87,34 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return np.hstack([means, lengths, likeness, np.log1p(counts) / 10]).astype(np.float32)
 
 
+def _vectors_of(entries: _Entries, contexts: np.ndarray) -> np.ndarray:
+    # The word's own index vector keeps words apart whose company or row is the same.
+    vectors = contexts[entries.rows]
+    vectors[np.arange(len(vectors)), entries.places] += entries.signs / np.sqrt(NONZEROS)
+    return _unit(vectors)
+
+
+def _entries(vocabulary: pa.Array) -> tuple[_Entries, _Entries]:
+    """The entries of the words themselves, and those of their shapes."""
+    rest, rows = (part.astype(np.int64) for part in np.divmod(hash_strings(vocabulary), WORD_ROWS))
+    nonzero = np.arange(NONZEROS)[:, None]
+    negative, places = np.divmod(rest // (2 * _STRETCH) ** nonzero % (2 * _STRETCH), _STRETCH)
+    shapes = _shape_rows(vocabulary)
+    return (
+        _Entries(rows, places + _STRETCH * nonzero, 1 - 2 * negative),
+        _Entries(shapes, *(drawn[:, shapes] for drawn in _drawn_index_vectors())),
+    )
+
+
 @cache
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """The places and signs of the nonzeros of every row, one in each stretch of the vector."""
-    random, stretch = np.random.RandomState(0), DIMENSIONS // NONZEROS
-    places = random.randint(stretch, size=(NONZEROS, ROWS)) + stretch * np.arange(NONZEROS)[:, None]
+def _drawn_index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs by row. They serve the shapes, each of which has a row to itself."""
+    random, starts = np.random.RandomState(0), _STRETCH * np.arange(NONZEROS)[:, None]
+    places = random.randint(_STRETCH, size=(NONZEROS, ROWS)) + starts
     return places, random.choice([-1, 1], size=places.shape)
 
 
-def _table_rows(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's own row, and the row of its shape."""
-
+def _shape_rows(vocabulary: pa.Array) -> np.ndarray:
     def flag(test: pa.Array) -> np.ndarray:
         return test.to_numpy(zero_copy_only=False).astype(np.int64)
 
@@ -99,7 +123,7 @@ def _table_rows(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last = pc.utf8_slice_codeunits(vocabulary, -1)
     ending = pc.index_in(last, pa.array(list(string.punctuation + string.digits), last.type))
     shape = ((ending.fill_null(-1).to_numpy() + 1) * 8 + length) * 3 + case
-    return (hash_strings(vocabulary) % WORD_ROWS).astype(np.int64), WORD_ROWS + shape
+    return WORD_ROWS + shape
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +132,12 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = split_words(batch["text"])
         text_of = np.repeat(np.arange(len(batch)), words.counts)
         adjacent = text_of[:-1] == text_of[1:]
-        for rows in _table_rows(words.vocabulary):
-            before, after = rows[words.codes[:-1][adjacent]], rows[words.codes[1:][adjacent]]
-            for word, neighbour in ((before * DIMENSIONS, after), (after * DIMENSIONS, before)):
-                for places, signs in zip(*_index_vectors()):
-                    np.add.at(sums, word + places[neighbour], signs[neighbour])
+        before, after = words.codes[:-1][adjacent], words.codes[1:][adjacent]
+        for entries in _entries(words.vocabulary):
+            for word, neighbour in ((before, after), (after, before)):
+                starts = entries.rows[word] * DIMENSIONS
+                for places, signs in zip(entries.places, entries.signs):
+                    np.add.at(sums, starts + places[neighbour], signs[neighbour])
     slabs = enumerate(sums.reshape(-1, _SLAB_ROWS * DIMENSIONS))
     yield _write_slabs({slab: values for slab, values in slabs if values.any()})
 

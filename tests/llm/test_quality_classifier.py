@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablewright.llm import jobs
 from tablewright.llm.quality.classifier import fit_quality_model
 from tablewright.llm.quality.network import fit_network, fit_temperature
-from tablewright.llm.quality.word_vectors import DIMENSIONS, fit_word_vectors, pool
+from tablewright.llm.quality.word_vectors import DIMENSIONS, WORD_ROWS, fit_word_vectors, pool
 from tablewright.llm.tables import read_table
+from tablewright.llm.word_arrays import hash_strings
 from tablewright.session import session_settings
 from tablewright.storage import local_table
 from tests.llm.corpus import (
@@ -66,6 +67,17 @@ def test_words_in_the_same_company_get_similar_vectors(spark):
     assert whole == pytest.approx(0.75 * cat + 0.25 * dog, abs=1e-3)
 
 
+def test_words_in_one_row_of_the_table_stay_apart(spark):
+    words = pa.array([f"word{n}" for n in range(300_000)])
+    rows = (hash_strings(words) % WORD_ROWS).astype(int)
+    crowd = words.filter(rows == np.bincount(rows).argmax())
+    vectors = fit_word_vectors(texts_table(spark, [f"cat {crowd[0]}", f"dog {crowd[1]}"]))
+    assert len(np.unique(pool(crowd, vectors)[:, :DIMENSIONS], axis=0)) == len(crowd) > 10
+
+    beside_first, beside_second = vectors[hash_strings(pa.array(["cat", "dog"])) % WORD_ROWS]
+    assert not np.allclose(beside_first, beside_second)
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.RandomState(0).uniform(-1, 1, (1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
