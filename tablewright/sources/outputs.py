@@ -3,6 +3,7 @@
 import hashlib
 import json
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, Self
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tablewright.session import in_parallel
 from tablewright.sources.csv_files import write_csv
-from tablewright.storage import finished_folders, local_table, replacing, shared_path
+from tablewright.storage import (
+    finished_folders,
+    local_table,
+    replacing,
+    shared_path,
+    write_as_one_file,
+)
 
 
 @dataclass(frozen=True)
@@ -93,9 +100,21 @@ class OutputFolder:
         fixed.append((len(listed), -1, text + "\n}"))
         lines = local_table(self.spark, fixed, "part int, place long, value string")
         if entries:
-            lines = reduce(lambda a, b: a.union(b), entries, lines).repartition(1)
-        in_order = lines.coalesce(1).sortWithinPartitions("part", "place")
-        replacing(in_order.select("value")).text(self.path(name))
+            in_order = reduce(lambda a, b: a.union(b), entries, lines).orderBy("part", "place")
+            write_as_one_file(in_order.select("value"), self.path(name))
+        else:
+            replacing(lines.coalesce(1).select("value")).text(self.path(name))
+
+    def read_figures(self, name: str, keys: Sequence[str]) -> dict[str, Any]:
+        """Single top-level values of a document by :meth:`write_json`, without parsing the rest.
+
+        Each has a line of its own ahead of the listings, and reading stops once all are found.
+        """
+        starts = (F.col("value").startswith(f"  {_json(key)}: ") for key in keys)
+        wanted = self.spark.read.text(self.path(name)).where(reduce(lambda a, b: a | b, starts))
+        members = ",".join(line.value.removesuffix(",") for line in wanted.take(len(keys)))
+        found = json.loads(f"{{{members}}}")
+        return {key: found[key] for key in keys}
 
     def read_json(self, name: str) -> dict[str, Any]:
         return json.loads(self.spark.read.text(self.path(name), wholetext=True).first().value)

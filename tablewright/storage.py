@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from pathlib import Path
@@ -21,6 +21,8 @@ SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_ROW_BYTES = 4096
 
+_MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path under ``spark.checkpoint.dir``, the folder that every executor can reach.
@@ -66,10 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The copy outlives lost executors, cuts the lineage, and lets each later pass read only the
     columns it needs. It lasts as long as the :func:`scoped` function that asked for it.
     """
-    folder = scratch_folder(df.sparkSession)
-    if (made := _scope.get()) is not None:
-        made[folder] = df.sparkSession
-    table = posixpath.join(folder, "table")
+    table = posixpath.join(_scoped_folder(df.sparkSession), "table")
     df.write.parquet(table)
     return df.sparkSession.read.schema(df.schema).parquet(table)
 
@@ -153,10 +152,35 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 def replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier output, and marks the new one once it is complete."""
-    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked = df.write.option(_MARK_WHEN_COMPLETE, True)
     return marked.mode("overwrite")
 
 
+@scoped
+def write_as_one_file(lines: DataFrame, folder: str) -> None:
+    """Replace an output by one text file with the rows of ``lines``, in their order.
+
+    Each partition is written by its own task. Only joining the parts, as a stream, is serial.
+    """
+    spark = lines.sparkSession
+    parts = posixpath.join(_scoped_folder(spark), "parts")
+    lines.write.text(parts)
+    # Spark makes the file that is then filled, and only after that is the output marked complete.
+    blank = local_table(spark, [[""]], "value string").coalesce(1)
+    replacing(blank).option(_MARK_WHEN_COMPLETE, False).text(folder)
+
+    source, part_files = _hadoop_path(spark, posixpath.join(parts, "part-*"))
+    paths = [found.getPath() for found in source.globStatus(part_files)]
+    target, marker = _hadoop_path(spark, posixpath.join(folder, "_SUCCESS"))
+    written = (found.getPath() for found in target.listStatus(marker.getParent()))
+    stream = target.create(next(path for path in written if path.getName().startswith("part-")))
+    with closing(stream):
+        for path in sorted(paths, key=lambda path: int(path.getName().split("-")[1])):
+            with closing(source.open(path)) as part:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, stream, 1 << 16)
+    target.create(marker).close()
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders that match a glob pattern and are marked as complete."""
     filesystem, markers = _hadoop_path(spark, posixpath.join(pattern, "_SUCCESS"))
@@ -181,6 +205,13 @@ class OwnFolders:
             filesystem.delete(path, True)
 
 
+def _scoped_folder(spark: SparkSession) -> str:
+    folder = scratch_folder(spark)
+    if (made := _scope.get()) is not None:
+        made[folder] = spark
+    return folder
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
