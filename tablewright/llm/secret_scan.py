@@ -25,7 +25,8 @@ from tablewright.llm.batches import with_computed
 class Detector:
     """One kind of secret. Every match of ``pattern`` starts with a keyword or with a shape.
 
-    Keywords are given in lower case. The secret is the pattern's first group if it has one.
+    Keywords are given in lower case. A span is the whole match. ``min_length`` and ``is_genuine``
+    judge the pattern's first group if it has one, such as the value of an assignment.
     """
 
     kind: str
@@ -111,9 +112,8 @@ class Scanner:
                 continue
             if match := self._patterns[number].match(text, position):
                 free_from[number] = match.end()
-                start, end = match.span(min(match.re.groups, 1))
-                if _is_secret(self._detectors[number], text[start:end]):
-                    found.append((start, number, end))
+                if _is_secret(self._detectors[number], match[min(match.re.groups, 1)] or ""):
+                    found.append((match.start(), number, match.end()))
         return [(self._detectors[number].kind, start, end) for start, number, end in sorted(found)]
 
 
@@ -128,6 +128,7 @@ def find_secrets(
 
     Positions count code points, and the end is excluded. Spans are ordered by start, and ties by
     detector. Matches of one kind are leftmost and never overlap; those of different kinds may.
+    The span of an assignment runs from its keyword to the end of its value.
     Every row comes back without a shuffle, and null and empty texts have no secrets.
     """
 

@@ -35,7 +35,7 @@ PARTS = [
 
 def by_searching_everywhere(text: str) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_SEARCHES
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= shortest
@@ -72,7 +72,13 @@ def test_looking_only_at_hits_finds_what_searching_everywhere_finds(parts):
 
 def test_a_match_that_is_too_short_still_hides_what_it_overlaps():
     assert Scanner().spans("token=token: longenough") == []
-    assert Scanner().spans("é😀 Token: 'longenough'") == [("assign", 11, 21)]
+    assert Scanner().spans("é😀 Token: 'longenough'") == [("assign", 3, 21)]
+
+
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value():
+    assert Scanner().spans("password = '1234567'") == []
+    assert Scanner().spans("password = '12345678'") == [("assign", 0, 20)]
+    assert Scanner().spans(f"api_key={'ab' * 16}") == [("assign", 0, 40), ("hex", 8, 40)]
 
 
 @pytest.mark.parametrize(("kind", "secret"), made_up_secrets().items())
