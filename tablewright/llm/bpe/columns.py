@@ -5,10 +5,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.batches import list_array, offsets_of, with_computed
-from tablewright.llm.bpe.tokenizer import ID_TYPE, load, parse_definition
+from tablewright.llm.bpe.tokenizer import ID_TYPE, LazyTokenizer
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -36,10 +37,10 @@ def encode(
 
     ``round_trip`` also adds what :func:`decode` would, without a second Python worker per task.
     """
-    definition = _read(tokenizer)
+    shared = _broadcast(docs.sparkSession, tokenizer)
 
     def encode_batch(texts: pa.Array) -> list[pa.Array]:
-        loaded = load(definition)
+        loaded = shared.value.loaded
         ids, counts = loaded.encode(texts)
         if packed:
             rows = np.split(ids, offsets_of(counts)[1:-1])
@@ -59,7 +60,7 @@ def decode(encoded: DataFrame, tokenizer: str | Path, *, token_ids: str = "token
     A tokenizer file without a decoder gives its tokens with blanks between them. Unknown and null
     ids are skipped, and a null list gives the empty text.
     """
-    definition = _read(tokenizer)
+    shared = _broadcast(encoded.sparkSession, tokenizer)
 
     def decode_batch(column: pa.Array) -> list[pa.Array]:
         if pa.types.is_list(column.type):
@@ -69,12 +70,11 @@ def decode(encoded: DataFrame, tokenizer: str | Path, *, token_ids: str = "token
             rows = column.fill_null(b"").to_pylist()
             ids = np.frombuffer(b"".join(rows), ID_TYPE)
             counts = np.array([len(row) // ID_TYPE.itemsize for row in rows])
-        return [load(definition).decode(ids, counts)]
+        return [shared.value.loaded.decode(ids, counts)]
 
     return with_computed(encoded, token_ids, decode_batch, "decoded string")
 
 
-def _read(tokenizer: str | Path) -> str:
+def _broadcast(spark: SparkSession, tokenizer: str | Path) -> Broadcast[LazyTokenizer]:
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    parse_definition(definition)
-    return definition
+    return spark.sparkContext.broadcast(LazyTokenizer(definition))

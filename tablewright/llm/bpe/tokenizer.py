@@ -8,7 +8,7 @@ import json
 import re
 import string
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain, count
 
 import numpy as np
@@ -131,10 +131,20 @@ def parse_definition(definition: str) -> dict:
     return parts
 
 
-@lru_cache(maxsize=1)
-def load(definition: str) -> Tokenizer:
-    """The process's tokenizer, so that its tables and remembered pairs outlast a task."""
-    return Tokenizer(definition)
+class LazyTokenizer:
+    """A checked definition to broadcast, whose tables are built where they are first used.
+
+    A worker keeps a broadcast only while its tasks use it. So tables and remembered pairs outlast
+    a task, but take no memory from the jobs that follow.
+    """
+
+    def __init__(self, definition: str) -> None:
+        parse_definition(definition)
+        self._definition = definition
+
+    @cached_property
+    def loaded(self) -> Tokenizer:
+        return Tokenizer(self._definition)
 
 
 def _as_one_chunk_each(texts: pa.Array) -> Words:
