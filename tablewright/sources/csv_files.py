@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.rows import by_position
 
+CELLS_PER_FILE = 2_000_000
+"""Quoted line breaks keep a file from being split, so one task has to read all of it."""
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,9 +23,14 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with a header. Null and empty text are empty fields."""
+    """Write a folder of CSV files, each with a header. Null and empty text are empty fields.
+
+    A larger table gives more files, not larger ones.
+    """
+    rows_per_file = max(CELLS_PER_FILE // len(df.columns), 1)
     with _writable(df) as table:
-        table.write.csv(path, mode=mode, emptyValue="", lineSep="\n", **_DIALECT)
+        writer = table.write.option("maxRecordsPerFile", rows_per_file)
+        writer.csv(path, mode=mode, emptyValue="", lineSep="\n", **_DIALECT)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 import random
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StructType
@@ -36,6 +37,17 @@ def test_any_text_and_every_bit_survive_a_round_trip(spark, tmp_path):
     assert sorted(row[0] for row in seen_by_others) == sorted(row[0] or "" for row in rows)
 
 
+def test_what_one_task_wrote_can_be_read_by_many(spark, tmp_path):
+    rows, folder = 50_000, str(tmp_path / "out")
+    table = spark.range(rows, numPartitions=1).selectExpr("id", *(f"0 AS c{n}" for n in range(99)))
+    write_csv(table, folder)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        found = read_csv(spark, folder, table.schema).selectExpr("id", "spark_partition_id()")
+        ids, tasks = zip(*found.collect())
+    assert sorted(ids) == list(range(rows))
+    assert max(Counter(tasks).values()) < rows / 2
+
+
 @pytest.mark.parametrize("job", [exports.load_employee_csv, preparing.prepare_from_csv])
 def test_bad_lines_are_quarantined_with_their_place_and_text(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
