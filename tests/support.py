@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.sources.tables import SCHEMAS
 from tablewright.storage import local_table
@@ -49,6 +50,16 @@ def column_of(spark, values, data_type: str) -> DataFrame:
     return local_table(spark, enumerate(values), f"key long, value {data_type}")
 
 
+def counting_reads(df: DataFrame, rows_read) -> DataFrame:
+    """The same table, which adds to an accumulator whenever one of its rows is read."""
+
+    def count_row() -> bool:
+        rows_read.add(1)
+        return True
+
+    return df.where(F.udf(count_row, "boolean").asNondeterministic()())
+
+
 def in_key_order(df: DataFrame, column) -> list:
     return [value for _, value in sorted(df.select("key", column).collect())]
 
