encode_named_indicators: shuffle only contending departments

Symptom: encode_named_indicators shuffled every column of the whole export to drop repeats, though only the commonest department depends on them.
Evidence: On 0.05 GB of input it wrote and read 126 MB of shuffle, 118 MB of it in that step. It read 8,308,662 rows and took 21.8 CPU s, with 84 MB in the largest task.
Fix: The indicator values are fitted on a tally of departments and cities. Repeats are dropped from the largest department, then from any other with enough raw rows to match what is left. The fitted pipeline is the same, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 426 s, shuffle 1.29 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 470 -> 67 MB; at 6 GB of input CPU 2536 -> 1593 s, shuffle 7.70 -> 1.24 GB, spill 0.65 -> 0.00 GB, read 2.41 -> 2.32 GB, longest task 124 -> 113 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 572 -> 440 s, shuffle 1.28 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.38 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 67 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewright.operators.duplicates import drop_duplicates, first_per_key
 from tablewright.operators.joins import join_small
@@ -41,9 +41,16 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employee_records")
 
 
-def distinct_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The export without repeats, stored for several passes; only ``columns`` if any are named."""
+def distinct_records(
+    spark: SparkSession, data_dir: str, *columns: str, where: Column | None = None
+) -> DataFrame:
+    """The export without repeats, stored for several passes; only ``columns`` if any are named.
+
+    ``where`` picks among the records. Spark applies a test of their fields before the shuffle.
+    """
     kept = drop_duplicates(records(spark, data_dir), "row_id")
+    if where is not None:
+        kept = kept.where(where)
     return materialize(kept.select(*columns) if columns else kept)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import constant
 from tablewright.operators import sampling
 from tablewright.operators.duplicates import drop_duplicates
-from tablewright.operators.rows import by_position, preview
+from tablewright.operators.rows import by_position, drop_missing, preview
 from tablewright.plans.employees import (
     ATTRITION_INPUTS,
     MODEL_READY,
@@ -36,6 +36,9 @@ from tablewright.storage import local_table, materialize, scoped
 
 PREVIEW_COLUMNS = (*NUMBERS, "gender", "attrition")
 
+NAMED_RIVALS = 256
+"""Up to so many rivals of the largest department are picked by name; with more, all are taken."""
+
 
 def prepare_scaled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, encode and scale the export, and write it as CSV to "prepared"."""
@@ -139,12 +142,14 @@ def encode_named_indicators(
     that the export lacks sets no column, and has no name or place.
     """
     output = OutputFolder.for_job(spark, "encode_named_indicators", data_dir, output_dir)
+    # Repeats add no value, so indicators can be fitted on a tally. Only the mode depends on them.
+    tally = materialize(records(spark, data_dir).groupBy(*SCALED.one_hot).count())
     steps = [
         TextNormalizer(SCALED.normalized),
-        ModeImputer(SCALED.mode_filled),
+        ModeImputer(SCALED.mode_filled).fit(_contending_departments(spark, data_dir, tally)),
         OneHotEncoder(SCALED.one_hot, spread=True),
     ]
-    fitted = Pipeline(stages=steps).fit(distinct_records(spark, data_dir, *SCALED.one_hot))
+    fitted = Pipeline(stages=steps).fit(tally)
     fitted.write().overwrite().save(output.path("pipeline"))
     feed = read_table(spark, data_dir, "employee_feed").select("message_id", *SCALED.one_hot)
     encoded = PipelineModel.load(output.path("pipeline")).transform(feed.distinct())
@@ -199,6 +204,25 @@ def split_then_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _contending_departments(spark: SparkSession, data_dir: str, tally: DataFrame) -> DataFrame:
+    """The ``department`` of every distinct record, where that could be the commonest one.
+
+    Dropping repeats only shrinks a department. So one with fewer raw rows than the largest has
+    distinct records can neither win nor tie, and its rows need not be compared with each other.
+    """
+    department = F.col("department")
+    sizes = drop_missing(tally, "department").groupBy(department).agg(F.sum("count").alias("rows"))
+    ranked = sizes.orderBy(F.desc("rows"), department).take(NAMED_RIVALS + 2)
+    is_largest = department.isin([name for name, _ in ranked[:1]])
+    largest = distinct_records(spark, data_dir, "department", where=is_largest)
+    to_match = largest.count()
+    rivals = [name for name, rows in ranked[1:] if rows >= to_match]
+    if not rivals:
+        return largest
+    is_rival = department.isin(rivals) if len(rivals) <= NAMED_RIVALS else ~is_largest
+    return largest.union(distinct_records(spark, data_dir, "department", where=is_rival))
+
+
 def _prepare_and_write(
     distinct: DataFrame, key: str, recipe: Recipe, output: OutputFolder
 ) -> DataFrame:
