stream_upsert_employees: store the table in key buckets

Symptom: stream_upsert_employees shuffled its rows by employee to store them, and again to merge them on every read. Past two million changes that meant the whole table.
Evidence: On 0.05 GB of input it wrote and read 165 MB of shuffle: 129 for the seed, 18 for the batch and 18 for the merge. It read 8,908,776 rows and broadcast 17 MB of changed keys.
Fix: Snapshots and batches are stored in one bucket per shuffle partition and joined bucket by bucket. Folders from earlier runs stay readable. The job now needs the right to create and drop external tables in Spark's catalog.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 450 s, shuffle 2.79 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.92 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 1841 -> 1643 s, shuffle 16.79 -> 9.07 GB, spill 5.81 -> 0.00 GB, read 5.46 -> 5.48 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1208 -> 772 MB; with hot keys, at 1 GB of input CPU 434 -> 490 s, shuffle 2.77 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from functools import wraps
 from pathlib import Path
 
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import all_quoted, named
 
 SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_ROW_BYTES = 4096
 
 _MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
@@ -156,6 +158,72 @@ def replacing(df: DataFrame) -> DataFrameWriter:
     return marked.mode("overwrite")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Parquet folders split by the hash of ``keys``, which a join on those need not shuffle.
+
+    Spark knows buckets only through its catalog, so a folder is briefly entered there as an
+    external table. Dropping that entry leaves the files alone.
+    """
+
+    keys: Sequence[str]
+    count: int
+
+    def write(self, df: DataFrame, folder: str) -> None:
+        """Replace an output. Rows just shuffled ``count`` ways by the keys give a file a bucket."""
+        filesystem, marker = self._marker(df.sparkSession, folder)
+        # A task holds few buckets. With one file open at a time, it would sort its rows first.
+        with _own_session(df, _SEVERAL_OPEN_FILES) as own, _passing_table(own.sparkSession) as name:
+            writer = replacing(own).bucketBy(self.count, *self.keys)
+            writer.saveAsTable(name, "parquet", path=marker.getParent().toString())
+        filesystem.create(marker).close()
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame | None:
+        """A scan of the folder as the side of a join, or None if it is not in these buckets.
+
+        Do not union such scans: Spark 4.1 takes the union to be in buckets too, which it is not.
+        """
+        filesystem, marker = self._marker(spark, folder)
+        if not filesystem.exists(marker):
+            return None
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+                f" CLUSTERED BY ({', '.join(all_quoted(self.keys))}) INTO {self.count} BUCKETS"
+                " LOCATION :folder",
+                args={"folder": marker.getParent().toString()},
+            )
+            return spark.table(name)
+
+    def _marker(self, spark: SparkSession, folder: str):
+        filesystem, path = _hadoop_path(spark, posixpath.join(folder, f"_BUCKETS_{self.count}"))
+        return filesystem, filesystem.makeQualified(path)
+
+
+@contextmanager
+def _own_session(df: DataFrame, settings: dict[str, str]) -> Iterator[DataFrame]:
+    """The table under further settings, which other jobs in the caller's session must not see."""
+    view, session = f"rows_{uuid.uuid4().hex}", df.sparkSession.newSession()
+    for key, value in (df.sparkSession.conf.getAll | settings).items():
+        # Options for the file system belong to a session too, though Spark doesn't list them.
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        yield session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    name = f"tablewright_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @scoped
 def write_as_one_file(lines: DataFrame, folder: str) -> None:
     """Replace an output by one text file with the rows of ``lines``, in their order.

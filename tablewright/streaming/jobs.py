@@ -72,7 +72,10 @@ def stream_upsert_employees(
         *EMPLOYEE_FIELDS, "message_id", "changed_at"
     )
     version = ["changed_at", "message_id"]
-    table = UpsertTable(spark, folder.path("employees"), changes.schema, ["employee_id"], version)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = UpsertTable(
+        spark, folder.path("employees"), changes.schema, ["employee_id"], version, buckets=buckets
+    )
     unversioned = {name: F.lit(None).cast(changes.schema[name].dataType) for name in version}
     table.seed(first_records(spark, data_dir).withColumns(unversioned))
     folder.for_each_batch(changes, table.upsert)

@@ -3,19 +3,24 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import all_quoted, named, quoted
 from tablewright.operators.duplicates import first_per_key
 from tablewright.operators.rows import select_columns
-from tablewright.storage import OwnFolders, finished_folders, local_table, replacing
+from tablewright.storage import Buckets, OwnFolders, finished_folders, local_table, replacing
 
 BROADCAST_CHANGES = 2_000_000
 """The hashes of up to so many changed keys are broadcast; with more, all rows are merged."""
 
+HASHED_CHANGES = 100_000
+"""Up to so many changes per bucket are joined from memory; with more, both sides are sorted."""
+
 _SEED_BATCH = -1
 
 
@@ -26,9 +31,14 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
+    buckets: Buckets | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        replacing(select_columns(rows, self.schema.names)).parquet(self.folder(batch_id))
+        rows = select_columns(rows, self.schema.names)
+        if self.buckets:
+            self.buckets.write(rows, self.folder(batch_id))
+        else:
+            replacing(rows).parquet(self.folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         folders = finished_folders(self.spark, self.folder("*"))
@@ -41,6 +51,12 @@ class AppendTable:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder, wanted))
 
+    def read_buckets(self, batch_ids: Sequence[int]) -> DataFrame | None:
+        """The same as the side of a join, if it is a single batch in the table's buckets."""
+        if not self.buckets or len(batch_ids) != 1:
+            return None
+        return self.buckets.read(self.spark, self.folder(batch_ids[0]), self.schema)
+
     def folder(self, batch_id: int | str) -> str:
         return posixpath.join(self.path, f"batch_id={batch_id}")
 
@@ -52,6 +68,10 @@ class UpsertTable:
     stores just its changes, and readers merge only the changed keys; all other rows of the last
     snapshot pass by without a shuffle. Every ``snapshot_every`` batches the result is stored as a
     new snapshot. What that supersedes is removed, unless an earlier run wrote it.
+
+    Give a large table as many ``buckets`` as there are shuffle partitions. Its rows are then stored
+    as they were shuffled, and any number of changes is joined to the snapshot where that lies,
+    without a broadcast. What an earlier run stored in other buckets, or in none, is read as above.
     """
 
     def __init__(
@@ -62,9 +82,11 @@ class UpsertTable:
         keys: Sequence[str],
         version: Sequence[str],
         snapshot_every: int = 20,
+        buckets: int | None = None,
     ):
-        self._snapshots = AppendTable(spark, posixpath.join(path, "snapshots"), schema)
-        self._changes = AppendTable(spark, posixpath.join(path, "changes"), schema)
+        layout = Buckets(keys, buckets) if buckets else None
+        self._snapshots = AppendTable(spark, posixpath.join(path, "snapshots"), schema, layout)
+        self._changes = AppendTable(spark, posixpath.join(path, "changes"), schema, layout)
         self._keys = keys
         self._version = version
         self._snapshot_every = snapshot_every
@@ -95,6 +117,12 @@ class UpsertTable:
         if not self._pending:
             return stored
         changes = self._changes.read(sorted(self._pending))
+        if (in_buckets := self._snapshots.read_buckets(self._snapshot)) is not None:
+            # Null is a key like any other, but a join that matches nulls cannot use the buckets.
+            has_key = reduce(and_, (named(name).isNotNull() for name in self._keys))
+            keyless = self._latest(stored.unionByName(changes).where(~has_key))
+            joined = self._updated(in_buckets.where(has_key), self._newest(changes).where(has_key))
+            return joined.unionByName(keyless)
         if not self._snapshot or changes.count() > BROADCAST_CHANGES:
             return self._latest(stored.unionByName(changes))
         # A row whose key only shares a changed key's hash is merged with nothing, and stays.
@@ -104,6 +132,24 @@ class UpsertTable:
         merged = self._latest(stored.join(changed, is_changed, "left_semi").unionByName(changes))
         return stored.join(changed, is_changed, "left_anti").unionByName(merged)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The pending changes as the side of a join. A lone batch has one row per key already."""
+        lone_batch = self._changes.read_buckets(sorted(self._pending))
+        newest = self._latest(changes) if lone_batch is None else lone_batch
+        fits = changes.count() <= HASHED_CHANGES * self._changes.buckets.count
+        return newest.hint("shuffle_hash" if fits else "merge")
+
+    def _updated(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The later row of each key, from two tables that have one row per key and no null keys."""
+        keys, version = all_quoted(self._keys), all_quoted(self._version)
+        old_version, new_version = (F.struct([df[name] for name in version]) for df in (old, new))
+        is_later = old[keys[0]].isNull() | (new_version > old_version)
+        cells = [
+            F.when(is_later, new[quoted(name)]).otherwise(old[quoted(name)]).alias(name)
+            for name in old.columns
+        ]
+        return old.join(new, [old[key] == new[key] for key in keys], "full").select(cells)
+
     def _is_merged(self, batch_id: int) -> bool:
         return batch_id <= max(self._snapshot, default=_SEED_BATCH)
 

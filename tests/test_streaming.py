@@ -8,11 +8,11 @@ from tablewright.plans.exports_sql import CSV_REJECTED_LINES, LOAD_EMPLOYEE_CSV
 from tablewright.session import session_settings
 from tablewright.sources.tables import FILES_PER_BATCH
 from tablewright.storage import local_table
-from tablewright.streaming import jobs, jobs_sql
+from tablewright.streaming import jobs, jobs_sql, tables
 from tablewright.streaming.tables import AppendTable, UpsertTable
 from tests import brute_force
 from tests.datasets import AWKWARD, EMPLOYEES, write_part, write_tables
-from tests.support import assert_matches_sql, assert_rows, by_employee
+from tests.support import assert_matches_sql, assert_rows, by_employee, rows_of
 
 SOURCES = {
     jobs.stream_load_csv: "employee_csv_lines",
@@ -125,6 +125,57 @@ def test_a_small_batch_leaves_the_other_rows_unshuffled(spark, like_a_cluster, t
     assert merging.index("hashpartitioning") < merging.index("LeftSemi")
 
 
+def test_employees_meet_their_changes_without_a_shuffle_or_a_broadcast(spark, awkward_dir, capsys):
+    settings = spark.conf.getAll
+    jobs.stream_upsert_employees(spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    with_key = plan[: plan.index("Window")]
+    assert "FullOuter" in with_key and with_key.count("Bucketed: true") == 2
+    assert "Exchange" not in with_key and "Sort" not in with_key and "Broadcast" not in plan
+    assert not spark.catalog.listTables() and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("hashed_changes", [0, tables.HASHED_CHANGES])
+def test_buckets_change_nothing_for_nulls_repeats_and_empty_batches(
+    spark, tmp_path, monkeypatch, hashed_changes
+):
+    def rows(*cells):
+        return local_table(spark, cells, "site string, key long, day long, serial long")
+
+    def opened(name, buckets):
+        keys, version = ["site", "key"], ["day", "serial"]
+        return UpsertTable(spark, str(tmp_path / name), rows().schema, keys, version, 3, buckets)
+
+    monkeypatch.setattr(tables, "HASHED_CHANGES", hashed_changes)
+    seeded = rows(("a", 1, None, None), ("a", None, 5, 1), (None, None, 1, 1), ("", 2, 9, None))
+    batches = [
+        rows(("a", 1, None, 3), ("a", 1, None, 3), ("a", None, 4, 9), (None, None, 1, 2)),
+        rows(("a", 1, None, 2), ("", 2, 8, 7), ("new", 3, None, None), (None, 1, 0, 0)),
+        rows(),
+        rows(("a", 1, 0, None), ("", 2, 9, 0), ("a", None, 6, 0), ("new", 4, None, None)),
+    ]
+    plain, bucketed = opened("plain", None), opened("it's 100% split", 8)
+    for batch_id, batch in enumerate(batches):
+        for table in plain, bucketed:
+            table.seed(seeded)
+            table.upsert(batch, batch_id)
+        assert_rows(bucketed.read(), rows_of(plain.read()))
+
+
+@pytest.mark.parametrize("buckets", [(None, 8, 8), (3, 8, 8), (8, 3, 8), (8, 8, None)])
+def test_a_table_can_be_reopened_with_other_buckets(spark, tmp_path, buckets):
+    def rows(first, version):
+        return spark.range(first, first + 50).selectExpr("id AS key", f"{version}L AS version")
+
+    def reopened(count):
+        schema = rows(0, 0).schema
+        return UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"], buckets=count)
+
+    reopened(buckets[0]).seed(rows(0, 0))
+    reopened(buckets[1]).upsert(rows(25, 1), 0)
+    assert_rows(reopened(buckets[2]).read(), [(key, int(key >= 25)) for key in range(75)])
+
+
 def test_a_run_keeps_one_snapshot_and_leaves_those_of_earlier_runs(spark, tmp_path):
     def rows(version):
         return local_table(spark, [(version % 3, version)], "key long, version long")
